@@ -237,7 +237,7 @@ def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Seq
 
     def score_block(index_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
         if index_pdf.empty or query_pdf.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in out_cols})
         x = np.stack(index_pdf["values"].to_numpy()).astype(np.float64)
         qm = np.stack(query_pdf["qvec"].to_numpy()).astype(np.float64)
         if x.shape[1] != dim or qm.shape[1] != dim:

@@ -87,7 +87,7 @@ def top_k_similar(records: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOC
                     out.append(pd.DataFrame({"id": qid[j], "similar_id": cid[rows],
                                              "score": scores[rows, j], "_r": rounded[rows, j]}))
         if not out:
-            return pd.DataFrame({"id": [], "similar_id": [], "score": [], "_r": []})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("id", "similar_id", "score", "_r")})
         return pd.concat(out, ignore_index=True)
 
     partial = paired.groupBy("_ga", "_gb").applyInPandas(best_partners, schema)
@@ -115,7 +115,7 @@ def pairs_above(records: DataFrame, threshold: float, block_rows: int = DEFAULT_
     def close_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
         a, b, left, right = _split(pdf)
         if left.empty or right.empty:
-            return pd.DataFrame({"id_a": [], "id_b": [], "score": []})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("id_a", "id_b", "score")})
         scores = _mat(left) @ _mat(right).T
         li = left["id"].to_numpy().astype(np.int64)
         ri = right["id"].to_numpy().astype(np.int64)

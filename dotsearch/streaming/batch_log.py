@@ -1,0 +1,47 @@
+"""An exactly-once table of micro-batch outputs for ``foreachBatch`` sinks.
+
+Each micro-batch is written to its own fresh folder and then committed by a
+marker file named after the batch id.  A batch whose marker exists is never
+written again, so a batch replayed after a restart is skipped rather than
+doubled; a batch interrupted before its marker leaves files nobody reads.
+Together with the stream checkpoint (source offsets and operator state) this
+gives exactly-once results across restarts without deleting anything.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from dotsearch.sources import fs
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_commits/{batch_id:012d}"
+
+    def committed(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, self._marker(batch_id))
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write one micro-batch output once; returns False if it was already committed."""
+        if self.committed(batch_id):
+            return False
+        folder = f"{self.root}/batches/{batch_id:012d}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        fs.write_text(self.spark, self._marker(batch_id), folder)
+        return True
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        """Union of all committed batch outputs (empty with ``schema`` if none)."""
+        markers = fs.list_names(self.spark, f"{self.root}/_commits")
+        folders = [fs.read_text(self.spark, f"{self.root}/_commits/{m}").strip() for m in markers]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)

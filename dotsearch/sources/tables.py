@@ -38,8 +38,9 @@ def stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: i
     The stream watches ``folder`` and picks up files named like the table, so new
     files dropped next to it arrive as new micro-batches.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -1,41 +1,9 @@
 import os
 import sys
-import tempfile
 
-import pytest
+HERE = os.path.dirname(os.path.abspath(__file__))
+for p in (os.path.dirname(HERE), HERE):
+    if p not in sys.path:
+        sys.path.insert(0, p)
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    from dotsearch.session import ship_package
-
-    s = (
-        SparkSession.builder.master("local[8]")
-        .appName("dotsearch-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .getOrCreate()
-    )
-    s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dotsearch-test-ckpt-"))
-    ship_package(s)
-    yield s
-    s.stop()
-
-
-@pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="dotsearch-test-")
+from spark_fixtures import data_dir, scratch, spark

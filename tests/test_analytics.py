@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 import regex
 
-from conftest import data_dir
+from spark_fixtures import data_dir
 from dotsearch.plans import analytics, query_log, search_jobs
 
 SF = "sf0.01"

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duckdb_rows
-from conftest import data_dir
+from spark_fixtures import data_dir
 from dotsearch.plans import articles, index_jobs, query_log, search_jobs, staged_jobs
 from dotsearch.plans.oracles import all_oracles
 

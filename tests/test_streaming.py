@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import compare
-from conftest import data_dir
+from spark_fixtures import data_dir
 from dotsearch.plans import articles, index_jobs, query_log, search_jobs
 from dotsearch.sources import tables
 from dotsearch.streaming import jobs

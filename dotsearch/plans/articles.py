@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.functions.text import (
-    MISSING_TOKENS,
-    clean_missing,
-    compose,
-    fill_missing,
-    tokens,
-)
+from dotsearch.functions.text import MISSING_TOKENS, clean_missing, compose, tokens
 from dotsearch.functions.vectors import HASH_ENCODER_NAME, hash_embed
 from dotsearch.operators import prepare as prep
 from dotsearch.operators.records import accepted_records
@@ -218,7 +212,6 @@ __all__ = [
     "compose_text",
     "embed_text",
     "exact_duplicate_articles",
-    "fill_missing",
     "index_coverage_by_publication",
     "latest_article_per_post",
     "prepare_articles",

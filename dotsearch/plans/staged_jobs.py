@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotsearch.functions.metadata import STATUS_OK, decode_literal_title
-from dotsearch.functions.vectors import HASH_ENCODER_NAME
 from dotsearch.operators.embed import Encoder, HashingEncoder
 from dotsearch.sources import staging, tables
 from dotsearch.sources.fs import new_run_dir
@@ -86,7 +85,6 @@ def build_index_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "HASH_ENCODER_NAME",
     "build_index",
     "build_index_full_refresh",
     "decode_metadata",

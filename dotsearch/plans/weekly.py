@@ -3,7 +3,7 @@
 ``weekly_rebuild`` runs the whole chain once.  Each step is retried once after
 a delay (five minutes by default) and a failure anywhere leaves the previous
 index current, because the new index version is only marked valid after it
-has been written and checked.  ``due_runs`` says which weekly slot to run
+has been written and checked.  ``Schedule.due_slot`` says which weekly slot to run
 without back-filling missed weeks; any scheduler can call it.
 """
 
@@ -19,7 +19,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.functions.vectors import HASH_ENCODER_NAME
 from dotsearch.operators.embed import Encoder, HashingEncoder
 from dotsearch.operators.prepare import prepare_articles
 from dotsearch.plans.search_jobs import SMOKE_QUERY, smoke_search
@@ -125,4 +124,4 @@ def rebuild_from_table(spark: SparkSession, articles: DataFrame, work_root: str)
     )
 
 
-__all__ = ["HASH_ENCODER_NAME", "RebuildReport", "Schedule", "rebuild_from_table", "weekly_rebuild", "with_retries"]
+__all__ = ["RebuildReport", "Schedule", "rebuild_from_table", "weekly_rebuild", "with_retries"]

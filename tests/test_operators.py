@@ -250,3 +250,33 @@ def test_connected_components_follow_long_chains(spark):
     assert all(comp[i] == 0 for i in range(41))
     assert comp[100] == comp[101] == comp[102] == 100
     assert comp[200] == comp[300] == 200
+
+
+def test_weekly_schedule_skips_missed_weeks_and_retries_once():
+    import datetime as dt
+
+    from dotsearch.plans.weekly import Schedule, with_retries
+
+    s = Schedule()
+    start = s.start
+    assert s.due_slot(None, start - dt.timedelta(days=1)) is None
+    assert s.due_slot(None, start + dt.timedelta(days=20)) == start + dt.timedelta(days=14)
+    # three weeks missed: only the latest slot is due, nothing is back-filled
+    assert s.due_slot(start, start + dt.timedelta(days=22)) == start + dt.timedelta(days=21)
+    assert s.due_slot(start + dt.timedelta(days=21), start + dt.timedelta(days=22)) is None
+    calls, waits = [], []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("transient")
+        return "done"
+
+    assert with_retries(flaky, "flaky", retries=1, delay_s=300, sleep=waits.append) == "done"
+    assert waits == [300]
+
+    def broken():
+        raise RuntimeError("always")
+
+    with pytest.raises(RuntimeError):
+        with_retries(broken, "broken", retries=1, delay_s=300, sleep=waits.append)

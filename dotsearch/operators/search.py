@@ -148,23 +148,23 @@ def top_k_matches(index: DataFrame, queries: DataFrame, k: int | str = 5, *,
     carry_fields = [idx.schema[c] for c in carry]
     schema = _partial_schema(q_type, carry_fields)
 
-    n_q = q.count()
-    if n_q == 0:
-        return spark.createDataFrame([], _partial_schema(q_type, carry_fields)).transform(
-            lambda d: _finish(d, carry)
-        )
-    if n_q * dim * 8 <= broadcast_limit_bytes:
-        partial = _broadcast_plan(idx, q, schema, carry, dim)
+    # Size check with a bounded fetch: at most max_rows + 1 query rows ever
+    # reach the driver; more than max_rows means the blocked plan.
+    max_rows = max(1, broadcast_limit_bytes // (dim * 8))
+    qt = q.limit(max_rows + 1).toArrow()
+    if qt.num_rows == 0:
+        return spark.createDataFrame([], schema).transform(lambda d: _finish(d, carry))
+    if qt.num_rows <= max_rows:
+        partial = _broadcast_plan(idx, qt, schema, carry, dim)
     else:
-        partial = _blocked_plan(idx, q, schema, carry, dim, n_q, block_rows)
+        partial = _blocked_plan(idx, q, schema, carry, dim, block_rows)
     return _finish(partial, carry)
 
 
-def _broadcast_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Sequence[str],
+def _broadcast_plan(idx: DataFrame, qt: pa.Table, schema: T.StructType, carry: Sequence[str],
                     dim: int) -> DataFrame:
-    # The query block passed the size check above: collect it once and ship it
-    # to the executors as a broadcast variable.
-    qt = q.toArrow()
+    # The query block passed the size check: ship it to the executors once as a
+    # broadcast variable and scan the index in place.
     qmat = _vectors(qt.column("qvec"), dim)
     qids = qt.column("query_id").combine_chunks()
     ks = qt.column("_k").to_numpy()
@@ -222,7 +222,8 @@ def _reduce_partial(table: pa.Table, schema: T.StructType) -> Iterator[pa.Record
 
 
 def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Sequence[str], dim: int,
-                  n_q: int, block_rows: int) -> DataFrame:
+                  block_rows: int) -> DataFrame:
+    n_q = q.count()
     n_idx = idx.count()
     n_ib = max(1, math.ceil(n_idx / block_rows))
     n_qb = max(1, math.ceil(n_q / block_rows))

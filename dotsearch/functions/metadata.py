@@ -65,3 +65,38 @@ def decode_literal_title(cell: Column | str, key: str = "title") -> Column:
     """struct<status, title, error> decoded from a Python-literal metadata cell."""
     c = F.col(cell) if isinstance(cell, str) else cell
     return _decoder(key)(c)
+
+
+def decode_json_title(cell: Column | str, key: str = "title") -> Column:
+    """struct<status, title, error> for metadata cells written as JSON objects.
+
+    Runs in the JVM with ``from_json``; a cell that is not an object of strings
+    or lacks ``key`` is invalid.
+    """
+    c = F.col(cell) if isinstance(cell, str) else cell
+    parsed = F.from_json(c, "map<string,string>")
+    value = F.element_at(parsed, F.lit(key))
+    status = (
+        F.when(c.isNull(), F.lit(STATUS_NULL))
+        .when(parsed.isNull() | ~F.map_contains_key(parsed, F.lit(key)), F.lit(STATUS_INVALID))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    error = (
+        F.when(c.isNull(), F.lit("null cell"))
+        .when(parsed.isNull(), F.lit("not a JSON object of strings"))
+        .when(~F.map_contains_key(parsed, F.lit(key)), F.lit(f"no {key} key"))
+    )
+    return F.struct(
+        status.alias("status"),
+        F.when(status == F.lit(STATUS_OK), value).alias("title"),
+        error.alias("error"),
+    )
+
+
+def decode_title(cell: Column | str, dialect: str = "python", key: str = "title") -> Column:
+    """Decode a metadata cell written as a Python dict literal or as JSON."""
+    if dialect == "python":
+        return decode_literal_title(cell, key)
+    if dialect == "json":
+        return decode_json_title(cell, key)
+    raise ValueError(f"unknown metadata dialect {dialect!r}")

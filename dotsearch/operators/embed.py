@@ -123,6 +123,23 @@ def mean_pool_normalize(hidden: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return (pooled / norms).astype(np.float32)
 
 
+def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int = 100) -> list[np.ndarray]:
+    """Encode texts in slices of ``batch_size`` with a loaded tokenizer and ONNX session."""
+    names = {i.name for i in session.get_inputs()}
+    clean = ["" if t is None else t for t in texts]
+    out: list[np.ndarray] = []
+    for start in range(0, len(clean), batch_size):
+        enc = tokenizer.encode_batch(clean[start:start + batch_size])
+        ids = np.array([e.ids for e in enc], dtype=np.int64)
+        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+        feeds = {"input_ids": ids, "attention_mask": mask}
+        if "token_type_ids" in names:
+            feeds["token_type_ids"] = np.zeros_like(ids)
+        hidden = session.run(None, feeds)[0]
+        out.extend(mean_pool_normalize(hidden, mask))
+    return out
+
+
 class OnnxSentenceEncoder(Encoder):
     """A sentence encoder from ``model_dir`` (``model.onnx`` and ``tokenizer.json``)."""
 
@@ -142,20 +159,8 @@ class OnnxSentenceEncoder(Encoder):
             tok, sess = _load_onnx(model_dir)
             tok.enable_truncation(max_tokens)
             tok.enable_padding()
-            names = {i.name for i in sess.get_inputs()}
             for s in batches:
-                texts = ["" if t is None else t for t in s.tolist()]
-                out: list[np.ndarray] = []
-                for start in range(0, len(texts), bs):
-                    enc = tok.encode_batch(texts[start:start + bs])
-                    ids = np.array([e.ids for e in enc], dtype=np.int64)
-                    mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-                    feeds = {"input_ids": ids, "attention_mask": mask}
-                    if "token_type_ids" in names:
-                        feeds["token_type_ids"] = np.zeros_like(ids)
-                    hidden = sess.run(None, feeds)[0]
-                    out.extend(mean_pool_normalize(hidden, mask))
-                yield pd.Series(out, index=s.index)
+                yield pd.Series(encode_texts(s.tolist(), tok, sess, bs), index=s.index)
 
         return encode(F.col(text) if isinstance(text, str) else text)
 

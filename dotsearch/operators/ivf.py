@@ -40,8 +40,12 @@ from dotsearch.operators.search import ROUND_DECIMALS, select_top
 TIE_MARGIN = 2e-6
 
 
+MAX_LISTS = 4096
+
+
 def default_lists(n_records: int) -> int:
-    return max(1, int(round(math.sqrt(n_records))))
+    """About sqrt(n) lists, capped so the broadcast centroids stay small (4096 x dim doubles)."""
+    return max(1, min(MAX_LISTS, int(round(math.sqrt(n_records)))))
 
 
 def build_lists(index: DataFrame, n_lists: int, seed: int = 17,

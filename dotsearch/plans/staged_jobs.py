@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.functions.metadata import STATUS_OK, decode_literal_title
+from dotsearch.functions.metadata import STATUS_OK, decode_title
 from dotsearch.operators.embed import Encoder, HashingEncoder
 from dotsearch.sources import staging, tables
 from dotsearch.sources.fs import new_run_dir
@@ -26,9 +26,9 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     return staging.refill_text(s)
 
 
-def decoded(staged: DataFrame) -> DataFrame:
+def decoded(staged: DataFrame, dialect: str = "python") -> DataFrame:
     """Adds ``_meta`` = struct<status, title, error> decoded from the metadata cell."""
-    return staged.withColumn("_meta", decode_literal_title("metadata"))
+    return staged.withColumn("_meta", decode_title("metadata", dialect))
 
 
 def decode_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +37,9 @@ def decode_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("id", F.col("_meta.status").alias("status"), F.col("_meta.title").alias("title"))
 
 
-def split_texts(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_texts(staged: DataFrame, dialect: str = "python") -> tuple[DataFrame, DataFrame]:
     """(rows with a decodable title as (id, text), rejected rows as (id, reason))."""
-    d = decoded(staged.select("id", "metadata"))
+    d = decoded(staged.select("id", "metadata"), dialect)
     ok = d.filter(F.col("_meta.status") == F.lit(STATUS_OK)).select("id", F.col("_meta.title").alias("text"))
     bad = d.filter(F.col("_meta.status") != F.lit(STATUS_OK)).select(
         "id", F.concat_ws(": ", F.col("_meta.status"), F.col("_meta.error")).alias("reason")
@@ -62,7 +62,8 @@ def load_stats(spark: SparkSession, folder: str, batch_size: int = 100) -> DataF
     )
 
 
-def build_index(staged: DataFrame, index: VectorIndex, encoder: Encoder | None = None) -> IndexInfo:
+def build_index(staged: DataFrame, index: VectorIndex, encoder: Encoder | None = None,
+                dialect: str = "python") -> IndexInfo:
     """Rebuild ``index`` wholly from a staged table and make it current once validated.
 
     Metadata cells are decoded without evaluation; undecodable rows go to the
@@ -70,7 +71,7 @@ def build_index(staged: DataFrame, index: VectorIndex, encoder: Encoder | None =
     checked against the index dimension before the version becomes current.
     """
     enc = encoder or HashingEncoder()
-    ok, bad = split_texts(staged)
+    ok, bad = split_texts(staged, dialect)
     records = ok.select("id", enc.column("text").alias("values"), F.col("text").alias("meta_title"))
     info = index.write_version(records, encoder=enc.name, dim=enc.dim, quarantine=bad)
     log.info("index build: %d records loaded in %d batches of 100", info.records, batches_for(info.records))

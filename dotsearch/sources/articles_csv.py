@@ -27,7 +27,7 @@ def read_articles(spark: SparkSession, uri: str, schema: str | T.StructType = AR
     a file without the title or subtitle column fails.  ``FAILFAST`` rejects
     records with extra fields.  A header-only file gives an empty table.
     """
-    st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     missing = [c for c in REQUIRED_TEXT_COLUMNS if c not in st.fieldNames()]
     if missing:
         raise ValueError(f"article schema lacks required columns {missing}")

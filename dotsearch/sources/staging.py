@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dotsearch.sources import fs
 
@@ -56,7 +57,11 @@ def write_staged(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     if fmt == "parquet":
         df.write.mode("errorifexists").parquet(target)
     elif fmt == "csv":
-        df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
+        # nested values (the metadata map) are written as JSON text
+        nested = (T.MapType, T.ArrayType, T.StructType)
+        as_text = df.withColumns({f.name: F.to_json(f.name) for f in df.schema.fields
+                                  if isinstance(f.dataType, nested)})
+        as_text.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
     else:
         raise ValueError(f"unknown staging format {fmt!r}")
     fs.write_text(spark, f"{target}/{COMMIT_MARKER}", fmt)
@@ -84,7 +89,15 @@ def read_staged(spark: SparkSession, location: str, schema: str,
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(folder)
     else:
-        df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
+        st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        nested = (T.MapType, T.ArrayType, T.StructType)
+        text_schema = T.StructType([
+            T.StructField(f.name, T.StringType(), True) if isinstance(f.dataType, nested) else f
+            for f in st.fields
+        ])
+        raw = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(folder)
+        df = raw.withColumns({f.name: F.from_json(f.name, f.dataType) for f in st.fields
+                              if isinstance(f.dataType, nested)})
     return refill_text(df, text_cols)
 
 

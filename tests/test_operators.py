@@ -280,3 +280,64 @@ def test_weekly_schedule_skips_missed_weeks_and_retries_once():
 
     with pytest.raises(RuntimeError):
         with_retries(broken, "broken", retries=1, delay_s=300, sleep=waits.append)
+
+
+class _Encoding:
+    def __init__(self, ids, mask):
+        self.ids, self.attention_mask = ids, mask
+
+
+class _WordTokenizer:
+    """Stand-in tokenizer: one id per word, padded to the longest text."""
+
+    def encode_batch(self, texts):
+        rows = [[(hash(w) % 50) + 1 for w in t.split()] or [0] for t in texts]
+        width = max(len(r) for r in rows)
+        return [_Encoding(r + [0] * (width - len(r)), [1] * len(r) + [0] * (width - len(r))) for r in rows]
+
+
+class _Input:
+    def __init__(self, name):
+        self.name = name
+
+
+class _EmbeddingSession:
+    """Stand-in ONNX session: token embeddings from a fixed table."""
+
+    def __init__(self, dim=6):
+        self.table = np.random.default_rng(0).normal(size=(64, dim)).astype(np.float32)
+
+    def get_inputs(self):
+        return [_Input("input_ids"), _Input("attention_mask")]
+
+    def run(self, _, feeds):
+        return [self.table[feeds["input_ids"]]]
+
+
+def test_model_encoder_batches_pool_and_normalise():
+    from dotsearch.operators.embed import encode_texts
+
+    tok, sess = _WordTokenizer(), _EmbeddingSession()
+    texts = ["a b c", "a", None, "b c d e f g"] * 60
+    for bs in (1, 7, 100, 1000):
+        vecs = encode_texts(texts, tok, sess, batch_size=bs)
+        assert len(vecs) == len(texts)
+        for t, v in zip(texts, vecs):
+            ids = [(hash(w) % 50) + 1 for w in (t or "").split()] or [0]
+            pooled = sess.table[ids].mean(axis=0)
+            np.testing.assert_allclose(v, pooled / np.linalg.norm(pooled), rtol=1e-5)
+
+
+def test_json_metadata_dialect_and_csv_maps(spark, scratch):
+    from dotsearch.functions.metadata import decode_title
+
+    cells = ['{"title": "a b"}', '{"title": "it\'s \\u00a0"}', '{"name": "x"}', "not json", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c STRING")
+    got = [tuple(r[0][:2]) for r in df.select(decode_title("c", "json")).collect()]
+    assert got == [("ok", "a b"), ("ok", "it's \xa0"), ("invalid", None), ("invalid", None), ("null", None)]
+    staged = spark.createDataFrame([("0", {"title": 'q"uote, x\nnan'}), ("1", {"title": ""})],
+                                   "id STRING, metadata MAP<STRING,STRING>")
+    loc = os.path.join(scratch, "maps")
+    staging.write_staged(staged, loc, "csv")
+    back = staging.read_staged(spark, loc, "id STRING, metadata MAP<STRING,STRING>", text_cols=())
+    assert sorted((r.id, r.metadata) for r in back.collect()) == [("0", {"title": 'q"uote, x\nnan'}), ("1", {"title": ""})]

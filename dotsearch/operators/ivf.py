@@ -199,3 +199,67 @@ def ivf_top_k(index: DataFrame, queries: DataFrame, k: int = 5, *, n_lists: int
                             exclude_same_id, block_rows, sizes)
         first = _ranked(first.drop("rank").unionByName(more), k)
     return first.select("query_id", F.col("rank").cast("int"), "id", "score")
+
+
+def _probe_threshold(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray,
+                     threshold: float) -> DataFrame:
+    """(query_id, _list) for every list whose bound reaches ``threshold``."""
+    bc = queries.sparkSession.sparkContext.broadcast((centroids, radius))
+    q_type = queries.schema["query_id"].dataType.simpleString()
+
+    def lists_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        c, rad = bc.value
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            q = _matrix(b.column(1))
+            bound = q @ c.T + np.linalg.norm(q, axis=1)[:, None] * rad[None, :]
+            rows, lists = np.nonzero(bound >= threshold - TIE_MARGIN)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0).take(pa.array(rows, type=pa.int64())), pa.array(lists.astype(np.int32))],
+                names=["query_id", "_list"],
+            )
+
+    return queries.select("query_id", "qvec").mapInArrow(lists_for, f"query_id {q_type}, _list INT")
+
+
+def ivf_pairs_above(records: DataFrame, threshold: float, *, n_lists: int | None = None,
+                    block_rows: int = 20_000) -> DataFrame:
+    """All pairs (id_a < id_b) with dot product >= ``threshold``, found through the lists.
+
+    ``records``: (id BIGINT, values).  A pair scoring at least the threshold is
+    always found, since the bound of the partner's list is at least the pair's
+    score; lists whose bound stays below the threshold are never scored.
+    """
+    index = records.select(F.col("id").cast("string").alias("id"), "values")
+    n = index.count()
+    listed, centroids, radius = build_lists(index, n_lists or default_lists(n))
+    sizes = listed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
+    subs = sizes.select("_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_subs"))
+    qs = records.select(F.col("id").alias("query_id"), F.col("values").alias("qvec"))
+    probes = (
+        _probe_threshold(qs, centroids, radius, threshold).join(subs, "_list")
+        .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)))
+        .join(qs, "query_id")
+    )
+    rec = listed.join(subs, "_list").withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_subs")).cast("int"))
+    schema = "id_a BIGINT, id_b BIGINT, score DOUBLE"
+
+    def close(rec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ("id_a", "id_b", "score")
+        if rec_pdf.empty or q_pdf.empty:
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
+        x = np.stack(rec_pdf["values"].to_numpy()).astype(np.float64)
+        q = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
+        s = x @ q.T
+        rid = rec_pdf["id"].to_numpy().astype(np.int64)
+        qid = q_pdf["query_id"].to_numpy().astype(np.int64)
+        r, c = np.nonzero((s >= threshold) & (qid[None, :] < rid[:, None]))
+        return pd.DataFrame({"id_a": qid[c], "id_b": rid[r], "score": s[r, c]})
+
+    return (
+        rec.select("_list", "_sub", "id", "values")
+        .groupBy("_list", "_sub")
+        .cogroup(probes.select("_list", "_sub", "query_id", "qvec").groupBy("_list", "_sub"))
+        .applyInPandas(close, schema)
+    )

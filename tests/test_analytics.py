@@ -176,3 +176,18 @@ def test_text_near_duplicates_against_all_pairs(spark):
     strong = [p for p, j in truth.items() if j >= 0.8]
     if strong:
         assert sum(p in pairs for p in strong) / len(strong) >= 0.9
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", SF])
+def test_all_pairs_jobs_give_the_same_answer_through_ivf_lists(spark, sf):
+    folder = data_dir(sf)
+    for job, key in ((search_jobs.near_duplicate_pairs, ["post_id_a", "post_id_b"]),
+                     (search_jobs.similar_posts_top5, ["post_id", "rank"])):
+        blocked = job(spark, folder).toPandas().sort_values(key).reset_index(drop=True)
+        listed = job(spark, folder, all_pairs_limit=0).toPandas().sort_values(key).reset_index(drop=True)
+        assert len(blocked) == len(listed)
+        for c in blocked.columns:
+            if c == "score":
+                np.testing.assert_allclose(listed[c], blocked[c], atol=1e-9)
+            else:
+                assert (listed[c].to_numpy() == blocked[c].to_numpy()).all()

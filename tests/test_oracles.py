@@ -1,5 +1,7 @@
 """Every job with reference SQL returns the same rows as that SQL at sf0.01."""
 
+import os
+
 import pytest
 
 from compare import compare, duckdb_rows
@@ -59,7 +61,7 @@ KEYS = {
 
 
 @pytest.mark.parametrize("name", sorted(all_oracles()))
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", [s for s in os.environ.get("ORACLE_SCALES", "sf0.01,odd").split(",") if s])
 def test_job_matches_reference_sql(spark, name, sf):
     folder = data_dir(sf)
     got = JOBS[name](spark, folder).toPandas()

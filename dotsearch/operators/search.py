@@ -60,40 +60,45 @@ def select_top(rounded: np.ndarray, ids: np.ndarray | None, ids_fn, k: np.ndarra
     ``rounded`` is (rows, queries).  Order: value descending, then id ascending
     as text.  Ties at the cut are resolved by id, so the choice is exact and
     does not depend on how rows are split into blocks.  ``mask`` marks pairs to
-    skip (a record matched against itself).
+    skip (a record matched against itself).  Queries without a tie at their
+    cut are handled for all columns at once; only tied columns look at ids.
     """
     n_rows, n_q = rounded.shape
-    out: list[np.ndarray] = []
-    if n_rows == 0:
-        return [np.zeros(0, dtype=np.int64) for _ in range(n_q)]
+    empty = np.zeros(0, dtype=np.int64)
+    if n_rows == 0 or n_q == 0:
+        return [empty for _ in range(n_q)]
     vals = rounded if mask is None else np.where(mask, -np.inf, rounded)
     avail = np.full(n_q, n_rows) if mask is None else (~mask).sum(axis=0)
-    kk = np.minimum(k, avail).astype(np.int64)
-    kmax = int(kk.max()) if n_q else 0
+    kk = np.minimum(np.asarray(k), avail).astype(np.int64)
+    kmax = int(kk.max())
     if kmax == 0:
-        return [np.zeros(0, dtype=np.int64) for _ in range(n_q)]
-    part = np.argpartition(-vals, kmax - 1, axis=0)[:kmax] if kmax < n_rows else None
+        return [empty for _ in range(n_q)]
+    if kmax < n_rows:
+        cand = np.argpartition(-vals, kmax - 1, axis=0)[:kmax]
+    else:
+        cand = np.broadcast_to(np.arange(n_rows)[:, None], (n_rows, n_q))
+    cand_vals = np.take_along_axis(vals, cand, axis=0)
+    order = np.argsort(-cand_vals, axis=0, kind="stable")
+    cand = np.take_along_axis(cand, order, axis=0)
+    cand_vals = np.take_along_axis(cand_vals, order, axis=0)
+    cols = np.arange(n_q)
+    cut = cand_vals[np.maximum(kk - 1, 0), cols]
+    reaching = (vals >= cut[None, :]).sum(axis=0)
+    out: list[np.ndarray] = []
     for j in range(n_q):
         kj = int(kk[j])
         if kj == 0:
-            out.append(np.zeros(0, dtype=np.int64))
-            continue
-        col = vals[:, j]
-        if part is None:
-            cand = np.flatnonzero(col > -np.inf)
+            out.append(empty)
+        elif reaching[j] == kj:
+            out.append(cand[:kj, j].astype(np.int64))
         else:
-            top = part[:, j]
-            order = np.argsort(-col[top], kind="stable")
-            cand = top[order]
-        cut = np.sort(col[cand])[::-1][kj - 1]
-        above = np.flatnonzero(col > cut)
-        tied = np.flatnonzero(col == cut)
-        need = kj - len(above)
-        if len(tied) > need:
-            tid = ids if ids is not None else ids_fn()
-            ids = tid
-            tied = tied[np.argsort(tid[tied], kind="stable")[:need]]
-        out.append(np.concatenate([above, tied]))
+            col = vals[:, j]
+            above = np.flatnonzero(col > cut[j])
+            tied = np.flatnonzero(col == cut[j])
+            if ids is None:
+                ids = ids_fn()
+            tied = tied[np.argsort(ids[tied], kind="stable")[: kj - len(above)]]
+            out.append(np.concatenate([above, tied]).astype(np.int64))
     return out
 
 
@@ -101,6 +106,39 @@ def _round(scores: np.ndarray) -> np.ndarray:
     return np.round(scores, ROUND_DECIMALS)
 
 
+# Queries scored per matrix product inside a task: bounds the score matrix to
+# rows x QUERY_CHUNK doubles (10,000-row batches give about 40 MB).
+QUERY_CHUNK = 512
+
+
+def best_rows(x: np.ndarray, qmat: np.ndarray, ks: np.ndarray, ids: np.ndarray | None, ids_fn,
+              chunk: int = QUERY_CHUNK) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row index, query index, score, rounded score) of each query's best rows in ``x``."""
+    rows_out, q_out, s_out, r_out = [], [], [], []
+    id_cache = {"ids": ids}
+
+    def get_ids():
+        if id_cache["ids"] is None:
+            id_cache["ids"] = ids_fn()
+        return id_cache["ids"]
+
+    for start in range(0, qmat.shape[0], chunk):
+        q = qmat[start:start + chunk]
+        scores = x @ q.T
+        rounded = _round(scores)
+        picks = select_top(rounded, id_cache["ids"], get_ids, ks[start:start + chunk])
+        rows = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
+        qi = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)]) if picks else rows
+        rows_out.append(rows)
+        q_out.append(qi + start)
+        s_out.append(scores[rows, qi])
+        r_out.append(rounded[rows, qi])
+    if not rows_out:
+        z = np.zeros(0, dtype=np.int64)
+        return z, z, np.zeros(0), np.zeros(0)
+    return np.concatenate(rows_out), np.concatenate(q_out), np.concatenate(s_out), np.concatenate(r_out)
+
+
 def _partial_schema(query_type: T.DataType, carry: Sequence[T.StructField]) -> T.StructType:
     return T.StructType(
         [
@@ -179,11 +217,11 @@ def _broadcast_plan(idx: DataFrame, qt: pa.Table, schema: T.StructType, carry: S
             if batch.num_rows == 0:
                 continue
             x = _vectors(batch.column(1), dim)
-            scores = x @ qmat_.T
-            rounded = _round(scores)
             id_col = batch.column(0)
-            picks = select_top(rounded, None, lambda: np.asarray(id_col.to_pylist(), dtype=object).astype(str), ks_)
-            pending.append(_emit(batch, id_col, qids_, ks_, scores, rounded, picks, carry, schema))
+            rows, qidx, scores, rounded = best_rows(
+                x, qmat_, ks_, None, lambda: np.asarray(id_col.to_pylist(), dtype=object).astype(str)
+            )
+            pending.append(_emit(batch, id_col, qids_, ks_, rows, qidx, scores, rounded, carry))
         # Reduce the per-batch winners of this partition once more before they
         # leave the task, so at most k rows per query and partition are shuffled.
         if pending:
@@ -192,33 +230,33 @@ def _broadcast_plan(idx: DataFrame, qt: pa.Table, schema: T.StructType, carry: S
     return idx.mapInArrow(score_partition, schema)
 
 
-def _emit(batch, id_col, qids, ks, scores, rounded, picks, carry, schema) -> pa.RecordBatch:
-    rows = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
-    qidx = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)]) if picks else rows
+def _emit(batch, id_col, qids, ks, rows, qidx, scores, rounded, carry) -> pa.RecordBatch:
+    take_rows = pa.array(rows, type=pa.int64())
     cols = [
-        qids.take(pa.array(qidx)),
+        qids.take(pa.array(qidx, type=pa.int64())),
         pa.array(ks[qidx].astype(np.int32)),
-        id_col.take(pa.array(rows)).cast(pa.string()),
-        pa.array(scores[rows, qidx]),
-        pa.array(rounded[rows, qidx]),
+        id_col.take(take_rows).cast(pa.string()),
+        pa.array(scores, type=pa.float64()),
+        pa.array(rounded, type=pa.float64()),
     ]
+    names = ["query_id", "_k", "id", "score", "_r"]
     for c in carry:
-        cols.append(batch.column(batch.schema.get_field_index(c)).take(pa.array(rows)))
-    return pa.RecordBatch.from_arrays(cols, schema=pa.schema([
-        pa.field(f.name, a.type) for f, a in zip(schema.fields, cols)
-    ]))
+        cols.append(batch.column(batch.schema.get_field_index(c)).take(take_rows))
+        names.append(c)
+    return pa.RecordBatch.from_arrays(cols, names=names)
 
 
 def _reduce_partial(table: pa.Table, schema: T.StructType) -> Iterator[pa.RecordBatch]:
-    """Keep the best _k rows per query of a partial table (value desc, id asc)."""
+    """Keep the best _k rows per query of a partial table (value desc, id asc), in Arrow."""
     if table.num_rows == 0:
         return
-    pdf = table.to_pandas()
-    pdf = pdf.sort_values(["query_id", "_r", "id"], ascending=[True, False, True], kind="stable")
-    pdf = pdf[pdf.groupby("query_id", sort=False).cumcount() < pdf["_k"]]
-    out = pa.Table.from_pandas(pdf, preserve_index=False)
-    for b in out.to_batches():
-        yield b
+    t = table.sort_by([("query_id", "ascending"), ("_r", "descending"), ("id", "ascending")])
+    qid = t.column("query_id").to_numpy(zero_copy_only=False)
+    n = len(qid)
+    starts = np.r_[0, np.flatnonzero(qid[1:] != qid[:-1]) + 1]
+    pos = np.arange(n) - np.repeat(starts, np.diff(np.r_[starts, n]))
+    keep = pos < t.column("_k").to_numpy(zero_copy_only=False)
+    yield from t.filter(pa.array(keep)).to_batches()
 
 
 def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Sequence[str], dim: int,
@@ -243,19 +281,15 @@ def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Seq
         qm = np.stack(query_pdf["qvec"].to_numpy()).astype(np.float64)
         if x.shape[1] != dim or qm.shape[1] != dim:
             raise ValueError(f"vector of the wrong dimension reached the scorer (expected {dim})")
-        scores = x @ qm.T
-        rounded = _round(scores)
         ids = index_pdf["id"].to_numpy().astype(str)
         ks = query_pdf["_k"].to_numpy()
-        picks = select_top(rounded, ids, None, ks)
-        rows = np.concatenate(picks)
-        qidx = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)])
+        rows, qidx, scores, rounded = best_rows(x, qm, ks, ids, None)
         data = {
             "query_id": query_pdf["query_id"].to_numpy()[qidx],
             "_k": ks[qidx].astype(np.int32),
             "id": ids[rows],
-            "score": scores[rows, qidx],
-            "_r": rounded[rows, qidx],
+            "score": scores,
+            "_r": rounded,
         }
         for c in carry:
             data[c] = index_pdf[c].to_numpy()[rows]

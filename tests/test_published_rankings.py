@@ -59,3 +59,33 @@ def test_select_top_equals_full_sort(values, k):
     got = select_top(r, ids, None, np.array([k]))[0]
     order = sorted(range(len(values)), key=lambda i: (-r[i, 0], ids[i]))[:k]
     assert sorted(got.tolist()) == sorted(order)
+
+
+def test_query_chunks_do_not_change_the_answer():
+    from dotsearch.operators.search import best_rows
+
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(300, 8)), 1)
+    q = np.round(rng.normal(size=(37, 8)), 1)
+    ids = np.array([str(i) for i in range(300)])
+    ks = rng.integers(0, 9, size=37)
+    whole = best_rows(x, q, ks, ids, None, chunk=1000)
+    pieces = best_rows(x, q, ks, ids, None, chunk=4)
+    key = lambda t: sorted(zip(t[1].tolist(), t[0].tolist()))
+    assert key(whole) == key(pieces)
+    assert sum(len(a) for a in [whole[0]]) == int(np.minimum(ks, 300).sum())
+
+
+def test_many_queries_against_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 16)).astype(np.float32)
+    qv = rng.normal(size=(700, 16)).astype(np.float32)
+    index = spark.createDataFrame([(str(i), x[i].tolist()) for i in range(400)], "id STRING, values ARRAY<FLOAT>")
+    queries = spark.createDataFrame([(i, qv[i].tolist()) for i in range(700)], "query_id INT, qvec ARRAY<FLOAT>")
+    s = qv.astype(np.float64) @ x.astype(np.float64).T
+    for limit in (1 << 26, 16 * 8 * 100):
+        got = top_k_matches(index, queries, 3, dim=16, broadcast_limit_bytes=limit, block_rows=150).collect()
+        assert len(got) == 700 * 3
+        for r in got:
+            order = sorted(range(400), key=lambda j: (-round(s[r.query_id, j], 6), str(j)))
+            assert r.id == str(order[r.rank - 1])

@@ -68,15 +68,22 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 20, rows
                   id_col: str = "id", set_col: str = "shingles") -> DataFrame:
     """(id_a, id_b, similarity) for pairs with exact Jaccard >= ``threshold`` (found approximately).
 
-    ``docs``: one row per document with a non-empty array of shingles.
+    ``docs``: one row per document with an array of shingles (empty arrays take
+    no part).  Documents with identical shingle sets are collapsed to one
+    representative before banding, so a large group of copies costs one
+    signature and its pairs are produced once by a join instead of once per
+    band.
     """
     hashed = docs.select(
         F.col(id_col).alias("id"),
-        F.array_distinct(F.transform(F.col(set_col), lambda s: F.xxhash64(s))).alias("h"),
+        F.array_sort(F.array_distinct(F.transform(F.col(set_col), lambda s: F.xxhash64(s)))).alias("h"),
     ).filter(F.size("h") > 0)
-    signed = hashed.withColumn("_sig", minhash_signature(F.col("h"), bands * rows)).checkpoint(eager=True)
+    members = hashed.checkpoint(eager=True)
+    # identical sets group on the (sorted) set itself, so unequal sets never merge
+    reps = members.groupBy("h").agg(F.min("id").alias("rep"))
+    signed = reps.withColumn("_sig", minhash_signature(F.col("h"), bands * rows)).checkpoint(eager=True)
     band_keys = signed.select(
-        "id",
+        "rep",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                         lambda i: F.xxhash64(F.slice("_sig", i * rows + 1, rows)))
@@ -86,17 +93,29 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 20, rows
     right = band_keys.alias("r")
     cand = (
         left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key")))
-        .filter(F.col("l.id") < F.col("r.id"))
-        .select(F.col("l.id").alias("id_a"), F.col("r.id").alias("id_b"))
+        .filter(F.col("l.rep") < F.col("r.rep"))
+        .select(F.col("l.rep").alias("rep_a"), F.col("r.rep").alias("rep_b"))
         .distinct()
     )
-    sets = signed.select("id", "h")
+    sets = signed.select("rep", "h")
     verified = (
-        cand.join(sets.select(F.col("id").alias("id_a"), F.col("h").alias("ha")), "id_a")
-        .join(sets.select(F.col("id").alias("id_b"), F.col("h").alias("hb")), "id_b")
+        cand.join(sets.select(F.col("rep").alias("rep_a"), F.col("h").alias("ha")), "rep_a")
+        .join(sets.select(F.col("rep").alias("rep_b"), F.col("h").alias("hb")), "rep_b")
         .select(
-            "id_a", "id_b",
+            "rep_a", "rep_b",
             (F.size(F.array_intersect("ha", "hb")) / F.size(F.array_union("ha", "hb"))).alias("similarity"),
         )
+        .filter(F.col("similarity") >= threshold)
     )
-    return verified.filter(F.col("similarity") >= threshold)
+    member_of = members.join(reps, "h").select("id", "rep")
+    across = (
+        verified.join(member_of.select(F.col("rep").alias("rep_a"), F.col("id").alias("x")), "rep_a")
+        .join(member_of.select(F.col("rep").alias("rep_b"), F.col("id").alias("y")), "rep_b")
+        .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+    )
+    within = (
+        member_of.alias("a").join(member_of.alias("b"), "rep")
+        .filter(F.col("a.id") < F.col("b.id"))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(within)

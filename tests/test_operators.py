@@ -341,3 +341,33 @@ def test_json_metadata_dialect_and_csv_maps(spark, scratch):
     staging.write_staged(staged, loc, "csv")
     back = staging.read_staged(spark, loc, "id STRING, metadata MAP<STRING,STRING>", text_cols=())
     assert sorted((r.id, r.metadata) for r in back.collect()) == [("0", {"title": 'q"uote, x\nnan'}), ("1", {"title": ""})]
+
+
+def test_minhash_pairs_with_a_large_group_of_copies(spark):
+    from dotsearch.operators.minhash import similar_pairs
+
+    base = "the quick brown fox jumps over the lazy dog near the river bank today".split()
+    docs = [(i, base) for i in range(60)]                      # sixty exact copies
+    docs += [(100 + i, base[:-1] + [f"w{i}"]) for i in range(5)]  # near copies
+    docs += [(200 + i, [f"u{i}_{j}" for j in range(12)]) for i in range(20)]  # unrelated
+    docs += [(300, []), (301, ["solo"])]
+    df = spark.createDataFrame(docs, "id BIGINT, toks ARRAY<STRING>")
+    from dotsearch.functions.text import shingles
+
+    got = similar_pairs(df.select("id", shingles("toks").alias("sh")), 0.7, set_col="sh").collect()
+    pairs = {(r.id_a, r.id_b): r.similarity for r in got}
+
+    def sh(t):
+        return {" ".join(t[i:i + 3]) for i in range(len(t) - 2)} if len(t) >= 3 else ({" ".join(t)} if t else set())
+
+    sets = {i: sh(t) for i, t in docs if t}
+    ids = sorted(sets)
+    want = {}
+    for x in range(len(ids)):
+        for y in range(x + 1, len(ids)):
+            a, b = sets[ids[x]], sets[ids[y]]
+            j = len(a & b) / len(a | b)
+            if j >= 0.7:
+                want[(ids[x], ids[y])] = j
+    assert set(pairs) == set(want)
+    assert all(abs(pairs[p] - want[p]) < 1e-12 for p in want)

@@ -67,7 +67,7 @@ def _py_tokens(text: str) -> list[str]:
 
 
 def py_hash_vector(text: str | None, dim: int = INDEX_DIM) -> np.ndarray:
-    """Reference implementation of the hashing encoder for one text."""
+    """Plain-Python implementation of the hashing encoder for one text (used by tests and the UDF path)."""
     v = np.zeros(dim, dtype=np.float64)
     for tok in _py_tokens(text or ""):
         h = hashlib.md5(tok.encode("utf-8")).hexdigest()

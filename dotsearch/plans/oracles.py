@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a job returns.
+"""SQL statements (DuckDB dialect) that state what a job returns.
 
 Each ``sql/<job>.sql`` file computes the same rows as the job of that name
 over the tables registered as views under their own names.  The statements

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force computations."""
+"""Jobs without an SQL statement of their result, checked against brute-force computations."""
 
 import math
 

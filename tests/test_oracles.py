@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL at sf0.01."""
+"""Every job that has an SQL statement of its result returns the same rows as that SQL."""
 
 import os
 
@@ -62,7 +62,7 @@ KEYS = {
 
 @pytest.mark.parametrize("name", sorted(all_oracles()))
 @pytest.mark.parametrize("sf", [s for s in os.environ.get("ORACLE_SCALES", "sf0.01,odd").split(",") if s])
-def test_job_matches_reference_sql(spark, name, sf):
+def test_job_matches_its_sql(spark, name, sf):
     folder = data_dir(sf)
     got = JOBS[name](spark, folder).toPandas()
     want = duckdb_rows(folder, all_oracles()[name])

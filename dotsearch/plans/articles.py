@@ -183,6 +183,40 @@ def reindex_changed_articles(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("post_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def post_refresh_state(spark: SparkSession, folder: str) -> DataFrame:
+    """(post_id, publication_id, state): 'missing', 'stale' or 'fresh' for every post.
+
+    A post's publication is the one of its latest listing; its last change is
+    the latest updated_at (or published_at) over all its listings.
+    """
+    a = _articles(spark, folder)
+    posts = a.groupBy("post_id").agg(
+        F.max(F.coalesce("updated_at", "published_at")).alias("last_change"),
+        F.max_by("publication_id", "line_no").alias("publication_id"),
+    )
+    pv = tables.load(spark, folder, tables.POST_VECTORS)
+    indexed = accepted_records(pv, keep=("indexed_at",)).select(
+        F.col("id").cast("long").alias("post_id"), "indexed_at"
+    )
+    state = (
+        F.when(F.col("indexed_at").isNull(), F.lit("missing"))
+        .when(F.col("last_change") > F.col("indexed_at"), F.lit("stale"))
+        .otherwise(F.lit("fresh"))
+    )
+    return posts.join(indexed, "post_id", "left").select("post_id", "publication_id", state.alias("state"))
+
+
+def index_freshness_by_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publication of the posts' latest listings: posts fresh, stale or missing in the index."""
+    s = post_refresh_state(spark, folder)
+    return s.groupBy("publication_id").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("state") == "fresh").alias("n_fresh"),
+        F.count_if(F.col("state") == "stale").alias("n_stale"),
+        F.count_if(F.col("state") == "missing").alias("n_missing"),
+    )
+
+
 def index_coverage_by_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Per publication: listings, distinct posts and posts present in the index."""
     a = _articles(spark, folder).select("publication_id", "post_id")
@@ -213,6 +247,7 @@ __all__ = [
     "embed_text",
     "exact_duplicate_articles",
     "index_coverage_by_publication",
+    "index_freshness_by_publication",
     "latest_article_per_post",
     "prepare_articles",
     "prepare_articles_nan_compat",

@@ -27,6 +27,7 @@ JOBS = {
     "stale_index_entries": articles.stale_index_entries,
     "reindex_changed_articles": articles.reindex_changed_articles,
     "index_coverage_by_publication": articles.index_coverage_by_publication,
+    "index_freshness_by_publication": articles.index_freshness_by_publication,
     "read_staged": staged_jobs.read_staged,
     "load_stats": staged_jobs.load_stats,
     "build_records": index_jobs.build_records,

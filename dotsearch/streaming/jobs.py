@@ -18,7 +18,6 @@ from dotsearch.functions.vectors import hash_embed, is_valid_vector
 from dotsearch.operators import upsert as up
 from dotsearch.operators.search import top_k_matches
 from dotsearch.plans.index_jobs import base_index
-from dotsearch.plans.query_log import utc_hour
 from dotsearch.sources import tables
 from dotsearch.sources.fs import new_run_dir
 from dotsearch.streaming.batch_log import BatchLog
@@ -170,15 +169,17 @@ COUNT_SCHEMA = "hour_start TIMESTAMP, client STRING, n_queries BIGINT"
 
 
 def run_hourly_count_stream(queries: DataFrame, state_dir: str) -> None:
-    """Per (UTC hour, client) counts kept in state; late rows update their own hour.
+    """Per (event-time hour window, client) counts kept in state; late rows update their own hour.
 
-    No watermark: a late row is never dropped.  The state holds one row per
+    Hour windows are aligned to UTC.  No watermark: a late row is never dropped.  The state holds one row per
     hour and client, which stays small however long the log grows.
     """
     spark = queries.sparkSession
     log = BatchLog(spark, f"{state_dir}/counts")
-    counts = queries.groupBy(utc_hour("asked_at").alias("hour_start"), "client").agg(
-        F.count(F.lit(1)).alias("n_queries")
+    counts = (
+        queries.groupBy(F.window("asked_at", "1 hour").alias("w"), "client")
+        .agg(F.count(F.lit(1)).alias("n_queries"))
+        .select(F.col("w.start").alias("hour_start"), "client", "n_queries")
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid)),
          f"{state_dir}/checkpoint")

@@ -11,6 +11,8 @@ assigns every point with the previous round's centroids, so convergence
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def _matrix(arr: pa.Array) -> np.ndarray:
     if isinstance(arr, pa.ChunkedArray):
@@ -55,6 +59,7 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
     used = centroids
     rounds = 0
     for rounds in range(1, max_rounds + 1):
+        started = time.perf_counter()
         bc = sc.broadcast((centroids, previous))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +87,8 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
         )
         used = centroids
         changed = sum(int(r["changed"]) for r in stats)
+        log.info("k-means round %d: %d assignments changed (%.2f s)", rounds, changed,
+                 time.perf_counter() - started)
         if previous is not None and changed == 0:
             break
         new = centroids.copy()

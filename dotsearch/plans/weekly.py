@@ -66,6 +66,31 @@ def with_retries(step: Callable[[], T], name: str, retries: int = 1, delay_s: fl
             sleep(delay_s)
 
 
+def prepare_download(spark: SparkSession, download: str | DataFrame, staging_location: str,
+                     missing: str = "", schedule: Schedule = Schedule(),
+                     sleep: Callable[[float], None] = time.sleep) -> tuple[int | None, str, DataFrame]:
+    """Read (and line-count) the download, prepare it and stage it.
+
+    Returns (physical lines or None for a table, staged folder, the staged table
+    as readers see it).
+    """
+    delay = schedule.retry_delay.total_seconds()
+    lines = None
+    if isinstance(download, str):
+        lines = with_retries(lambda: int(count_lines(spark, download).first()["lines"]), "count_lines",
+                             schedule.retries, delay, sleep)
+        log.info("download %s has %d lines", download, lines)
+        articles = read_articles(spark, download)
+    else:
+        articles = download
+    prepared = prepare_articles(articles, missing=missing)
+    staged_at = with_retries(lambda: staging.write_staged(prepared, staging_location), "write_staged",
+                             schedule.retries, delay, sleep)
+    staged = staging.read_staged(spark, staging_location, PREPARED_SCHEMA_DDL,
+                                 text_cols=("title", "subtitle", "meta_title"))
+    return lines, staged_at, staged
+
+
 @dataclass
 class RebuildReport:
     download_lines: int | None
@@ -92,17 +117,7 @@ def weekly_rebuild(spark: SparkSession, download: str | DataFrame, staging_locat
     def retried(step, name):
         return with_retries(step, name, schedule.retries, delay, sleep)
 
-    lines = None
-    if isinstance(download, str):
-        lines = retried(lambda: int(count_lines(spark, download).first()["lines"]), "count_lines")
-        log.info("download %s has %d lines", download, lines)
-        articles = read_articles(spark, download)
-    else:
-        articles = download
-    prepared = prepare_articles(articles)
-    staged_at = retried(lambda: staging.write_staged(prepared, staging_location), "write_staged")
-    staged = staging.read_staged(spark, staging_location, PREPARED_SCHEMA_DDL,
-                                 text_cols=("title", "subtitle", "meta_title"))
+    lines, staged_at, staged = prepare_download(spark, download, staging_location, schedule=schedule, sleep=sleep)
     index = VectorIndex(spark, index_root)
 
     def build() -> IndexInfo:
@@ -124,4 +139,4 @@ def rebuild_from_table(spark: SparkSession, articles: DataFrame, work_root: str)
     )
 
 
-__all__ = ["RebuildReport", "Schedule", "rebuild_from_table", "weekly_rebuild", "with_retries"]
+__all__ = ["RebuildReport", "Schedule", "prepare_download", "rebuild_from_table", "weekly_rebuild", "with_retries"]

@@ -371,3 +371,27 @@ def test_minhash_pairs_with_a_large_group_of_copies(spark):
                 want[(ids[x], ids[y])] = j
     assert set(pairs) == set(want)
     assert all(abs(pairs[p] - want[p]) < 1e-12 for p in want)
+
+
+def test_pipeline_operator_functions(spark, scratch):
+    from dotsearch.operators import api
+
+    idx = _index(spark, TOY)
+    checked = api.check_vectors(spark.createDataFrame(
+        [("a", [1.0, 0.0, 0.0]), ("b", [1.0, 0.0]), ("c", None)], "id STRING, values ARRAY<FLOAT>"), dim=3)
+    assert sorted((r.id, r.reason) for r in checked.collect()) == [("a", None), ("b", "wrong_dim"), ("c", "null_vector")]
+    with pytest.raises(Exception, match="invalid vector"):
+        api.check_vectors(checked.drop("reason"), dim=3, on_invalid="error").collect()
+    info = api.replace_index(idx, os.path.join(scratch, "ix"), encoder="toy", dim=3)
+    assert info.records == 6
+    ups = spark.createDataFrame([("b", 2, "upsert", [0.5, 0.0, 0.0], "B2"), ("a", 1, "delete", None, None)],
+                                "key STRING, version BIGINT, op STRING, vec ARRAY<FLOAT>, meta_title STRING")
+    merged = api.upsert_vectors(idx, ups, key="key", seq_col="version")
+    assert sorted(r.id for r in merged.collect()) == ["b", "c", "d", "e", "z"]
+    q = spark.createDataFrame([(1, [1.0, 0.0, 0.0])], "query_id INT, qvec ARRAY<FLOAT>")
+    top = api.search_top_k(merged, q, 2, dim=3).orderBy("rank").collect()
+    assert [(r.id, r.meta_title) for r in top] == [("c", "C"), ("d", "D")]
+    assert [tuple(r) for r in api.load_stats(idx).collect()] == [(6, 1)]
+    staged = spark.createDataFrame([("0", "{'title': 'x'}"), ("1", "{'t': 1}")], "id STRING, metadata STRING")
+    ok, bad = api.extract_text(staged)
+    assert [r.text for r in ok.collect()] == ["x"] and bad.count() == 1

@@ -50,13 +50,28 @@ def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "
     versions = BatchLog(spark, f"{state_dir}/versions")
     quarantine = BatchLog(spark, f"{state_dir}/quarantine")
     reason = up.message_reason()
+    fingerprint = F.xxhash64("op", "vec", "meta_title")
     latest = (
         updates.filter(reason.isNull())
         .groupBy("post_id")
-        .agg(F.max_by(F.struct("seq", "op", "vec", "meta_title"), "seq").alias("v"))
-        .select("post_id", "v.seq", "v.op", "v.vec", "v.meta_title")
+        .agg(
+            F.max_by(F.struct("seq", "op", "vec", "meta_title"), "seq").alias("v"),
+            # largest and smallest fingerprint at the highest seq, kept in state
+            F.max(F.struct(F.col("seq"), fingerprint.alias("h"))).alias("hi"),
+            F.max(F.struct(F.col("seq"), F.bitwise_not(fingerprint).alias("h"))).alias("lo"),
+        )
+    )
+    conflict = F.col("hi.h") != F.bitwise_not(F.col("lo.h"))
+    checked = latest.select(
+        "post_id",
+        "v.seq",
+        F.when(conflict, F.raise_error(F.concat(F.lit("conflicting messages for key "),
+                                                F.col("post_id").cast("string"))))
+        .otherwise(F.col("v.op")).alias("op"),
+        "v.vec",
+        "v.meta_title",
     )
-    _run(latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: versions.write(df, bid)),
+    _run(checked.writeStream.outputMode("update").foreachBatch(lambda df, bid: versions.write(df, bid)),
          f"{state_dir}/checkpoint-versions")
     bad = (
         updates.withColumn("reason", reason)

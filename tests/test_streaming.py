@@ -135,3 +135,22 @@ def test_registered_stream_jobs_read_the_table_folder(spark, name):
     out = getattr(jobs, name)(spark, data_dir("sf0.001")).toPandas()
     assert len(out) > 0
     assert isinstance(out, pd.DataFrame)
+
+
+def test_upsert_stream_fails_on_conflicting_versions(spark, scratch):
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    schema = spark.read.parquet(f"{data_dir(SF)}/vector_updates.parquet").schema
+    rows = [(1, 7, "upsert", 3, [0.1] * 384, "a"), (2, 7, "upsert", 3, [0.2] * 384, "b")]
+    import datetime as dt
+
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(u, p, o, s, v, t, now, now) for u, p, o, s, v, t in rows], schema)
+    df.filter("update_id = 1").coalesce(1).write.parquet(os.path.join(scratch, "a"))
+    df.filter("update_id = 2").coalesce(1).write.parquet(os.path.join(scratch, "b"))
+    for i, part in enumerate(("a", "b")):
+        for f in os.listdir(os.path.join(scratch, part)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(scratch, part, f), os.path.join(inbox, f"vector_updates-{i}.parquet"))
+    with pytest.raises(Exception, match="conflicting"):
+        jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), os.path.join(scratch, "state"))

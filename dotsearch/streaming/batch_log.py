@@ -6,11 +6,17 @@ written again, so a batch replayed after a restart is skipped rather than
 doubled; a batch interrupted before its marker leaves files nobody reads.
 Together with the stream checkpoint (source offsets and operator state) this
 gives exactly-once results across restarts without deleting anything.
+
+A long-running stream compacts its log now and then: the reduced contents up
+to a batch id are written as a snapshot, and readers take the newest snapshot
+plus the batches committed after it, so reading never has to list every
+micro-batch ever written.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,10 +44,34 @@ class BatchLog:
         fs.write_text(self.spark, self._marker(batch_id), folder)
         return True
 
+    def _batch_ids(self) -> list[int]:
+        return [int(m) for m in fs.list_names(self.spark, f"{self.root}/_commits")]
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        marks = fs.list_names(self.spark, f"{self.root}/_snapshots")
+        if not marks:
+            return None
+        last = marks[-1]
+        return int(last), fs.read_text(self.spark, f"{self.root}/_snapshots/{last}").strip()
+
     def read(self, schema: T.StructType | str) -> DataFrame:
-        """Union of all committed batch outputs (empty with ``schema`` if none)."""
-        markers = fs.list_names(self.spark, f"{self.root}/_commits")
-        folders = [fs.read_text(self.spark, f"{self.root}/_commits/{m}").strip() for m in markers]
+        """The newest snapshot plus every batch committed after it (empty with ``schema`` if none)."""
+        snap = self._latest_snapshot()
+        after = snap[0] if snap else -1
+        folders = [snap[1]] if snap else []
+        folders += [fs.read_text(self.spark, self._marker(b)).strip() for b in self._batch_ids() if b > after]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+    def compact(self, schema: T.StructType | str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write the (reduced) contents so far as a snapshot that later reads start from."""
+        ids = self._batch_ids()
+        snap = self._latest_snapshot()
+        if not ids or (snap and snap[0] >= ids[-1]):
+            return
+        upto = ids[-1]
+        current = self.read(schema)
+        folder = f"{self.root}/snapshots/{upto:012d}/{uuid.uuid4().hex}"
+        (reduce(current) if reduce else current).write.mode("errorifexists").parquet(folder)
+        fs.write_text(self.spark, f"{self.root}/_snapshots/{upto:012d}", folder)

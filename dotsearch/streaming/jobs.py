@@ -37,7 +37,23 @@ VERSION_SCHEMA = "post_id BIGINT, seq BIGINT, op STRING, vec ARRAY<FLOAT>, meta_
 QUARANTINE_SCHEMA = "update_id BIGINT, post_id BIGINT, reason STRING"
 
 
-def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "7 days") -> None:
+def _latest_version_per_id(logged: DataFrame) -> DataFrame:
+    return logged.groupBy("post_id").agg(
+        F.max_by(F.struct("seq", "op", "vec", "meta_title"), "seq").alias("v")
+    ).select("post_id", "v.seq", "v.op", "v.vec", "v.meta_title")
+
+
+def _writer(log: BatchLog, schema: str, compact_every: int, reduce=None):
+    def write(df: DataFrame, batch_id: int) -> None:
+        log.write(df, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(schema, reduce)
+
+    return write
+
+
+def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "7 days",
+                      compact_every: int = 100) -> None:
     """Consume change-feed messages into per-id latest versions and a quarantine.
 
     The latest version per post id is kept in the streaming state store
@@ -71,8 +87,9 @@ def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "
         "v.vec",
         "v.meta_title",
     )
-    _run(checked.writeStream.outputMode("update").foreachBatch(lambda df, bid: versions.write(df, bid)),
-         f"{state_dir}/checkpoint-versions")
+    _run(checked.writeStream.outputMode("update").foreachBatch(
+        _writer(versions, VERSION_SCHEMA, compact_every, _latest_version_per_id)),
+        f"{state_dir}/checkpoint-versions")
     bad = (
         updates.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
@@ -80,17 +97,14 @@ def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "
         .dropDuplicatesWithinWatermark(["update_id"])
         .select("update_id", "post_id", "reason")
     )
-    _run(bad.writeStream.outputMode("append").foreachBatch(lambda df, bid: quarantine.write(df, bid)),
+    _run(bad.writeStream.outputMode("append").foreachBatch(_writer(quarantine, QUARANTINE_SCHEMA, compact_every)),
          f"{state_dir}/checkpoint-quarantine")
 
 
 def upsert_stream_result(spark: SparkSession, state_dir: str, base: DataFrame) -> DataFrame:
     """The index: ``base`` with the latest version of every id applied."""
-    logged = BatchLog(spark, f"{state_dir}/versions").read(VERSION_SCHEMA)
-    latest = logged.groupBy("post_id").agg(
-        F.max_by(F.struct("op", "vec", "meta_title"), "seq").alias("v")
-    ).select("post_id", "v.op", "v.vec", "v.meta_title")
-    return up.apply_changes(base, latest)
+    latest = _latest_version_per_id(BatchLog(spark, f"{state_dir}/versions").read(VERSION_SCHEMA))
+    return up.apply_changes(base, latest.drop("seq"))
 
 
 def upsert_stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -109,7 +123,13 @@ def stream_upsert_vectors(spark: SparkSession, folder: str) -> DataFrame:
 POST_SCHEMA = "post_id BIGINT, line_no BIGINT, id STRING, values ARRAY<FLOAT>, meta_title STRING"
 
 
-def run_article_stream(articles: DataFrame, state_dir: str) -> None:
+def _latest_post(logged: DataFrame) -> DataFrame:
+    return logged.groupBy("post_id").agg(
+        F.max_by(F.struct("line_no", "id", "values", "meta_title"), "line_no").alias("v")
+    ).select("post_id", "v.line_no", "v.id", "v.values", "v.meta_title")
+
+
+def run_article_stream(articles: DataFrame, state_dir: str, compact_every: int = 100) -> None:
     """Keep each post's latest listing in state; embed posts whose latest listing changed."""
     spark = articles.sparkSession
     log = BatchLog(spark, f"{state_dir}/posts")
@@ -124,16 +144,15 @@ def run_article_stream(articles: DataFrame, state_dir: str) -> None:
         out = df.select("post_id", "line_no", F.col("post_id").cast("string").alias("id"), meta.alias("meta_title"))
         log.write(out.select("post_id", "line_no", "id", hash_embed("meta_title").alias("values"), "meta_title"),
                   batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(POST_SCHEMA, _latest_post)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(embed_batch), f"{state_dir}/checkpoint")
 
 
 def article_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    logged = BatchLog(spark, f"{state_dir}/posts").read(POST_SCHEMA)
-    latest = logged.groupBy("post_id").agg(
-        F.max_by(F.struct("id", "values", "meta_title"), "line_no").alias("v")
-    )
-    return latest.select("v.id", "v.values", "v.meta_title")
+    latest = _latest_post(BatchLog(spark, f"{state_dir}/posts").read(POST_SCHEMA))
+    return latest.select("id", "values", "meta_title")
 
 
 def stream_ingest_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +202,11 @@ def stream_search_queries(spark: SparkSession, folder: str) -> DataFrame:
 COUNT_SCHEMA = "hour_start TIMESTAMP, client STRING, n_queries BIGINT"
 
 
-def run_hourly_count_stream(queries: DataFrame, state_dir: str) -> None:
+def _max_count(logged: DataFrame) -> DataFrame:
+    return logged.groupBy("hour_start", "client").agg(F.max("n_queries").alias("n_queries"))
+
+
+def run_hourly_count_stream(queries: DataFrame, state_dir: str, compact_every: int = 100) -> None:
     """Per (event-time hour window, client) counts kept in state; late rows update their own hour.
 
     Hour windows are aligned to UTC.  No watermark: a late row is never dropped.  The state holds one row per
@@ -196,14 +219,13 @@ def run_hourly_count_stream(queries: DataFrame, state_dir: str) -> None:
         .agg(F.count(F.lit(1)).alias("n_queries"))
         .select(F.col("w.start").alias("hour_start"), "client", "n_queries")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid)),
+    _run(counts.writeStream.outputMode("update").foreachBatch(_writer(log, COUNT_SCHEMA, compact_every, _max_count)),
          f"{state_dir}/checkpoint")
 
 
 def hourly_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    logged = BatchLog(spark, f"{state_dir}/counts").read(COUNT_SCHEMA)
     # counts are cumulative, so the latest update of a key is its largest value
-    return logged.groupBy("hour_start", "client").agg(F.max("n_queries").alias("n_queries"))
+    return _max_count(BatchLog(spark, f"{state_dir}/counts").read(COUNT_SCHEMA))
 
 
 def stream_query_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,3 +154,26 @@ def test_upsert_stream_fails_on_conflicting_versions(spark, scratch):
                 os.link(os.path.join(scratch, part, f), os.path.join(inbox, f"vector_updates-{i}.parquet"))
     with pytest.raises(Exception, match="conflicting"):
         jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), os.path.join(scratch, "state"))
+
+
+def test_compacted_logs_give_the_same_results(spark, scratch):
+    src = data_dir(SF)
+    files, inbox = _stage(src, "vector_updates", scratch, 5, order_by="queued_at")
+    _arrive(files, inbox)
+    state = os.path.join(scratch, "state-upsert")
+    jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), state, compact_every=2)
+    got = jobs.upsert_stream_result(spark, state, index_jobs.base_index(spark, src)).toPandas()
+    assert not compare(got, index_jobs.changed_index(spark, src).toPandas(), ["id"])
+    q = jobs.upsert_stream_quarantine(spark, state).toPandas()
+    want_q = index_jobs.ignored_messages(tables.load(spark, src, "vector_updates")).toPandas()
+    assert not compare(q, want_q, ["update_id"])
+    assert os.listdir(os.path.join(state, "versions", "_snapshots"))
+
+    files, inbox2 = _stage(src, "articles", os.path.join(scratch, "a"), 5, order_by="line_no", reverse=True)
+    _arrive(files, inbox2)
+    state2 = os.path.join(scratch, "state-articles")
+    jobs.run_article_stream(_stream(spark, inbox2, "articles"), state2, compact_every=1)
+    got2 = jobs.article_stream_result(spark, state2).toPandas()
+    want2 = articles.post_keyed_records(tables.load(spark, src, "articles")).select(
+        "id", "values", "meta_title").toPandas()
+    assert not compare(got2, want2, ["id"])

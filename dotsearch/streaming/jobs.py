@@ -22,7 +22,6 @@ from dotsearch.sources import tables
 from dotsearch.sources.fs import new_run_dir
 from dotsearch.streaming.batch_log import BatchLog
 
-INDEX_SCHEMA = "id STRING, values ARRAY<FLOAT>, meta_title STRING"
 
 
 def _run(query_writer, checkpoint: str):

@@ -191,3 +191,20 @@ def test_all_pairs_jobs_give_the_same_answer_through_ivf_lists(spark, sf):
                 np.testing.assert_allclose(listed[c], blocked[c], atol=1e-9)
             else:
                 assert (listed[c].to_numpy() == blocked[c].to_numpy()).all()
+
+
+def test_kmeans_reduction_paths_agree(spark):
+    from pyspark.sql import functions as F
+
+    from dotsearch.functions.vectors import is_zero_vector
+    from dotsearch.operators.kmeans import first_by_id, kmeans
+    from dotsearch.plans.index_jobs import base_index
+
+    pts = base_index(spark, data_dir(SF)).filter(~is_zero_vector("values")).select(
+        F.col("id").cast("long").alias("post_id"), "values")
+    init = first_by_id(pts, 16, "post_id")
+    a, ca, ra = kmeans(pts, init, 20, id_col="post_id")
+    b, cb, rb = kmeans(pts, init, 20, id_col="post_id", partial_limit_bytes=0)
+    assert ra == rb
+    np.testing.assert_allclose(ca, cb, atol=1e-9)
+    assert sorted(a.collect()) == sorted(b.collect())

@@ -29,11 +29,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dotsearch.functions.vectors import is_zero_vector
 from dotsearch.operators.kmeans import _matrix
 from dotsearch.operators.search import ROUND_DECIMALS, select_top
 
@@ -50,11 +52,33 @@ def default_lists(n_records: int) -> int:
 
 def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
                 max_iter: int = 10) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """(records with ``_list``, centroids, radii) for an index of (id, values)."""
-    feats = index.select(array_to_vector("values").alias("features"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
-    centroids = np.asarray([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
-    bc = index.sparkSession.sparkContext.broadcast(centroids)
+    """(records with ``_list``, centroids, radii) for an index of (id, values).
+
+    Lists group vector directions: Spark ML k-means|| runs on the L2-normalised
+    non-zero vectors.  All-zero vectors (which score 0 with everything) get a
+    list of their own with centroid 0 and radius 0.  Radii are measured from
+    each record's original vector to its list centroid, so the bound holds
+    whatever the vector norms.
+    """
+    nonzero = index.filter(~is_zero_vector("values"))
+    n_nonzero = nonzero.count()
+    k = max(1, min(n_lists, n_nonzero))
+    dim = None
+    if n_nonzero:
+        feats = Normalizer(p=2.0, inputCol="raw", outputCol="features").transform(
+            nonzero.select(array_to_vector("values").alias("raw"))
+        )
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
+        centers = np.asarray([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
+        dim = centers.shape[1]
+    else:
+        first = index.select("values").first()
+        dim = len(first[0]) if first else 1
+        centers = np.zeros((0, dim))
+    # the last list holds the all-zero vectors
+    centroids = np.vstack([centers, np.zeros((1, dim))])
+    zero_list = len(centers)
+    bc = index.sparkSession.sparkContext.broadcast(centers)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = bc.value
@@ -62,9 +86,15 @@ def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
             if b.num_rows == 0:
                 continue
             x = _matrix(b.column(1))
-            d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + (c * c).sum(axis=1)[None, :]
-            a = np.argmin(d, axis=1)
-            dist = np.sqrt(np.maximum(d[np.arange(len(a)), a], 0.0))
+            norms = np.linalg.norm(x, axis=1)
+            zero = norms == 0
+            a = np.full(len(x), zero_list, dtype=np.int64)
+            dist = np.zeros(len(x))
+            if len(c) and (~zero).any():
+                xn = x[~zero] / norms[~zero][:, None]
+                d = (xn * xn).sum(axis=1)[:, None] - 2.0 * (xn @ c.T) + (c * c).sum(axis=1)[None, :]
+                a[~zero] = np.argmin(d, axis=1)
+                dist[~zero] = np.linalg.norm(x[~zero] - c[a[~zero]], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), b.column(1), pa.array(a.astype(np.int32)), pa.array(dist)],
                 names=["id", "values", "_list", "_dist"],

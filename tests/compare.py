@@ -20,7 +20,10 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).to_arrow_table().to_pandas()
+    try:
+        return con.sql(sql).to_arrow_table().to_pandas()
+    finally:
+        con.close()
 
 
 def _norm(v):

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dotsearch.functions.vectors import is_zero_vector
+from dotsearch.sources.fs import shared_work_root
 from dotsearch.operators.kmeans import _matrix
 from dotsearch.operators.search import ROUND_DECIMALS, select_top
 
@@ -60,6 +61,7 @@ def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
     each record's original vector to its list centroid, so the bound holds
     whatever the vector norms.
     """
+    shared_work_root(index.sparkSession)
     nonzero = index.filter(~is_zero_vector("values"))
     n_nonzero = nonzero.count()
     k = max(1, min(n_lists, n_nonzero))

@@ -23,6 +23,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dotsearch.sources.fs import shared_work_root
+
 log = logging.getLogger(__name__)
 
 
@@ -54,6 +56,7 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
     """
     spark = points.sparkSession
     sc = spark.sparkContext
+    shared_work_root(spark)
     pts = points.select(id_col, F.col(vec_col).cast("array<double>").alias("_v")).checkpoint(eager=True)
     centroids = np.asarray(initial, dtype=np.float64)
     previous: np.ndarray | None = None

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dotsearch.sources.fs import shared_work_root
+
 
 def _coefficients(n: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
@@ -74,6 +76,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 20, rows
     signature and its pairs are produced once by a join instead of once per
     band.
     """
+    shared_work_root(docs.sparkSession)
     hashed = docs.select(
         F.col(id_col).alias("id"),
         F.array_sort(F.array_distinct(F.transform(F.col(set_col), lambda s: F.xxhash64(s)))).alias("h"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dotsearch.operators.search import ROUND_DECIMALS, select_top
+from dotsearch.sources.fs import shared_work_root
 
 DEFAULT_BLOCK_ROWS = 10_000
 
@@ -140,6 +141,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     round restartable after an executor loss.  A large component is a hot
     label; adaptive execution splits the skewed join partitions.
     """
+    shared_work_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
         F.col("u") != F.col("v")

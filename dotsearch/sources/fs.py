@@ -6,6 +6,7 @@ same code works on local disk, HDFS or an object store that Spark can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,7 +61,9 @@ def shared_work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or persist intermediate tables write below it.
-    It is never a machine-local default: if the session names none, this fails.
+    On a cluster it must be set to storage every executor reaches, and this
+    fails if it is not; only a local-mode session (one machine) falls back to
+    a fresh scratch folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -68,6 +71,9 @@ def shared_work_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dotsearch-local-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
@@ -76,6 +82,12 @@ def shared_work_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` checkpointed (eagerly) into the shared checkpoint folder, cutting its lineage."""
+    shared_work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work root."""
     return f"{shared_work_root(spark)}/dotsearch/{job}/{uuid.uuid4().hex}"

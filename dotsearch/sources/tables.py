@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dotsearch.session import ship_package
+
 ARTICLES = "articles"
 PUBLICATIONS = "publications"
 POST_VECTORS = "post_vectors"
@@ -28,7 +30,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder, read lazily (filters and projections push into the scan)."""
+    """One table of the folder, read lazily (filters and projections push into the scan).
+
+    Also makes sure the session's Python workers can import this package, as
+    several jobs run numpy code inside tasks.
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -38,6 +45,7 @@ def stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: i
     The stream watches ``folder`` and picks up files named like the table, so new
     files dropped next to it arrive as new micro-batches.
     """
+    ship_package(spark)
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)

@@ -52,7 +52,7 @@ def default_lists(n_records: int) -> int:
 
 
 def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
-                max_iter: int = 10) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+                max_iter: int = 5) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """(records with ``_list``, centroids, radii) for an index of (id, values).
 
     Lists group vector directions: Spark ML k-means|| runs on the L2-normalised

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from dotsearch.functions.vectors import is_zero_vector
 from dotsearch.sources.fs import shared_work_root
 from dotsearch.operators.kmeans import _matrix
-from dotsearch.operators.search import ROUND_DECIMALS, select_top
+from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
 
 TIE_MARGIN = 2e-6
 
@@ -178,19 +178,24 @@ def _score_lists(records: DataFrame, probes: DataFrame, queries: DataFrame, k: i
         if rec_pdf.empty or q_pdf.empty:
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
         x = np.stack(rec_pdf["values"].to_numpy()).astype(np.float64)
-        q = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
-        s = x @ q.T
-        r = np.round(s, ROUND_DECIMALS)
+        q_all = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
         ids = rec_pdf["id"].to_numpy().astype(str)
-        qids = q_pdf["query_id"].to_numpy()
-        mask = ids[:, None] == qids.astype(str)[None, :] if exclude_same_id else None
-        picks = select_top(r, ids, None, np.full(len(qids), k), mask=mask)
-        rows = np.concatenate(picks)
-        qi = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)])
-        if len(rows) == 0:
+        qids_all = q_pdf["query_id"].to_numpy()
+        parts = []
+        for start in range(0, len(qids_all), QUERY_CHUNK):
+            qids = qids_all[start:start + QUERY_CHUNK]
+            s = x @ q_all[start:start + QUERY_CHUNK].T
+            r = np.round(s, ROUND_DECIMALS)
+            mask = ids[:, None] == qids.astype(str)[None, :] if exclude_same_id else None
+            picks = select_top(r, ids, None, np.full(len(qids), k), mask=mask)
+            rows = np.concatenate(picks)
+            qi = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)])
+            if len(rows):
+                parts.append(pd.DataFrame({"query_id": qids[qi], "id": ids[rows].tolist(), "score": s[rows, qi],
+                                           "_r": r[rows, qi]}))
+        if not parts:
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
-        return pd.DataFrame({"query_id": qids[qi], "id": ids[rows].tolist(), "score": s[rows, qi],
-                             "_r": r[rows, qi]})
+        return pd.concat(parts, ignore_index=True)
 
     return (
         rec.select("_list", "_sub", "id", "values")
@@ -282,12 +287,16 @@ def ivf_pairs_above(records: DataFrame, threshold: float, *, n_lists: int | None
         if rec_pdf.empty or q_pdf.empty:
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
         x = np.stack(rec_pdf["values"].to_numpy()).astype(np.float64)
-        q = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
-        s = x @ q.T
+        q_all = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
         rid = rec_pdf["id"].to_numpy().astype(np.int64)
-        qid = q_pdf["query_id"].to_numpy().astype(np.int64)
-        r, c = np.nonzero((s >= threshold) & (qid[None, :] < rid[:, None]))
-        return pd.DataFrame({"id_a": qid[c], "id_b": rid[r], "score": s[r, c]})
+        qid_all = q_pdf["query_id"].to_numpy().astype(np.int64)
+        found = []
+        for start in range(0, len(qid_all), QUERY_CHUNK):
+            qid = qid_all[start:start + QUERY_CHUNK]
+            s = x @ q_all[start:start + QUERY_CHUNK].T
+            r, c = np.nonzero((s >= threshold) & (qid[None, :] < rid[:, None]))
+            found.append(pd.DataFrame({"id_a": qid[c], "id_b": rid[r], "score": s[r, c]}))
+        return pd.concat(found, ignore_index=True)
 
     return (
         rec.select("_list", "_sub", "id", "values")

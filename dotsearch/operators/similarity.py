@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dotsearch.operators.search import ROUND_DECIMALS, select_top
+from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
 from dotsearch.sources.fs import shared_work_root
 
 DEFAULT_BLOCK_ROWS = 10_000
@@ -53,7 +53,7 @@ def _mat(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def top_k_similar(records: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  id_type: str = "bigint") -> DataFrame:
+                  id_type: str = "bigint", chunk: int = QUERY_CHUNK) -> DataFrame:
     """For each record the k other records with the highest dot product.
 
     ``records``: (id, values) with unique ids and valid vectors.  Output: (id,
@@ -76,17 +76,19 @@ def top_k_similar(records: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOC
         for qs, cands in pairs:
             if qs.empty or cands.empty:
                 continue
-            qm, cm = _mat(qs), _mat(cands)
-            scores = cm @ qm.T  # candidates x queries
-            rounded = np.round(scores, ROUND_DECIMALS)
+            qm_all, cm = _mat(qs), _mat(cands)
             cid = cands["id"].to_numpy().astype(str)
-            qid = qs["id"].to_numpy().astype(str)
-            mask = cid[:, None] == qid[None, :]
-            picks = select_top(rounded, cid, None, np.full(len(qid), k), mask=mask)
-            for j, rows in enumerate(picks):
-                if len(rows):
-                    out.append(pd.DataFrame({"id": qid[j], "similar_id": cid[rows],
-                                             "score": scores[rows, j], "_r": rounded[rows, j]}))
+            qid_all = qs["id"].to_numpy().astype(str)
+            for start in range(0, len(qid_all), chunk):
+                qm, qid = qm_all[start:start + chunk], qid_all[start:start + chunk]
+                scores = cm @ qm.T  # candidates x queries
+                rounded = np.round(scores, ROUND_DECIMALS)
+                mask = cid[:, None] == qid[None, :]
+                picks = select_top(rounded, cid, None, np.full(len(qid), k), mask=mask)
+                for j, rows in enumerate(picks):
+                    if len(rows):
+                        out.append(pd.DataFrame({"id": qid[j], "similar_id": cid[rows],
+                                                 "score": scores[rows, j], "_r": rounded[rows, j]}))
         if not out:
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("id", "similar_id", "score", "_r")})
         return pd.concat(out, ignore_index=True)
@@ -101,7 +103,8 @@ def top_k_similar(records: DataFrame, k: int = 5, block_rows: int = DEFAULT_BLOC
     )
 
 
-def pairs_above(records: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def pairs_above(records: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS,
+                chunk: int = QUERY_CHUNK) -> DataFrame:
     """Unordered pairs of distinct records with dot product >= ``threshold``.
 
     ``records``: (id BIGINT, values).  Output (id_a, id_b, score) with id_a < id_b.
@@ -117,15 +120,20 @@ def pairs_above(records: DataFrame, threshold: float, block_rows: int = DEFAULT_
         a, b, left, right = _split(pdf)
         if left.empty or right.empty:
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("id_a", "id_b", "score")})
-        scores = _mat(left) @ _mat(right).T
+        lm, rm = _mat(left), _mat(right)
         li = left["id"].to_numpy().astype(np.int64)
         ri = right["id"].to_numpy().astype(np.int64)
-        hit = scores >= threshold
-        if a == b:
-            hit &= li[:, None] < ri[None, :]
-        r, c = np.nonzero(hit)
-        x, y = li[r], ri[c]
-        return pd.DataFrame({"id_a": np.minimum(x, y), "id_b": np.maximum(x, y), "score": scores[r, c]})
+        found = []
+        for start in range(0, len(li), chunk):
+            scores = lm[start:start + chunk] @ rm.T
+            lc = li[start:start + chunk]
+            hit = scores >= threshold
+            if a == b:
+                hit &= lc[:, None] < ri[None, :]
+            r, c = np.nonzero(hit)
+            x, y = lc[r], ri[c]
+            found.append(pd.DataFrame({"id_a": np.minimum(x, y), "id_b": np.maximum(x, y), "score": scores[r, c]}))
+        return pd.concat(found, ignore_index=True)
 
     return paired.groupBy("_ga", "_gb").applyInPandas(close_pairs, schema)
 

@@ -232,13 +232,14 @@ def test_similarity_blocks_match_brute_force(spark):
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     rows = [(str(i), x[i].tolist()) for i in range(200)]
     recs = spark.createDataFrame(rows, "id STRING, values ARRAY<FLOAT>")
-    got = sim.top_k_similar(recs, 3, block_rows=40, id_type="int").collect()
+    got = sim.top_k_similar(recs, 3, block_rows=40, id_type="int", chunk=7).collect()
     s = x.astype(np.float64) @ x.astype(np.float64).T
     np.fill_diagonal(s, -np.inf)
     for r in got:
         order = sorted(range(200), key=lambda j: (-round(s[int(r.id), j], 6), str(j)))
         assert r.similar_id == order[r.rank - 1]
-    pairs = sim.pairs_above(recs.select(F.col("id").cast("long").alias("id"), "values"), 0.5, block_rows=40).collect()
+    pairs = sim.pairs_above(recs.select(F.col("id").cast("long").alias("id"), "values"), 0.5, block_rows=40,
+                            chunk=7).collect()
     want = {(i, j) for i in range(200) for j in range(i + 1, 200) if s[i, j] >= 0.5}
     assert {(r.id_a, r.id_b) for r in pairs} == want
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dotsearch.functions.vectors import HASH_ENCODER_NAME, INDEX_DIM, hash_embed
+from dotsearch.functions.vectors import HASH_ENCODER_NAME, INDEX_DIM, INDEX_METRIC, hash_embed
 
 try:
     import regex as _regex
@@ -38,6 +38,20 @@ class Encoder:
     def column(self, text: Column | str) -> Column:
         raise NotImplementedError
 
+    def recorded(self, text: Column | str, out: str = "values") -> Column:
+        """The vector column named ``out`` with encoder, dimension and metric recorded on it.
+
+        Spark keeps column metadata through renames and Parquet writes, so an
+        index built from this column carries the name of its encoder.
+        """
+        meta = {"encoder": self.name, "dim": self.dim, "metric": INDEX_METRIC}
+        return self.column(text).alias(out, metadata=meta)
+
+
+def recorded_encoder(index: DataFrame, vec_col: str = "values") -> str | None:
+    """The encoder name recorded on an index's vector column, if any."""
+    return index.schema[vec_col].metadata.get("encoder")
+
 
 class HashingEncoder(Encoder):
     def __init__(self, dim: int = INDEX_DIM, name: str = HASH_ENCODER_NAME):
@@ -171,11 +185,17 @@ def embed_text(df: DataFrame, text_col: str, encoder: Encoder | None = None, out
     return df.withColumn(out, enc.column(text_col))
 
 
-def embed_queries(queries: DataFrame, encoder: Encoder, index_encoder: str | None,
+def embed_queries(queries: DataFrame, encoder: Encoder, index_encoder: str | DataFrame | None,
                   text_col: str = "query_text", out: str = "values") -> DataFrame:
-    """Encode query texts with the index's own encoder; refuse any other."""
+    """Encode query texts with the index's own encoder; refuse any other.
+
+    ``index_encoder`` is the encoder name recorded with the index, or the index
+    DataFrame itself (its vector column's recorded encoder is used).
+    """
+    if isinstance(index_encoder, DataFrame):
+        index_encoder = recorded_encoder(index_encoder)
     if index_encoder is not None and index_encoder != encoder.name:
         raise ValueError(
             f"query encoder {encoder.name!r} differs from the index encoder {index_encoder!r}"
         )
-    return queries.filter(F.col(text_col).isNotNull()).withColumn(out, encoder.column(text_col))
+    return queries.filter(F.col(text_col).isNotNull()).withColumn(out, encoder.recorded(text_col, out))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dotsearch.functions.text import MISSING_TOKENS, clean_missing, compose, tokens
 from dotsearch.functions.vectors import HASH_ENCODER_NAME, hash_embed
+from dotsearch.operators.embed import HashingEncoder
 from dotsearch.operators import prepare as prep
 from dotsearch.operators.records import accepted_records
 from dotsearch.sources import staging, tables
@@ -145,7 +146,7 @@ def post_keyed_records(articles: DataFrame) -> DataFrame:
     latest = prep.latest_per_key(articles.select("post_id", "line_no", "title", "subtitle"), "post_id", "line_no")
     meta = F.concat(clean_missing("title"), F.lit(" "), clean_missing("subtitle"))
     return latest.select(F.col("post_id").cast("string").alias("id"), meta.alias("meta_title")).select(
-        "id", hash_embed("meta_title").alias("values"), "meta_title"
+        "id", HashingEncoder().recorded("meta_title"), "meta_title"
     )
 
 

@@ -12,7 +12,7 @@ from dotsearch.operators import similarity as sim
 from dotsearch.operators.embed import HashingEncoder, embed_queries as embed_query_table
 from dotsearch.operators.ivf import ivf_pairs_above, ivf_top_k
 from dotsearch.operators.search import top_k_matches
-from dotsearch.plans.articles import prepared_articles
+from dotsearch.plans.articles import post_keyed_records, prepared_articles
 from dotsearch.plans.index_jobs import base_index
 from dotsearch.sources import tables
 
@@ -111,7 +111,7 @@ def filtered_search_by_publication(spark: SparkSession, folder: str, k: int = DE
 def corpus_index(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared article corpus embedded with the hashing encoder, keyed by position id."""
     p = prepared_articles(spark, folder)
-    return p.select("id", hash_embed("meta_title").alias("values"), "meta_title")
+    return p.select("id", HashingEncoder().recorded("meta_title"), "meta_title")
 
 
 def smoke_search(index: DataFrame, text: str = SMOKE_QUERY, k: int = DEFAULT_K) -> DataFrame:
@@ -128,9 +128,11 @@ def search_flagship(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashing-encoder vectors of every logged query text, for the hashed corpus."""
+    """Hashing-encoder vectors of every logged query text, checked against the encoder
+    recorded with the article-keyed corpus index."""
+    corpus = post_keyed_records(tables.load(spark, folder, tables.ARTICLES))
     q = tables.load(spark, folder, tables.SEARCH_QUERIES).select("query_id", "query_text")
-    return embed_query_table(q, HashingEncoder(), HASH_ENCODER_NAME).select("query_id", "values")
+    return embed_query_table(q, HashingEncoder(), corpus).select("query_id", "values")
 
 
 def batch_search_text_queries(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,10 +166,22 @@ def test_index_versions_only_become_current_when_valid(spark, scratch):
     assert ix.current().version == only_a.version and ix.read().count() == 1
 
 
-def test_query_encoder_must_match_index(spark):
+def test_query_encoder_must_match_index(spark, scratch):
+    from dotsearch.operators.embed import HashingEncoder, recorded_encoder
+
     q = spark.createDataFrame([(1, "x")], "query_id INT, query_text STRING")
     with pytest.raises(ValueError):
         embed_queries(q, PythonHashingEncoder(), "minilm-l6-v2-384")
+    docs = spark.createDataFrame([("0", "a b")], "id STRING, t STRING")
+    index = docs.select("id", HashingEncoder().recorded("t"), F.col("t").alias("meta_title"))
+    path = os.path.join(scratch, "ix")
+    index.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert recorded_encoder(stored) == "hash-md5-384"
+    assert embed_queries(q, HashingEncoder(), stored).count() == 1
+    other = stored.select("id", F.col("values").alias("values", metadata={"encoder": "minilm-l6-v2-384"}))
+    with pytest.raises(ValueError):
+        embed_queries(q, HashingEncoder(), other)
 
 
 # Made-up texts exercising case, marks, zero-width and non-breaking spaces,

@@ -48,8 +48,16 @@ def split_texts(staged: DataFrame, dialect: str = "python") -> tuple[DataFrame,
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text to embed per staged row: its decoded metadata title."""
-    ok, _ = split_texts(_staged(spark, folder))
+    """The text to embed per staged row: its decoded metadata title.
+
+    Rows without a decodable title are written, with the reason, to a report
+    table next to the run and counted in the log.
+    """
+    ok, bad = split_texts(_staged(spark, folder))
+    report = f"{new_run_dir(spark, 'extract_text')}/undecodable"
+    bad.write.parquet(report)
+    log.info("%d staged rows without a decodable title, reported in %s",
+             spark.read.parquet(report).count(), report)
     return ok
 
 

@@ -86,7 +86,7 @@ def _recall(approx: pd.DataFrame, exact: pd.DataFrame, key: str, other: str) ->
 @pytest.mark.parametrize("sf", ["sf0.1", SF])
 def test_approx_search_recall_and_exact_scores(spark, sf):
     folder = data_dir(sf)
-    approx = analytics.approx_search_top5(spark, folder).toPandas()
+    approx = analytics.approx_search_top5(spark, folder, exhaustive_limit=0).toPandas()
     exact = search_jobs.search_top_k(spark, folder).toPandas()
     assert _recall(approx, exact, "query_id", "id") >= 0.9
     assert not approx.duplicated(["query_id", "id"]).any()
@@ -98,10 +98,20 @@ def test_approx_search_recall_and_exact_scores(spark, sf):
     assert (counts == min(5, len(vecs))).all()
 
 
+def test_approx_jobs_below_the_list_threshold_are_exhaustive(spark):
+    folder = data_dir(SF)
+    a = analytics.approx_search_top5(spark, folder).toPandas()
+    e = search_jobs.search_top_k(spark, folder).drop("meta_title").toPandas()
+    assert _recall(a, e, "query_id", "id") == 1.0
+    s = analytics.approx_similar_posts(spark, folder).toPandas()
+    t = search_jobs.similar_posts_top5(spark, folder).toPandas()
+    assert _recall(s, t, "post_id", "similar_post_id") == 1.0
+
+
 @pytest.mark.parametrize("sf", [SF])
 def test_approx_similar_posts_recall(spark, sf):
     folder = data_dir(sf)
-    approx = analytics.approx_similar_posts(spark, folder).toPandas()
+    approx = analytics.approx_similar_posts(spark, folder, exhaustive_limit=0).toPandas()
     exact = search_jobs.similar_posts_top5(spark, folder).toPandas()
     assert (approx["post_id"] != approx["similar_post_id"]).all()
     assert _recall(approx, exact, "post_id", "similar_post_id") >= 0.9

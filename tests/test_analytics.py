@@ -135,7 +135,7 @@ def _norm(t):
     return regex.sub(r"^\s+|\s+$", "", regex.sub(r"\s+", " ", t.lower()))
 
 
-@pytest.mark.parametrize("sf", [SF, "odd"])
+@pytest.mark.parametrize("sf", [SF, "odd", "sf0.1"])
 def test_approx_distinct_texts_close_to_exact(spark, sf):
     folder = data_dir(sf)
     q = pd.read_parquet(f"{folder}/search_queries.parquet")

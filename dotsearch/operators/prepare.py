@@ -60,7 +60,7 @@ def assign_row_ids(df: DataFrame, order_by: str | Sequence[str], id_col: str = "
     spark = df.sparkSession
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_work_root(spark)  # fails early when no shared checkpoint folder is set
+    shared_work_root(spark)  # resolves the checkpoint folder; fails on a cluster without one
     body = df.drop(id_col) if id_col in df.columns else df
     ranged = (
         body.repartitionByRange(n_parts, *keys)
@@ -103,12 +103,13 @@ def prepare_articles(articles: DataFrame, missing: str = "", order_by: str = "li
 def latest_per_key(df: DataFrame, key: str, order_col: str, count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the largest ``order_col``.
 
-    Uses ``max_by`` over a struct so the choice is a partial (map-side)
-    aggregation; a key holding a large share of the rows is reduced on each
-    map task before the shuffle.
+    The maximum of a struct that starts with ``order_col`` picks that row (ties
+    in ``order_col`` fall to the other fields, so the choice is deterministic).
+    It is a partial (map-side) aggregation: a key holding a large share of the
+    rows is reduced on each map task before the shuffle.
     """
-    payload = [c for c in df.columns if c != key]
-    aggs = [F.max_by(F.struct(*payload), F.col(order_col)).alias("_latest")]
+    payload = [c for c in df.columns if c not in (key, order_col)]
+    aggs = [F.max(F.struct(order_col, *payload)).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(key).agg(*aggs).select(key, "_latest.*", *([count_as] if count_as else []))

@@ -156,15 +156,37 @@ def _probe(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray, n_prob
     return src.mapInArrow(lists_for, f"query_id {q_type}, _list INT")
 
 
-def _score_lists(records: DataFrame, probes: DataFrame, queries: DataFrame, k: int,
-                 exclude_same_id: bool, block_rows: int, sizes: DataFrame) -> DataFrame:
-    subs = sizes.select("_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_subs"))
-    rec = records.join(subs, "_list").withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_subs")).cast("int"))
+def _meet(records: DataFrame, probes: DataFrame, queries: DataFrame, sizes: DataFrame,
+          block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Record rows and probing-query rows keyed by (_list, _sub, _qsub) groups.
+
+    Both sides of every group are bounded by ``block_rows``: a list with many
+    records is cut into record sub-blocks, and a list probed by many queries
+    into query sub-blocks (its records are then sent to each query sub-block).
+    """
+    probe_counts = probes.groupBy("_list").agg(F.count(F.lit(1)).alias("_np"))
+    cuts = sizes.join(probe_counts, "_list", "left").select(
+        "_list",
+        F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_subs"),
+        F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_np"), F.lit(0)) / block_rows)).cast("int").alias("_qsubs"),
+    )
+    rec = (
+        records.join(cuts, "_list")
+        .withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_subs")).cast("int"))
+        .withColumn("_qsub", F.explode(F.sequence(F.lit(0), F.col("_qsubs") - 1)))
+    )
     pq = (
-        probes.join(subs, "_list")
+        probes.join(cuts, "_list")
         .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)))
+        .withColumn("_qsub", F.pmod(F.xxhash64("query_id"), F.col("_qsubs")).cast("int"))
         .join(queries.select("query_id", "qvec"), "query_id")
     )
+    return rec, pq
+
+
+def _score_lists(records: DataFrame, probes: DataFrame, queries: DataFrame, k: int,
+                 exclude_same_id: bool, block_rows: int, sizes: DataFrame) -> DataFrame:
+    rec, pq = _meet(records, probes, queries, sizes, block_rows)
     q_type = queries.schema["query_id"].dataType
     schema = T.StructType([
         T.StructField("query_id", q_type),
@@ -197,10 +219,11 @@ def _score_lists(records: DataFrame, probes: DataFrame, queries: DataFrame, k: i
             return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
         return pd.concat(parts, ignore_index=True)
 
+    keys = ("_list", "_sub", "_qsub")
     return (
-        rec.select("_list", "_sub", "id", "values")
-        .groupBy("_list", "_sub")
-        .cogroup(pq.select("_list", "_sub", "query_id", "qvec").groupBy("_list", "_sub"))
+        rec.select(*keys, "id", "values")
+        .groupBy(*keys)
+        .cogroup(pq.select(*keys, "query_id", "qvec").groupBy(*keys))
         .applyInPandas(score, schema)
     )
 
@@ -272,14 +295,8 @@ def ivf_pairs_above(records: DataFrame, threshold: float, *, n_lists: int | None
     n = index.count()
     listed, centroids, radius = build_lists(index, n_lists or default_lists(n))
     sizes = listed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
-    subs = sizes.select("_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_subs"))
     qs = records.select(F.col("id").alias("query_id"), F.col("values").alias("qvec"))
-    probes = (
-        _probe_threshold(qs, centroids, radius, threshold).join(subs, "_list")
-        .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)))
-        .join(qs, "query_id")
-    )
-    rec = listed.join(subs, "_list").withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_subs")).cast("int"))
+    rec, probes = _meet(listed, _probe_threshold(qs, centroids, radius, threshold), qs, sizes, block_rows)
     schema = "id_a BIGINT, id_b BIGINT, score DOUBLE"
 
     def close(rec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
@@ -298,9 +315,10 @@ def ivf_pairs_above(records: DataFrame, threshold: float, *, n_lists: int | None
             found.append(pd.DataFrame({"id_a": qid[c], "id_b": rid[r], "score": s[r, c]}))
         return pd.concat(found, ignore_index=True)
 
+    keys = ("_list", "_sub", "_qsub")
     return (
-        rec.select("_list", "_sub", "id", "values")
-        .groupBy("_list", "_sub")
-        .cogroup(probes.select("_list", "_sub", "query_id", "qvec").groupBy("_list", "_sub"))
+        rec.select(*keys, "id", "values")
+        .groupBy(*keys)
+        .cogroup(probes.select(*keys, "query_id", "qvec").groupBy(*keys))
         .applyInPandas(close, schema)
     )

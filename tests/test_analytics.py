@@ -218,3 +218,23 @@ def test_kmeans_reduction_paths_agree(spark):
     assert ra == rb
     np.testing.assert_allclose(ca, cb, atol=1e-9)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_ivf_with_tiny_blocks_on_both_sides_is_exact(spark):
+    from pyspark.sql import functions as F
+
+    from dotsearch.operators.ivf import ivf_pairs_above, ivf_top_k
+    from dotsearch.plans.index_jobs import base_index
+
+    folder = data_dir(SF)
+    index = base_index(spark, folder)
+    queries = search_jobs.valid_queries(spark, folder).select("query_id", "qvec")
+    got = ivf_top_k(index, queries, 5, block_rows=7).toPandas()
+    want = search_jobs.search_top_k(spark, folder).toPandas()
+    merged = got.merge(want, on=["query_id", "rank"], suffixes=("", "_w"))
+    assert len(merged) == len(want) == len(got)
+    assert (merged["id"] == merged["id_w"]).all()
+    recs = index.select(F.col("id").cast("long").alias("id"), "values")
+    pairs = ivf_pairs_above(recs, 0.98, block_rows=7).toPandas()
+    exact = search_jobs.near_duplicate_pairs(spark, folder).toPandas()
+    assert sorted(zip(pairs["id_a"], pairs["id_b"])) == sorted(zip(exact["post_id_a"], exact["post_id_b"]))

@@ -60,11 +60,12 @@ def latest_versions(messages: DataFrame, key: str = "post_id", seq: str = "seq",
                                    F.lit(" at version "), F.col(seq).cast("string"))),
         ).otherwise(F.col("_p")).cast(per_version.schema["_p"].dataType),
     )
-    latest = checked.groupBy(key).agg(F.max_by(F.struct(F.col(seq), F.col("_p")), F.col(seq)).alias("_l"))
+    # the maximum of (seq, payload) is the payload of the highest seq
+    latest = checked.groupBy(key).agg(F.max(F.struct(F.col(seq), F.col("_p"))).alias("_l"))
     return latest.select(key, F.col("_l." + seq).alias(seq), *[F.col("_l._p." + c).alias(c) for c in payload])
 
 
-def apply_changes(base: DataFrame, latest: DataFrame, key_to_id=None) -> DataFrame:
+def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Index after the winners: untouched base records plus winning upserts.
 
     ``base``: (id, values, meta_title).  ``latest``: (post_id, op, vec, meta_title),

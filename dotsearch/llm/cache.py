@@ -13,7 +13,7 @@ class WordCache(dict):
     result.
     """
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
         self._make = make
         self._limit = limit

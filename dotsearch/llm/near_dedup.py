@@ -178,10 +178,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     best = firsts.join(of_a, "a").join(of_b, "b").withColumn("near", _estimate(F.col("sig_a"), F.col("sig_b"))).filter(
         F.col("near") >= least).groupBy("b").agg(F.max(F.struct("near", "a")).alias("best")).select("best.a", "b")
     links = checkpointed(_confirmed(best, sets, percent))
-    groups = connected_components(links.toDF("src", "dst"))
+    # every document has one such link at most, to a smaller id; following it four steps finds most groups,
+    # and a group found in parts only leaves more to compare
+    up = links.select(F.col("b").alias("rep"), F.col("a").alias("component"))
+    for _ in range(2):
+        further = up.toDF("component", "next")
+        up = up.join(further, "component", "left").select("rep", F.coalesce("next", "component").alias("component"))
 
     # whatever still lies in one bucket but in different groups is compared in full
-    grouped = places.select("band", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+    grouped = places.select("band", "rep").join(up, "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("band")

@@ -30,12 +30,20 @@ DECODED_TYPE = T.StructType(
 )
 
 
+def _storable(text: str) -> bool:
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def parse_literal_dict(cell: str | None, key: str = "title") -> tuple[str, str | None, str | None]:
     """(status, value of ``key``, error) for one cell; nothing is evaluated."""
     if cell is None:
         return STATUS_NULL, None, "null cell"
     try:
-        node = ast.parse(cell, mode="eval").body
+        node = ast.parse(cell.lstrip(" \t"), mode="eval").body
     except (SyntaxError, ValueError, MemoryError, RecursionError) as exc:
         return STATUS_INVALID, None, f"not a literal: {type(exc).__name__}"
     if not isinstance(node, ast.Dict):
@@ -46,6 +54,8 @@ def parse_literal_dict(cell: str | None, key: str = "title") -> tuple[str, str |
             return STATUS_INVALID, None, "non-string key"
         if not (isinstance(v, ast.Constant) and isinstance(v.value, str)):
             return STATUS_INVALID, None, "non-string value"
+        if not _storable(k.value + v.value):
+            return STATUS_INVALID, None, "text with half a surrogate pair"
         decoded[k.value] = v.value
     if key not in decoded:
         return STATUS_INVALID, None, f"no {key} key"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
-from dotsearch.sources.fs import shared_work_root
+from dotsearch.sources.fs import checkpointed
 
 DEFAULT_BLOCK_ROWS = 10_000
 
@@ -138,26 +138,31 @@ def pairs_above(records: DataFrame, threshold: float, block_rows: int = DEFAULT_
     return paired.groupBy("_ga", "_gb").applyInPandas(close_pairs, schema)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst).
 
     The component id is the smallest node id in the component.  Each round
     propagates the smallest label over every edge and then jumps each label to
     its own label's label (pointer jumping), so long chains collapse in a
-    logarithmic number of rounds.  Labels are checkpointed to the shared
-    checkpoint folder every round, which keeps the lineage short and makes a
-    round restartable after an executor loss.  A large component is a hot
-    label; adaptive execution splits the skewed join partitions.
+    logarithmic number of rounds.  Rounds go on until no label changes: labels
+    only ever fall, so an equal sum means equal labels.  Labels are checkpointed
+    to the shared checkpoint folder every round, which keeps the lineage short
+    and makes a round restartable after an executor loss.  A large component is
+    a hot label; adaptive execution splits the skewed join partitions.
     """
-    shared_work_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
+    both = checkpointed(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
         F.col("u") != F.col("v")
-    ).distinct().checkpoint(eager=True)
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed(
+    ).distinct())
+    labels = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed(
         "u", "node"
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    ))
+    total = None
+    while True:
+        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if now == total:
+            return labels.select("node", F.col("label").alias("component"))
+        total = now
         via_edges = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
             F.min("label").alias("nl")
         ).withColumnRenamed("u", "node")
@@ -165,13 +170,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             "node", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
+        labels = checkpointed(hooked.join(parent, "label", "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        ))

@@ -113,7 +113,7 @@ def article_quality_report(spark: SparkSession, folder: str, long_chars: int = 1
         checks = {
             "null": v.isNull(),
             "missing_token": v.isin(*MISSING_TOKENS),
-            "blank": (F.length(v) > 0) & v.rlike(r"^[ \t\r\n]+$"),
+            "blank": (F.length(v) > 0) & v.rlike(r"\A[ \t\r\n]+\z"),
             "multiline": v.rlike(r"[\r\n]"),
             "edge_space": v.startswith(" ") | v.endswith(" "),
             "long": F.char_length(v) > long_chars,

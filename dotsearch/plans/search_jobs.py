@@ -10,7 +10,7 @@ from dotsearch.functions.text import preview
 from dotsearch.functions.vectors import HASH_ENCODER_NAME, dot, hash_embed, is_valid_vector
 from dotsearch.operators import similarity as sim
 from dotsearch.operators.embed import HashingEncoder, embed_queries as embed_query_table
-from dotsearch.operators.ivf import ivf_pairs_above, ivf_top_k
+from dotsearch.operators.ivf import ivf_pairs_above
 from dotsearch.operators.search import top_k_matches
 from dotsearch.plans.articles import post_keyed_records, prepared_articles
 from dotsearch.plans.index_jobs import base_index
@@ -144,40 +144,25 @@ def batch_search_text_queries(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_matches(corpus_index(spark, folder), qv, "_k").select("query_id", "rank", "id", "score")
 
 
-# Up to this many records the all-pairs jobs score every pair in blocks;
-# beyond it they go through the IVF lists, which skip list pairs whose
-# Cauchy-Schwarz bound cannot qualify.  Both routes give the exact answer.
-ALL_PAIRS_LIMIT = 50_000
-
-
-def similar_posts_top5(spark: SparkSession, folder: str, k: int = DEFAULT_K,
-                       all_pairs_limit: int = ALL_PAIRS_LIMIT) -> DataFrame:
+def similar_posts_top5(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """For every indexed article the five most similar other indexed articles."""
-    index = base_index(spark, folder)
-    if index.count() <= all_pairs_limit:
-        r = sim.top_k_similar(index, k)
-        return r.select(F.col("id").alias("post_id"), "rank", F.col("similar_id").alias("similar_post_id"), "score")
-    qs = index.select(F.col("id").cast("long").alias("query_id"), F.col("values").alias("qvec"))
-    r = ivf_top_k(index, qs, k, exclude_same_id=True)
-    return r.select(F.col("query_id").alias("post_id"), "rank", F.col("id").cast("long").alias("similar_post_id"),
-                    "score")
+    r = sim.top_k_similar(base_index(spark, folder), k)
+    return r.select(F.col("id").alias("post_id"), "rank", F.col("similar_id").alias("similar_post_id"), "score")
 
 
 NEAR_DUPLICATE_THRESHOLD = 0.98
 
 
-def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD,
-                         all_pairs_limit: int = ALL_PAIRS_LIMIT) -> DataFrame:
+def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Pairs of indexed articles whose vectors are nearly identical."""
     recs = base_index(spark, folder).select(F.col("id").cast("long").alias("id"), "values")
-    pairs = sim.pairs_above(recs, threshold) if recs.count() <= all_pairs_limit else ivf_pairs_above(recs, threshold)
+    pairs = ivf_pairs_above(recs, threshold)
     return pairs.select(F.col("id_a").alias("post_id_a"), F.col("id_b").alias("post_id_b"), "score")
 
 
-def near_duplicate_clusters(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD,
-                            all_pairs_limit: int = ALL_PAIRS_LIMIT) -> DataFrame:
+def near_duplicate_clusters(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Connected components of near-duplicate links, one row per linked article."""
-    pairs = near_duplicate_pairs(spark, folder, threshold, all_pairs_limit).select(
+    pairs = near_duplicate_pairs(spark, folder, threshold).select(
         F.col("post_id_a").alias("src"), F.col("post_id_b").alias("dst")
     )
     comp = sim.connected_components(pairs)

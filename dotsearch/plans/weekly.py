@@ -24,6 +24,7 @@ from dotsearch.operators.prepare import prepare_articles
 from dotsearch.plans.search_jobs import SMOKE_QUERY, smoke_search
 from dotsearch.sources import staging
 from dotsearch.sources.articles_csv import count_lines, read_articles
+from dotsearch.sources.fs import checkpointed
 from dotsearch.sources.index_store import IndexInfo, VectorIndex
 from dotsearch.sources.tables import PREPARED_SCHEMA_DDL
 
@@ -80,12 +81,12 @@ def prepare_download(spark: SparkSession, download: str | DataFrame, staging_loc
         lines = with_retries(lambda: int(count_lines(spark, download).first()["lines"]), "count_lines",
                              schedule.retries, delay, sleep)
         log.info("download %s has %d lines", download, lines)
-        articles = read_articles(spark, download)
-    else:
-        articles = download
-    prepared = prepare_articles(articles, missing=missing)
-    staged_at = with_retries(lambda: staging.write_staged(prepared, staging_location), "write_staged",
-                             schedule.retries, delay, sleep)
+
+    def stage() -> str:
+        articles = read_articles(spark, download) if isinstance(download, str) else download
+        return staging.write_staged(prepare_articles(articles, missing=missing), staging_location)
+
+    staged_at = with_retries(stage, "prepare_and_stage", schedule.retries, delay, sleep)
     staged = staging.read_staged(spark, staging_location, PREPARED_SCHEMA_DDL,
                                  text_cols=("title", "subtitle", "meta_title"))
     return lines, staged_at, staged
@@ -127,7 +128,7 @@ def weekly_rebuild(spark: SparkSession, download: str | DataFrame, staging_locat
     info = retried(build, "build_index")
     log.info("index %s: %d records loaded in %d batches of 100", info.version, info.records, info.batches)
     current = index.read()
-    matches = smoke_search(current, query, k)
+    matches = retried(lambda: checkpointed(smoke_search(current, query, k)), "search")
     return RebuildReport(lines, info.records, staged_at, info, matches)
 
 

@@ -24,13 +24,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small UTF-8 file; fails if it exists unless ``overwrite``."""
+    """Create a small UTF-8 file; fails if it exists unless ``overwrite``.
+
+    The text is written under a hidden name and renamed, so a reader sees the
+    whole file or none, also after a crash.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, overwrite)
+    if fs.exists(p):
+        if not overwrite:
+            raise FileExistsError(path)
+        fs.delete(p, False)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(hidden, p):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,11 +56,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    """Names of the visible entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(n for s in fs.listStatus(p) if not (n := str(s.getPath().getName())).startswith("."))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

@@ -42,13 +42,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream.
 
-    The stream watches ``folder`` and picks up files named like the table, so new
-    files dropped next to it arrive as new micro-batches.
+    The stream watches the table's file, or its folder of part files, and files
+    named like the table, so new files dropped there arrive as new micro-batches.
     """
     ship_package(spark)
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)

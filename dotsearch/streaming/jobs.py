@@ -51,15 +51,19 @@ def _writer(log: BatchLog, schema: str, compact_every: int, reduce=None):
     return write
 
 
-def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "7 days",
-                      compact_every: int = 100) -> None:
+def _one_row_per_message(logged: DataFrame) -> DataFrame:
+    return logged.dropDuplicates(["update_id"])
+
+
+def run_upsert_stream(updates: DataFrame, state_dir: str, compact_every: int = 100) -> None:
     """Consume change-feed messages into per-id latest versions and a quarantine.
 
     The latest version per post id is kept in the streaming state store
     (``max_by`` over seq), so a late message older than the applied version
     changes nothing and a redelivered copy is harmless.  Messages that cannot be
-    applied go to the quarantine log once (copies share update_id and
-    queued_at, so a watermark on queued_at bounds the de-duplication state).
+    applied go to the quarantine log as they come, however late; readers and
+    compaction keep one row per update_id, so redelivered copies count once and
+    the stream holds no state for them.
     """
     spark = updates.sparkSession
     versions = BatchLog(spark, f"{state_dir}/versions")
@@ -92,11 +96,10 @@ def run_upsert_stream(updates: DataFrame, state_dir: str, dedup_horizon: str = "
     bad = (
         updates.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
-        .withWatermark("queued_at", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["update_id"])
         .select("update_id", "post_id", "reason")
     )
-    _run(bad.writeStream.outputMode("append").foreachBatch(_writer(quarantine, QUARANTINE_SCHEMA, compact_every)),
+    _run(bad.writeStream.outputMode("append").foreachBatch(
+        _writer(quarantine, QUARANTINE_SCHEMA, compact_every, _one_row_per_message)),
          f"{state_dir}/checkpoint-quarantine")
 
 
@@ -107,7 +110,7 @@ def upsert_stream_result(spark: SparkSession, state_dir: str, base: DataFrame) -
 
 
 def upsert_stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return BatchLog(spark, f"{state_dir}/quarantine").read(QUARANTINE_SCHEMA)
+    return _one_row_per_message(BatchLog(spark, f"{state_dir}/quarantine").read(QUARANTINE_SCHEMA))
 
 
 def stream_upsert_vectors(spark: SparkSession, folder: str) -> DataFrame:

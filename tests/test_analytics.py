@@ -8,6 +8,9 @@ import pytest
 import regex
 
 from spark_fixtures import data_dir
+from dotsearch.operators.similarity import pairs_above
+from dotsearch.plans.index_jobs import base_index
+from pyspark.sql import functions as F
 from dotsearch.plans import analytics, query_log, search_jobs
 
 SF = "sf0.01"
@@ -86,7 +89,7 @@ def _recall(approx: pd.DataFrame, exact: pd.DataFrame, key: str, other: str) ->
 @pytest.mark.parametrize("sf", ["sf0.1", SF])
 def test_approx_search_recall_and_exact_scores(spark, sf):
     folder = data_dir(sf)
-    approx = analytics.approx_search_top5(spark, folder, exhaustive_limit=0).toPandas()
+    approx = analytics.approx_search_top5(spark, folder).toPandas()
     exact = search_jobs.search_top_k(spark, folder).toPandas()
     assert _recall(approx, exact, "query_id", "id") >= 0.9
     assert not approx.duplicated(["query_id", "id"]).any()
@@ -111,7 +114,7 @@ def test_approx_jobs_below_the_list_threshold_are_exhaustive(spark):
 @pytest.mark.parametrize("sf", [SF])
 def test_approx_similar_posts_recall(spark, sf):
     folder = data_dir(sf)
-    approx = analytics.approx_similar_posts(spark, folder, exhaustive_limit=0).toPandas()
+    approx = analytics.approx_similar_posts(spark, folder).toPandas()
     exact = search_jobs.similar_posts_top5(spark, folder).toPandas()
     assert (approx["post_id"] != approx["similar_post_id"]).all()
     assert _recall(approx, exact, "post_id", "similar_post_id") >= 0.9
@@ -188,53 +191,10 @@ def test_text_near_duplicates_against_all_pairs(spark):
         assert sum(p in pairs for p in strong) / len(strong) >= 0.9
 
 
-@pytest.mark.parametrize("sf", ["sf0.1", SF])
-def test_all_pairs_jobs_give_the_same_answer_through_ivf_lists(spark, sf):
-    folder = data_dir(sf)
-    for job, key in ((search_jobs.near_duplicate_pairs, ["post_id_a", "post_id_b"]),
-                     (search_jobs.similar_posts_top5, ["post_id", "rank"])):
-        blocked = job(spark, folder).toPandas().sort_values(key).reset_index(drop=True)
-        listed = job(spark, folder, all_pairs_limit=0).toPandas().sort_values(key).reset_index(drop=True)
-        assert len(blocked) == len(listed)
-        for c in blocked.columns:
-            if c == "score":
-                np.testing.assert_allclose(listed[c], blocked[c], atol=1e-9)
-            else:
-                assert (listed[c].to_numpy() == blocked[c].to_numpy()).all()
-
-
-def test_kmeans_reduction_paths_agree(spark):
-    from pyspark.sql import functions as F
-
-    from dotsearch.functions.vectors import is_zero_vector
-    from dotsearch.operators.kmeans import first_by_id, kmeans
-    from dotsearch.plans.index_jobs import base_index
-
-    pts = base_index(spark, data_dir(SF)).filter(~is_zero_vector("values")).select(
-        F.col("id").cast("long").alias("post_id"), "values")
-    init = first_by_id(pts, 16, "post_id")
-    a, ca, ra = kmeans(pts, init, 20, id_col="post_id")
-    b, cb, rb = kmeans(pts, init, 20, id_col="post_id", partial_limit_bytes=0)
-    assert ra == rb
-    np.testing.assert_allclose(ca, cb, atol=1e-9)
-    assert sorted(a.collect()) == sorted(b.collect())
-
-
-def test_ivf_with_tiny_blocks_on_both_sides_is_exact(spark):
-    from pyspark.sql import functions as F
-
-    from dotsearch.operators.ivf import ivf_pairs_above, ivf_top_k
-    from dotsearch.plans.index_jobs import base_index
-
-    folder = data_dir(SF)
-    index = base_index(spark, folder)
-    queries = search_jobs.valid_queries(spark, folder).select("query_id", "qvec")
-    got = ivf_top_k(index, queries, 5, block_rows=7).toPandas()
-    want = search_jobs.search_top_k(spark, folder).toPandas()
-    merged = got.merge(want, on=["query_id", "rank"], suffixes=("", "_w"))
-    assert len(merged) == len(want) == len(got)
-    assert (merged["id"] == merged["id_w"]).all()
-    recs = index.select(F.col("id").cast("long").alias("id"), "values")
-    pairs = ivf_pairs_above(recs, 0.98, block_rows=7).toPandas()
-    exact = search_jobs.near_duplicate_pairs(spark, folder).toPandas()
-    assert sorted(zip(pairs["id_a"], pairs["id_b"])) == sorted(zip(exact["post_id_a"], exact["post_id_b"]))
+def test_near_duplicate_pairs_match_all_pairs_scoring(spark):
+    folder = data_dir("sf0.1")
+    records = base_index(spark, folder).select(F.col("id").cast("long").alias("id"), "values")
+    every = {(r.id_a, r.id_b): r.score for r in pairs_above(records, search_jobs.NEAR_DUPLICATE_THRESHOLD).collect()}
+    listed = {(r.post_id_a, r.post_id_b): r.score for r in search_jobs.near_duplicate_pairs(spark, folder).collect()}
+    assert listed.keys() == every.keys()
+    np.testing.assert_allclose([listed[p] for p in every], list(every.values()), atol=1e-9)

@@ -194,7 +194,9 @@ def embed_queries(queries: DataFrame, encoder: Encoder, index_encoder: str | Dat
     """
     if isinstance(index_encoder, DataFrame):
         index_encoder = recorded_encoder(index_encoder)
-    if index_encoder is not None and index_encoder != encoder.name:
+    if index_encoder is None:
+        raise ValueError("the index records no encoder; name the one it was built with")
+    if index_encoder != encoder.name:
         raise ValueError(
             f"query encoder {encoder.name!r} differs from the index encoder {index_encoder!r}"
         )

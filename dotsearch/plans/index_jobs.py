@@ -96,16 +96,22 @@ def index_as_of(spark: SparkSession, folder: str, instant: dt.datetime = AS_OF)
 
 
 def index_version_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Records added, removed or changed by applying the change feed."""
+    """Records added, removed or changed by applying the change feed.
+
+    Only posts with an applicable message can differ, so the index is joined with
+    those alone and never with a copy of itself.
+    """
+    latest = up.latest_versions(up.applicable_messages(_updates(spark, folder)))
+    winners = latest.select(F.col("post_id").cast("string").alias("id"), "op",
+                            F.col("vec").cast("array<float>").alias("_nv"), F.col("meta_title").alias("_nt"))
     old = base_index(spark, folder).select("id", F.col("values").alias("_ov"), F.col("meta_title").alias("_ot"))
-    new = changed_index(spark, folder).select("id", F.col("values").alias("_nv"), F.col("meta_title").alias("_nt"))
-    j = old.join(new, "id", "full_outer")
+    upserted, stored = F.col("op") == up.UPSERT, F.col("_ov").isNotNull()
     change = (
-        F.when(F.col("_ov").isNull(), F.lit("added"))
-        .when(F.col("_nv").isNull(), F.lit("removed"))
-        .when(~(F.col("_ov") == F.col("_nv")) | ~F.col("_ot").eqNullSafe(F.col("_nt")), F.lit("changed"))
+        F.when(upserted & ~stored, F.lit("added"))
+        .when(~upserted & stored, F.lit("removed"))
+        .when(upserted & (~(F.col("_ov") == F.col("_nv")) | ~F.col("_ot").eqNullSafe(F.col("_nt"))), F.lit("changed"))
     )
-    return j.select("id", change.alias("change")).filter(F.col("change").isNotNull())
+    return winners.join(old, "id", "left").select("id", change.alias("change")).filter(F.col("change").isNotNull())
 
 
 def quarantine_bad_updates(spark: SparkSession, folder: str) -> DataFrame:

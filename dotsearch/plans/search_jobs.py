@@ -13,7 +13,7 @@ from dotsearch.operators.embed import HashingEncoder, embed_queries as embed_que
 from dotsearch.operators.ivf import ivf_pairs_above
 from dotsearch.operators.search import top_k_matches
 from dotsearch.plans.articles import post_keyed_records, prepared_articles
-from dotsearch.plans.index_jobs import base_index
+from dotsearch.plans.index_jobs import base_index, changed_index
 from dotsearch.sources import tables
 
 SMOKE_QUERY = "what is ethics in AI"
@@ -31,6 +31,23 @@ def search_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFr
     return top_k_matches(base_index(spark, folder), valid_queries(spark, folder), k, carry=("meta_title",))
 
 
+def replay_queries_after_update(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """Per logged query, how its k best matches differ before and after the change feed."""
+    queries = valid_queries(spark, folder)
+
+    def answers(index: DataFrame, side: str) -> DataFrame:
+        best = F.col("rank") == 1
+        return top_k_matches(index, queries, k).groupBy("query_id").agg(
+            F.collect_set("id").alias(f"ids_{side}"), F.max(F.when(best, F.col("id"))).alias(f"top_id_{side}"),
+            F.max(F.when(best, F.col("score"))).alias(f"top_score_{side}"))
+
+    both = queries.select("query_id").join(answers(base_index(spark, folder), "before"), "query_id", "left").join(
+        answers(changed_index(spark, folder), "after"), "query_id", "left")
+    common = F.coalesce(F.size(F.array_intersect("ids_before", "ids_after")), F.lit(0))
+    return both.select("query_id", F.greatest(common, F.lit(0)).alias("n_common"), "top_id_before", "top_id_after",
+                       "top_score_before", "top_score_after")
+
+
 def batch_search_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged query with its own requested number of matches (default 5)."""
     q = valid_queries(spark, folder).withColumn("_k", F.coalesce(F.col("top_k"), F.lit(DEFAULT_K)))

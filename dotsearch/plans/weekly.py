@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotsearch.operators.embed import Encoder, HashingEncoder
-from dotsearch.operators.prepare import prepare_articles
+from dotsearch.operators.prepare import clean_text, prepare_articles
 from dotsearch.plans.search_jobs import SMOKE_QUERY, smoke_search
 from dotsearch.sources import staging
-from dotsearch.sources.articles_csv import count_lines, read_articles
+from dotsearch.sources.articles_csv import count_lines, read_articles, read_plain_download
 from dotsearch.sources.fs import checkpointed
 from dotsearch.sources.index_store import IndexInfo, VectorIndex
 from dotsearch.sources.tables import PREPARED_SCHEMA_DDL
@@ -92,6 +92,19 @@ def prepare_download(spark: SparkSession, download: str | DataFrame, staging_loc
     return lines, staged_at, staged
 
 
+def prepare_plain_download(spark: SparkSession, download: str, staging_location: str) -> DataFrame:
+    """Prepare and stage a CSV download with any columns beside title and subtitle.
+
+    Columns: id (position in file order), title, subtitle, meta_title, then the
+    download's other columns as text.  Returns the staged table as readers see it.
+    """
+    text = ("title", "subtitle", "meta_title")
+    rows = clean_text(read_plain_download(spark, download)).withColumn("meta_title", F.concat_ws(" ", "title", "subtitle"))
+    prepared = rows.select("id", *text, *[F.col(f"`{c}`") for c in rows.columns if c not in ("id", *text)])
+    staging.write_staged(prepared, staging_location)
+    return staging.read_staged(spark, staging_location, prepared.schema, text_cols=text)
+
+
 @dataclass
 class RebuildReport:
     download_lines: int | None
@@ -140,4 +153,4 @@ def rebuild_from_table(spark: SparkSession, articles: DataFrame, work_root: str)
     )
 
 
-__all__ = ["RebuildReport", "Schedule", "prepare_download", "rebuild_from_table", "weekly_rebuild", "with_retries"]
+__all__ = ["RebuildReport", "Schedule", "prepare_download", "prepare_plain_download", "rebuild_from_table", "weekly_rebuild", "with_retries"]

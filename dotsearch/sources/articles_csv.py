@@ -9,11 +9,13 @@ of being truncated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dotsearch.functions.text import null_missing_tokens
+from dotsearch.sources.fs import checkpointed
+from dotsearch.sources.staging import CSV_READ_OPTIONS
 from dotsearch.sources.tables import ARTICLE_SCHEMA_DDL
 
 REQUIRED_TEXT_COLUMNS = ("title", "subtitle")
@@ -49,9 +51,35 @@ def read_articles(spark: SparkSession, uri: str, schema: str | T.StructType = AR
 
 
 def count_lines(spark: SparkSession, uri: str) -> DataFrame:
-    """One row: the physical line count of the file(s), header included.
+    """One row: the physical line count of the download, header included.
 
     LF, CR LF and a lone CR each end a line, as Hadoop's line reader splits
-    them; the files are read in parallel splits.
+    them; the files are read in parallel splits.  The part files of a folder each
+    repeat the header, which counts once.
     """
-    return spark.read.text(uri).agg(F.count(F.lit(1)).alias("lines"))
+    files = spark.read.text(uri).select("_metadata.file_path").groupBy("file_path").agg(F.count("*").alias("n"))
+    return files.agg(F.coalesce(F.sum("n") - F.count("*") + 1, F.lit(0)).cast("long").alias("lines"))
+
+
+def read_plain_download(spark: SparkSession, uri: str) -> DataFrame:
+    """A download of which only the title and subtitle columns are known, every field as text.
+
+    ``id`` is the record's zero-based position: files by name, then records as
+    they stand.  It replaces a column of that name; other columns pass through
+    with missing tokens as null.  Positions are pinned by a checkpoint, since the
+    scan may deal files to tasks differently when it is repeated.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(uri)
+    lacking = [c for c in REQUIRED_TEXT_COLUMNS if c not in raw.columns]
+    if lacking:
+        raise ValueError(f"the download lacks required columns {lacking}")
+    names = [c for c in raw.columns if c != "id"]
+    # a quoted record may span lines, so a file is read by one task and keeps its order there
+    placed = checkpointed(raw.select(
+        *[null_missing_tokens(F.col(f"`{c}`")).alias(c) for c in names],
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_file").agg(F.count("*").alias("_n"), F.min("_at").alias("_first")).select(
+        "_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = placed.join(starts, "_file").withColumn("id", (F.col("_at") + F.col("_shift")).cast("string"))
+    return numbered.select("id", *[F.col(f"`{c}`") for c in names])

@@ -50,6 +50,7 @@ JOBS = {
     "search_flagship": search_jobs.search_flagship,
     "embed_queries": search_jobs.embed_queries,
     "batch_search_text_queries": search_jobs.batch_search_text_queries,
+    "replay_queries_after_update": search_jobs.replay_queries_after_update,
     "similar_posts_top5": search_jobs.similar_posts_top5,
     "near_duplicate_pairs": search_jobs.near_duplicate_pairs,
     "query_volume_by_hour": query_log.query_volume_by_hour,

@@ -2,10 +2,8 @@
 
 Each round is one distributed pass: the k centroids (k x dim numbers, a size
 fixed by the parameters) are broadcast, every task assigns its points with a
-numpy distance matrix and sums them per cluster.  When the partial sums of all
-partitions are small (partitions x k x dim doubles under a limit) the driver
-adds them up; otherwise Spark's ``Summarizer`` reduces them in a shuffled
-partial aggregation, and the driver sees k rows per round.  The same pass also
+numpy distance matrix and sums them per cluster.  Spark's ``Summarizer`` adds up
+the partitions' sums, so the driver sees k rows per round.  The same pass also
 assigns every point with the previous round's centroids, so convergence
 ("no assignment changed") is detected without keeping per-point state.
 """
@@ -45,8 +43,7 @@ def nearest(x: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
-           id_col: str = "id", vec_col: str = "values",
-           partial_limit_bytes: int = 64 * 1024 * 1024) -> tuple[DataFrame, np.ndarray, int]:
+           id_col: str = "id", vec_col: str = "values") -> tuple[DataFrame, np.ndarray, int]:
     """Run Lloyd's algorithm from ``initial`` centroids.
 
     Returns (assignments as (id, cluster), final centroids, rounds run).  Stops
@@ -63,27 +60,10 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
     k = centroids.shape[0]
     used = centroids
     rounds = 0
-    n_parts = pts.rdd.getNumPartitions()
-    # per-partition partial sums go straight to the driver when their total
-    # size (partitions x k x dim doubles) is small; otherwise Spark reduces them
-    direct = n_parts * k * centroids.shape[1] * 8 <= partial_limit_bytes
     for rounds in range(1, max_rounds + 1):
         started = time.perf_counter()
         bc = sc.broadcast((centroids, previous))
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cur, prev = bc.value
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                x = _matrix(b.column(1))
-                a = nearest(x, cur)
-                changed = np.ones(len(a), dtype=np.int32) if prev is None else (nearest(x, prev) != a).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(a.astype(np.int32)), pa.array(changed), b.column(1)],
-                    names=["cluster", "changed", "_v"],
-                )
-
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cur, prev = bc.value
             kk, dim = cur.shape
@@ -95,7 +75,7 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
                     continue
                 x = _matrix(b.column(1))
                 a = nearest(x, cur)
-                np.add.at(sums, a, x)
+                sums += (np.arange(kk)[:, None] == a).astype(np.float64) @ x
                 counts += np.bincount(a, minlength=kk)
                 moved = np.ones(len(a), dtype=bool) if prev is None else nearest(x, prev) != a
                 changed += np.bincount(a[moved], minlength=kk)
@@ -107,25 +87,13 @@ def kmeans(points: DataFrame, initial: np.ndarray, max_rounds: int = 20,
                 names=["cluster", "n", "changed", "s"],
             )
 
-        if direct:
-            parts = pts.mapInArrow(partial_sums, "cluster INT, n LONG, changed LONG, s ARRAY<DOUBLE>").collect()
-            stats = {}
-            for r in parts:
-                c = int(r["cluster"])
-                n0, ch0, s0 = stats.get(c, (0, 0, 0.0))
-                stats[c] = (n0 + int(r["n"]), ch0 + int(r["changed"]), s0 + np.asarray(r["s"]))
-        else:
-            rows = (
-                pts.mapInArrow(assign, "cluster INT, changed INT, _v ARRAY<DOUBLE>")
-                .groupBy("cluster")
-                .agg(
-                    Summarizer.sum(array_to_vector("_v")).alias("s"),
-                    F.count(F.lit(1)).alias("n"),
-                    F.sum("changed").alias("changed"),
-                )
-                .collect()
-            )
-            stats = {int(r["cluster"]): (int(r["n"]), int(r["changed"]), r["s"].toArray()) for r in rows}
+        rows = (
+            pts.mapInArrow(partial_sums, "cluster INT, n LONG, changed LONG, s ARRAY<DOUBLE>")
+            .groupBy("cluster")
+            .agg(Summarizer.sum(array_to_vector("s")).alias("s"), F.sum("n").alias("n"), F.sum("changed").alias("changed"))
+            .collect()
+        )
+        stats = {int(r["cluster"]): (int(r["n"]), int(r["changed"]), r["s"].toArray()) for r in rows}
         used = centroids
         changed = sum(v[1] for v in stats.values())
         log.info("k-means round %d: %d assignments changed (%.2f s)", rounds, changed,

@@ -1,14 +1,14 @@
 """Quality rules: per-document counts and line frequency across a host's documents.
 
 A document fails the base rules when it has too few words or repeats itself.
-Beyond that, lines that a large part of one host's documents share (menus,
-notices, licence lines) are site furniture: they are removed everywhere but in
-the document with the smallest id, and a document of which little is left is
-rejected.  Documents with equal text count once, so copying a good document does
+Beyond that, lines that more than a fixed number of one host's documents share
+(menus, notices, licence lines) are site furniture, however many documents the host
+has: they are removed everywhere but in the document with the smallest id, and a
+document of which little is left is rejected.  Documents with equal text count once, so copying a good document does
 not make its lines furniture.
 
 Everything is DataFrame expressions.  Line counts are aggregated before the
-shuffle, so a line or host found in a third of all documents is a third of the
+shuffle, so a line found in a third of all documents is a third of the
 scan, never one task's input.
 
 Defined results for odd rows: a null text counts as empty and fails the base
@@ -27,10 +27,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 
-#: A line is furniture when over this share of its host's distinct texts hold it ...
-MAX_HOST_SHARE = 0.1
-#: ... and more than this many texts.
-MIN_LINE_TEXTS = 10
+#: A line is furniture when more than this many distinct texts of its host hold it.
+MAX_LINE_TEXTS = 10
 #: A document needs this share of its characters outside furniture.
 MIN_SHARE_LEFT = 0.5
 #: It also needs this many words.
@@ -119,14 +117,11 @@ def _lines(docs: DataFrame) -> DataFrame:
                        F.xxhash64("host_key", F.trim("line")).alias("line_key")).filter("line_chars > 0")
 
 
-def shared_lines(docs: DataFrame, max_host_share: float = MAX_HOST_SHARE,
-                 min_line_texts: int = MIN_LINE_TEXTS) -> DataFrame:
-    """Lines above the limits: (line_key, first_doc), where the line stays in ``first_doc``."""
+def shared_lines(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS) -> DataFrame:
+    """Lines above the limit: (line_key, first_doc), where the line stays in ``first_doc``."""
     counts = _lines(docs).groupBy("line_key").agg(
-        F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first_doc"), F.min("host_key").alias("host_key"))
-    hosts = _keyed(docs).groupBy("host_key").agg(F.count_distinct("text_key").alias("host_texts"))
-    return (counts.filter(F.col("texts") > min_line_texts).join(hosts, "host_key")
-            .filter(F.col("texts") > max_host_share * F.col("host_texts")).select("line_key", "first_doc"))
+        F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first_doc"))
+    return counts.filter(F.col("texts") > max_line_texts).select("line_key", "first_doc")
 
 
 def removed_lines(docs: DataFrame, **limits) -> DataFrame:

@@ -61,6 +61,14 @@ def test_furniture_lines_go_and_depleted_documents_with_them(make_docs):
     assert kept[0] == good[0] and all(kept[i] == prose(i) for i in range(1, 30))
 
 
+def test_furniture_does_not_depend_on_the_size_of_the_host(make_docs):
+    notice = "all rights reserved by the publisher of these pages"
+    few = [f"{notice}\n{prose(i)}" for i in range(11)]
+    docs = make_docs(few + [prose(i) for i in range(11, 300)])
+    kept = {r.doc_id: r.text for r in line_rules.filter_documents(docs).collect()}
+    assert len(kept) == 300 and kept[0] == few[0] and all(kept[i] == prose(i) for i in range(1, 300))
+
+
 def test_near_duplicates_match_brute_force(make_docs):
     rng = random.Random(5)
     texts = list(ODD)

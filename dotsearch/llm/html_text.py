@@ -6,10 +6,11 @@ footers and lists of links have many short nodes on theirs.  Per path, text leng
 per node and punctuation per node are taken in page order, smoothed over the
 neighbouring paths and multiplied; the paths that score above a share of the
 page's mean hold the content.  Headings, lists, quotations and tables that stand
-next to content blocks belong to the article too.
+next to content blocks belong to the article too, with all that they hold.
 
-Elements that never hold an article (scripts, forms, menus, footers, elements
-named as adverts, comments, sidebars or notices) are left out from the start.
+Elements that seldom hold an article (forms, menus, footers, elements named as
+adverts, comments, sidebars or notices) are left out, unless the article lies in
+them: a wrapper named ``content-sidebar-wrap`` or a form around the whole page stays.
 
 Defined results for odd rows: a null, empty or text-free page gives an empty text;
 broken markup is read as far as it goes; repeated rows are read each for itself;
@@ -21,6 +22,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -45,6 +48,10 @@ INLINE = frozenset((
     "tt u var wbr").split())
 #: Blocks that belong to an article when they stand beside its paragraphs.
 COMPANIONS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption".split())
+#: Left-out elements whose articles are teasers.
+ASIDES = frozenset("nav footer aside menu dialog".split())
+#: Blocks whose own text outside links counts as paragraph text.
+PARAGRAPHS = frozenset("p div section td article main body".split())
 #: An element that starts closes an open one of its group.
 CLOSED_BY = {t: group for group in (frozenset(["p"]), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]),
                                     frozenset(["tr"]), frozenset(["option"])) for t in group}
@@ -58,32 +65,74 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _MARKS = re.compile(r"[.,;:!?。、,;:!?]")
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
+
+
+def _left_out(tag: str, names: str, in_article: bool) -> bool:
     if tag in NO_CONTENT or tag == "header" and not in_article:
         return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    return bool(names) and not NO_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    return bool(names) and not NO_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+
+
+def _is_comment_or_teaser(names: str) -> bool:
+    """Whether an article element is named as no content itself: ``comment-body``, but not ``has-comments``."""
+    return any(re.split(r"[^a-z]+", name)[0] in NO_CONTENT_NAMES for name in names.split())
+
+
+class _Suspect:
+    """An element that is left out unless the page's article lies in it."""
+
+    def __init__(self, tag: str, outer: _Suspect | None, before: int):
+        self.tag, self.outer, self.before = tag, outer, before
+        self.paragraphs = 0
+        self.holds_article = False
+        self.hidden = False
 
 
-def _nodes(page: str) -> list[tuple[str, int, int, str]]:
-    """The page's text nodes: tag path, number of its parent block, number of its block, text."""
+class _Node(NamedTuple):
+    """A text node: the blocks around it as (tag, number), the number of its own stretch of text, its text."""
+
+    around: tuple[tuple[str, int], ...]
+    block: int
+    text: str
+
+    @property
+    def path(self) -> str:
+        return "/".join(t for t, _ in self.around)
+
+    @property
+    def parent(self) -> int:
+        """Number of the block around the node's own, 0 for the page."""
+        return self.around[-2][1] if len(self.around) > 1 else 0
+
+
+def _nodes(page: str) -> list[_Node]:
+    """The page's text nodes in page order, without those in elements that are left out."""
     stack: list[tuple[str, int]] = []  # open tags with the number of the block they open or lie in
-    out: list[tuple[str, int, int, str]] = []
-    hidden = blocks = at = 0  # hidden: depth of the outermost element that is left out
+    open_suspects: list[tuple[int, _Suspect]] = []  # with their depth
+    suspects: list[_Suspect] = []
+    out: list[tuple[_Node, _Suspect | None]] = []
+    blocks = at = paragraphs = 0  # paragraphs: characters of paragraph text so far
+    article_found = False
 
     def text(raw: str) -> None:
-        if hidden or not raw:
+        nonlocal paragraphs
+        if not raw:
             return
-        inner = [i for i, (t, _) in enumerate(stack) if t not in INLINE]
-        parent = stack[inner[-2]][1] if len(inner) > 1 else 0
-        out.append(("/".join(t for t, _ in stack if t not in INLINE), parent, blocks, html.unescape(raw)))
+        around = tuple(e for e in stack if e[0] not in INLINE)
+        if (not around or around[-1][0] in PARAGRAPHS) and not any(t == "a" for t, _ in stack):
+            paragraphs += len(raw.strip())
+        out.append((_Node(around, blocks, raw), open_suspects[-1][1] if open_suspects else None))
 
     def close(depth: int) -> None:
-        nonlocal hidden, blocks
+        nonlocal blocks
         if any(t not in INLINE for t, _ in stack[depth:]):
             blocks += 1
         del stack[depth:]
-        hidden = 0 if hidden > depth else hidden
+        while open_suspects and open_suspects[-1][0] > depth:
+            suspect = open_suspects.pop()[1]
+            suspect.paragraphs = paragraphs - suspect.before
 
     for m in _TAG.finditer(page):
         text(page[at:m.start()])
@@ -105,17 +154,32 @@ def _nodes(page: str) -> list[tuple[str, int, int, str]]:
             blocks += tag not in INLINE
             in_article = any(t in ("article", "main") for t, _ in stack)
             stack.append((tag, blocks))
-            if not hidden and _left_out(tag, m[4], in_article) and tag not in ("html", "body", "article", "main"):
-                hidden = len(stack)
+            names = _names(m[4])
+            if tag in ("article", "main"):
+                if tag == "main" or not _is_comment_or_teaser(names):
+                    around = [s for _, s in reversed(open_suspects)]
+                    if tag == "article":
+                        around = list(takewhile(lambda s: s.tag not in ASIDES, around))
+                    for suspect in around:
+                        suspect.holds_article = True
+                    article_found |= len(around) == len(open_suspects)
+            elif tag not in ("html", "body") and _left_out(tag, names, in_article):
+                suspects.append(_Suspect(tag, open_suspects[-1][1] if open_suspects else None, paragraphs))
+                open_suspects.append((len(stack), suspects[-1]))
     text(page[at:])
-    return out
+    close(0)
+    for s in suspects:  # outer ones come first
+        # long comments beside an article are no article
+        holds_most = not article_found and 2 * s.paragraphs > paragraphs
+        s.hidden = s.outer is not None and s.outer.hidden or not (s.holds_article or holds_most)
+    return [node._replace(text=html.unescape(node.text)) for node, s in out if s is None or not s.hidden]
 
 
-def _content_paths(nodes: list[tuple[str, int, int, str]]) -> set[str]:
+def _content_paths(nodes: list[tuple[str, str]]) -> set[str]:
     length: dict[str, float] = {}
     marks: dict[str, float] = {}
     count: dict[str, int] = {}
-    for path, _, _, text in nodes:
+    for path, text in nodes:
         n = len(text.split())
         if n:
             length[path] = length.get(path, 0) + len(text.strip())
@@ -133,24 +197,32 @@ def _content_paths(nodes: list[tuple[str, int, int, str]]) -> set[str]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by one space, white space reduced to one space."""
-    nodes = _nodes(page or "")
-    paths = _content_paths(nodes)
-    beside = {parent for path, parent, _, _ in nodes if path in paths}
+    nodes = [(node.path, node) for node in _nodes(page or "")]
+    paths = _content_paths([(path, node.text) for path, node in nodes])
+    beside = {node.parent for path, node in nodes if path in paths}
+    holders = {path.rpartition("/")[0] for path in paths}
     out: list[str] = []
     last = None
-    for path, parent, block, text in nodes:
-        if path in paths or path.rpartition("/")[2] in COMPANIONS and (parent in beside or _within(path, paths)):
-            if block != last:
+    for path, node in nodes:
+        if path in paths or _accompanies(node, path, beside, holders):
+            if node.block != last:
                 out.append(" ")
-            out.append(text)
-            last = block
+            out.append(node.text)
+            last = node.block
     return " ".join("".join(out).split())
 
 
-def _within(path: str, paths: set[str]) -> bool:
-    """Whether the list or table that holds ``path`` stands beside content."""
+def _accompanies(node: _Node, path: str, beside: set[int], holders: set[str]) -> bool:
+    """Whether the node lies in a heading, list, quotation or table below an element that holds content."""
+    tags = [t for t, _ in node.around]
+    lowest = max((i for i, t in enumerate(tags) if t in COMPANIONS), default=None)
+    if lowest is None:
+        return False
+    if 0 in beside or any(number in beside for _, number in node.around[:lowest]):
+        return True
+    # an article may be cut into several elements of one path
     holder = re.split(r"/(?:ul|ol|dl|table|blockquote|figure)(?:/|$)", path)[0]
-    return holder != path and any(p.rpartition("/")[0] == holder for p in paths)
+    return holder != path and holder in holders
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

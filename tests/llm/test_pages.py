@@ -1,5 +1,7 @@
 """Main text and URL verdicts of pages, on markup and addresses made up for the tests."""
 
+import pytest
+
 from dotsearch.llm import html_text, url_filter
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body>
@@ -17,6 +19,29 @@ def test_main_text_is_the_article():
         "Title & more First bold sentence, with marks. And a second, longer sentence follows here. Short. An item")
 
 
+LONG = "A sentence of the article, with marks, and more words to read. " * 9
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="no-sidebar"', 'div id="has-comments"', "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_do_not_hide_the_article(wrapper, inner):
+    page = (f"<body><{wrapper}><{inner}><p>{LONG}</p></{inner}><div class='sidebar'><p>Side text, rather short.</p></div>"
+            f"</{wrapper.split()[0]}></body>")
+    assert html_text.main_text(page) == LONG.strip()
+
+
+def test_long_comments_beside_an_article_stay_out():
+    comments = f'<div id="comments"><article class="comment-body"><p>{LONG}</p></article><p>{LONG}</p></div>'
+    assert html_text.main_text(f"<article><p>A short article, here.</p></article>{comments}") == "A short article, here."
+
+
+def test_quotations_and_lists_with_paragraphs_belong_to_the_article():
+    quote = "A quotation of about a hundred characters that someone once said and that the article has to cite."
+    page = (f"<body><article><p>{LONG}</p><blockquote><p>{quote}</p></blockquote><p>{LONG}</p>"
+            "<div><ul><li><p>An item</p></li></ul></div></article></body>")
+    assert html_text.main_text(page) == f"{LONG}{quote} {LONG}An item"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>a < b"), (4, "u", "<script>x"), (4, "u", "<b")],
                                   "page_id long, url string, html string")

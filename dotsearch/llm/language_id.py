@@ -3,8 +3,11 @@
 A text is cut into windows of ``WINDOW`` bytes, all of it.  Filters two, three and
 four bytes wide slide over a window, each keeps its highest response, and a softmax
 over these gives the languages' probabilities; a document's are the mean over its
-windows.  The network is trained in numpy on a bounded sample of labelled documents
-and sent to the tasks (about 100 KB).
+windows.  The network is trained in numpy and sent to the tasks (about 100 KB).
+
+It learns from a bounded sample of distinct labelled texts.  Every language has the
+same quota and gives all its texts if they are fewer, so a rare language is learned in
+a table of any size.  A text's training windows come from random places all over it.
 
 Defined results for odd rows: a null text, or one without a letter, is ``und`` with
 score 0; repeated rows get equal results; labels that are null are not learned
@@ -15,11 +18,12 @@ ignored by ``identify_languages`` and kept by ``keep_identified``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotsearch.session import ship_package
@@ -27,8 +31,10 @@ from dotsearch.session import ship_package
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Labelled documents that training uses at most.
+#: Distinct labelled texts that training uses at most.
 TRAINING_DOCUMENTS = 3000
+#: Windows that it takes of each.
+TRAINING_WINDOWS = 4
 STEPS = 400
 BATCH = 64
 UNDETERMINED = "und"
@@ -38,9 +44,9 @@ LEAST_SCORE = 0.5
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def windows(text: str, most: int | None = None) -> np.ndarray:
+def windows(text: str) -> np.ndarray:
     """The text's bytes in rows of ``WINDOW``, the last one filled up with zeros."""
-    data = np.frombuffer(text.encode("utf-8", "replace")[:most], np.uint8)
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     return np.resize(np.r_[data, np.zeros(-len(data) % WINDOW, np.uint8)], (-(-len(data) // WINDOW), WINDOW))
 
 
@@ -104,20 +110,67 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_network(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ByteNetwork | None:
-    """A network trained on at most ``most`` rows of (text, lang); None if none has both."""
-    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL AND text <> ''")
-    rows = usable.count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, most / max(rows, 1)) * (1 << 20))
-    # four windows of a document tell its language; limit() only trims the hash sample's excess
-    sample = usable.filter(share).limit(most).select("lang", F.substring("text", 1, 4 * WINDOW).alias("text")).toPandas()
-    if sample.empty:
+def _quota(counts: list[int], most: int) -> int:
+    """Texts that a language gives at most, so that all together give ``most``; rare languages give all they have."""
+    left = most
+    for i, n in enumerate(sorted(counts)):
+        share = left // (len(counts) - i)
+        if n > share:
+            return max(1, share)
+        left -= n
+    return max(counts)
+
+
+def _drawn_windows(text: Column, key: Column, most: int) -> Column:
+    """Up to ``most`` of the text's windows, one from a random place in each of as many equal stretches."""
+    n = F.ceil(F.octet_length(text) / WINDOW)
+    k = F.least(n, F.lit(most))
+
+    def window(i: Column) -> Column:
+        begin, end = F.floor(i * n / k), F.floor((i + 1) * n / k)
+        place = begin + F.pmod(F.xxhash64(key, i), end - begin)
+        return F.substring(text.cast("binary"), (place * WINDOW + 1).cast("int"), F.lit(WINDOW))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), k - 1), window)
+
+
+def training_sample(labelled: DataFrame, most: int = TRAINING_DOCUMENTS,
+                    windows_each: int = TRAINING_WINDOWS) -> list[tuple[str, list[bytes]]]:
+    """(lang, windows) of at most ``most`` distinct texts, but one of every language at least."""
+    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL AND text <> ''").select(
+        "lang", "text", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count_distinct("key").alias("n")).collect()}
+    if not counts:
+        return []
+    quota = _quota(list(counts.values()), most)
+    # the texts with a language's smallest hashes; the draw is wide enough to hold the quota and is trimmed below
+    wide = quota + 8 * quota ** 0.5 + 20
+    limits = labelled.sparkSession.createDataFrame(
+        [(lang, int(min(1.0, wide / n) * (1 << 40))) for lang, n in counts.items()], "lang string, below long")
+    place = F.pmod("key", F.lit(1 << 40))
+    drawn = usable.join(F.broadcast(limits), "lang").filter(place < F.col("below")).select(
+        "lang", "key", place.alias("place"), _drawn_windows(F.col("text"), F.col("key"), windows_each).alias("windows"))
+    rows = drawn.groupBy("lang", "place", "key").agg(F.first("windows").alias("windows")).collect()
+    taken: Counter[str] = Counter()
+    sample = []
+    for lang, _, _, found in sorted(rows, key=lambda r: r[:3]):
+        taken[lang] += 1
+        if taken[lang] <= quota:
+            sample.append((lang, [bytes(w) for w in found]))
+    return sample
+
+
+def train_network(labelled: DataFrame, most: int = TRAINING_DOCUMENTS,
+                  windows_each: int = TRAINING_WINDOWS) -> ByteNetwork | None:
+    """A network trained on a sample of the rows of (text, lang); None if none has both."""
+    sample = training_sample(labelled, most, windows_each)
+    if not sample:
         return None
-    labels = sorted(sample["lang"].unique())
-    parts = [windows(t, 4 * WINDOW) for t in sample["text"]]
-    y = np.repeat([labels.index(v) for v in sample["lang"]], [len(p) for p in parts])
+    labels = sorted({lang for lang, _ in sample})
+    number = {lang: i for i, lang in enumerate(labels)}
+    x = np.frombuffer(b"".join(w.ljust(WINDOW, b"\0") for _, found in sample for w in found), np.uint8)
     network = ByteNetwork(labels)
-    network.train(np.concatenate(parts), y)
+    network.train(x.reshape(-1, WINDOW), np.array([number[lang] for lang, found in sample for _ in found]))
     return network
 
 

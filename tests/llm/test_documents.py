@@ -142,6 +142,27 @@ def test_language_and_quality_on_held_out_labels(spark):
     assert quality.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_rare_languages_and_copies_in_the_training_sample(make_docs):
+    # the languages and texts are made up for the test
+    common = make_docs([prose(i) for i in range(3000)] + [prose(0)] * 3000)
+    rare = make_docs([f"жук {i} " * 20 for i in range(3)], lang="rare")
+    sample = language_id.training_sample(common.union(rare), most=40)
+    assert Counter(lang for lang, _ in sample) == {"en": 37, "rare": 3}
+    assert len({tuple(found) for _, found in sample}) == 40
+    assert language_id.train_network(common.union(rare), most=40).labels == ["en", "rare"]
+
+
+def test_training_windows_come_from_the_whole_text(make_docs):
+    texts = [prose(i, 2000) for i in range(30)]
+    wholes = [language_id.windows(t) for t in texts]
+    places = set()
+    for _, found in language_id.training_sample(make_docs(texts)):
+        own = next([w.tobytes() for w in whole] for whole in wholes if found[0] in {w.tobytes() for w in whole})
+        places |= {own.index(w.ljust(language_id.WINDOW, b"\0")) for w in found}
+        assert len(set(found)) == 4
+    assert min(places) < 8 and max(places) > 40
+
+
 def test_learned_operators_on_odd_rows(spark, make_docs):
     docs = make_docs(ODD)
     found = {r.doc_id: r for r in language_id.identify_languages(docs, language_id.train_network(docs)).collect()}

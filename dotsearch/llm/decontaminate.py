@@ -10,8 +10,10 @@ occurrence within the edit budget.
 Case, punctuation and white space are ignored.  The benchmark is sent to the tasks
 in blocks of bounded size; documents are read in place and never shuffled.
 
-Defined results for odd rows: null or empty texts hold and match nothing; passages
-under ``MIN_PASSAGE`` characters are too common to tell and are left out; repeated
+Passages under ``MIN_PASSAGE`` bytes are found where they stand word for word, without
+edits.  A single short word is reported but is no reason to drop a document.
+
+Defined results for odd rows: null or empty texts hold and match nothing; repeated
 passages count as one; a repeated document gives its rows again; extra columns are
 ignored by ``benchmark_matches`` and kept by ``drop_contaminated``.
 """
@@ -31,6 +33,7 @@ from dotsearch.session import ship_package
 Q = 12
 #: Edits allowed, as a share of the passage's characters.
 EDIT_SHARE = 0.06
+#: Shorter passages must match exactly, from word to word.
 MIN_PASSAGE = 30
 #: Bytes of benchmark text that a task holds at once.
 BLOCK_BYTES = 16 << 20
@@ -81,6 +84,11 @@ class PassageIndex:
     """Finds a block of benchmark passages in texts."""
 
     def __init__(self, passages: list[tuple[int, bytes]]):
+        self._short: dict[bytes, list[tuple[int, bytes]]] = {}  # by first word
+        for i, t in passages:
+            if len(t) < MIN_PASSAGE:
+                self._short.setdefault(t.partition(b" ")[0], []).append((i, t))
+        passages = [(i, t) for i, t in passages if len(t) >= MIN_PASSAGE]
         self._ids = [i for i, _ in passages]
         self._texts = [t for _, t in passages]
         grams = [_grams(t) for t in self._texts]
@@ -97,6 +105,20 @@ class PassageIndex:
 
     def find(self, data: bytes) -> list[tuple[int, int, int, int]]:
         """(passage id, start, end, edits) of every occurrence in normalised ``data``."""
+        return self._find_long(data) + (self._find_short(data) if self._short else [])
+
+    def _find_short(self, data: bytes) -> list[tuple[int, int, int, int]]:
+        found = []
+        at = 0
+        for word in data.split(b" "):
+            for i, t in self._short.get(word, ()):
+                end = at + len(t)
+                if data.startswith(t, at) and data[end:end + 1] in (b"", b" "):
+                    found.append((i, at, end, 0))
+            at += len(word) + 1
+        return found
+
+    def _find_long(self, data: bytes) -> list[tuple[int, int, int, int]]:
         grams = _grams(data)
         at = np.flatnonzero(self._seen[_slot(grams)])
         low = np.searchsorted(self._hashes, grams[at], "left")
@@ -125,11 +147,13 @@ class PassageIndex:
         return found
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES,
+                      single_words: bool = True) -> DataFrame:
     """One row per benchmark passage found in a document.
 
     Columns: ``doc_id``, ``item_id``, ``start`` and ``end`` in the document's
-    normalised bytes, and ``edits``.
+    normalised bytes, and ``edits``.  Without ``single_words``, passages of one short
+    word are not searched for.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -140,7 +164,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
     def in_block(block: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # about block_bytes
-        passages = [(r.item_id, t) for r in rows if len(t := normalise(r.text)) >= MIN_PASSAGE]
+        passages = [(r.item_id, t) for r in rows if (t := normalise(r.text))
+                    and (single_words or b" " in t or len(t) >= MIN_PASSAGE)]
         shared = spark.sparkContext.broadcast(passages)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,5 +187,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    dirty = benchmark_matches(docs, benchmark).select("doc_id").distinct()
+    dirty = benchmark_matches(docs, benchmark, single_words=False).select("doc_id").distinct()
     return docs.join(dirty, "doc_id", "left_anti").select(*docs.columns)

@@ -104,10 +104,18 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark, make_docs):
     bench = spark.createDataFrame([*enumerate(items), (6, None), (7, ""), (8, "one"), (9, items[0])], "item_id long, text string")
     docs = make_docs(texts)
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.benchmark_matches(docs, bench, block_bytes=300).collect()}
-    assert found == {(10, 0): 0, (11, 1): 0, (12, 2): 2}
+    assert found == {(10, 0): 0, (11, 1): 0, (12, 2): 2, (3, 8): 0, (4, 8): 0}
     assert decontaminate.drop_contaminated(docs, bench).count() == len(texts) - 3
 
 
+def test_short_passages_are_found_word_for_word(spark, make_docs):
+    docs = make_docs(["So: who wrote  Faust? Nobody knows.", "who wrote fausto", "awho wrote faust", "who wrote Faust", "faust"])
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Faust")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in decontaminate.benchmark_matches(docs, bench).collect()}
+    assert found == {(0, 1, 3, 18, 0), (0, 2, 13, 18, 0), (2, 2, 11, 16, 0), (3, 1, 0, 15, 0), (3, 2, 10, 15, 0), (4, 2, 0, 5, 0)}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {1, 2, 4}
+
+
 def test_packing_places_every_token_once(make_docs):
     path = queries.tokenizer_file(queries.WORD_TOKENIZER)
     texts = ODD + ["It's I'LL <|endoftext|> ΟΔΟΣ K 각 12a.b,"] + [prose(i, 5 * i) for i in range(40)]

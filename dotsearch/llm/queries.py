@@ -1,8 +1,8 @@
 """The operators applied to whole tables of a folder: each ``query(spark, folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text)
-as Parquet.  Tokenizer files are taken from the folder that the environment variable
+(doc_id, quality), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding) as Parquet.  Tokenizer files are taken from the folder that the environment variable
 TOKENIZER_DIR names.
 """
 
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.llm import (decontaminate, html_text, language_id, line_rules, near_dedup, packing, quality_model, sharding,
-                           token_counts, url_filter)
+from dotsearch.llm import (centroids, decontaminate, html_text, language_id, line_rules, near_dedup, packing, quality_model,
+                           sharding, simhash, term_search, token_counts, url_filter)
 from dotsearch.sources.tables import load
 
 SHARDS = 40
@@ -101,3 +101,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.train_network(docs.filter(_fold(3) != 1).select("text", "lang"))
     return language_id.identify_languages(docs, network).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of close fingerprints."""
+    groups = simhash.fingerprint_groups(load(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's k-means cluster, with checksums of the centroids."""
+    found = centroids.cluster_vectors(load(spark, folder, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return term_search.search_items(load(spark, folder, "documents"), load(spark, folder, "benchmark"))

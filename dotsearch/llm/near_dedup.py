@@ -12,10 +12,12 @@ similarity of at least the threshold; groups are the connected components.
    misses are dropped.  A link is confirmed on the full sets.
 4. A large group of near copies would have a candidate pair for every two members.
    So each document is first linked to the most similar first document of its
-   bands; only pairs that these links leave in different groups are then compared.
+   bands; only members that these links leave in different groups are then compared,
+   in large buckets only those that share changes against a common pivot.
    No link between groups is lost and no group is listed in pairs.
 
-With 42 bands of 6 minima a pair of similarity 0.8 is missed once in 350,000.
+A pair of similarity 0.8 shares none of 42 bands of 6 minima once in 350,000, and its
+estimate is taken for a clear miss once in 100,000.
 
 Defined results for odd rows: a null, empty or blank text has an empty set and is
 linked with nothing; a text with fewer words than a shingle is one shingle; rows
@@ -40,9 +42,11 @@ from dotsearch.sources.fs import checkpointed
 BANDS = 42
 ROWS = 6
 HASHES = BANDS * ROWS
-BITS = 2
+BITS = 4
 #: Estimates this far below the threshold are clear misses: four standard errors.
 MARGIN = 0.12
+#: In buckets of up to so many classes every two are compared.
+SMALL_BUCKET = 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,7 +157,64 @@ def _sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     return wanted.mapInArrow(shingle, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def _placed_links(grouped: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups that meet in small buckets, found by comparing every two members."""
+    least = percent / 100 - MARGIN
+    places = grouped.join(signatures, "rep")
+    x, y = places.alias("x"), places.alias("y")
+    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+                   & (_estimate(F.col("x.signature"), F.col("y.signature")) >= least))
+    return _confirmed(apart.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), sets, percent)
+
+
+def _changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member's set as its changes against the pivot's set.
+
+    Columns: rep, component, pivot, changes, ``linked`` with the pivot, and how many changes any
+    partner shares at least: ``as_far`` for a member that is not linked with the pivot, ``as_any``
+    for the partner of such a member.
+    """
+    both = members.join(sets.select(F.col("doc_id").alias("rep"), F.col("shingles").alias("own")), "rep").join(
+        sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("base")), "pivot")
+    changes = both.withColumn("changes", F.concat(F.array_except("own", "base"), F.array_except("base", "own")))
+    own, base, changed = F.size("own"), F.size("base"), F.size("changes")
+    far, near = 100 - percent, 100 + percent  # linked sets differ in at most far / near of their summed sizes
+    return changes.select(
+        "rep", "component", "pivot", "changes", (near * changed <= far * (own + base)).alias("linked"),
+        F.greatest(F.lit(1), changed - F.floor(own * far / percent)).alias("as_far"),
+        (F.floor((far * (base - own) + near * changed) / (2 * near)) + 1).alias("as_any"))
+
+
+def _pivot_links(grouped: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of large buckets, without comparing every two.
+
+    Members that are linked with the bucket's pivot are linked through it.  A member x that is not
+    differs from the pivot by so much that whatever x is linked with shares some of its changes:
+    |x ^ y| = |changes(x) ^ changes(y)| is small only then.  If two sets share at least n elements,
+    they also share one of all but the last n - 1 of each in a common order.  With the rarest changes
+    first, members meet on the few changes that they alone share.
+    """
+    members = grouped.join(pivots, "band").select("rep", "component", "pivot").distinct()
+    changed = checkpointed(_changes(members, sets, percent))
+    held = changed.select("pivot", F.explode("changes").alias("change")).groupBy("pivot", "change").count()
+    ordered = changed.select("pivot", "rep", F.explode("changes").alias("change")).join(held, ["pivot", "change"]).groupBy(
+        "pivot", "rep").agg(F.sort_array(F.collect_list(F.struct("count", "change"))).alias("rarest"))
+    known = checkpointed(changed.drop("changes").join(ordered, ["pivot", "rep"]))
+
+    def meeting(shared: str) -> DataFrame:
+        first = F.slice("rarest", F.lit(1), F.greatest(F.lit(0), F.size("rarest") - F.col(shared) + 1).cast("int"))
+        return known.select("pivot", "rep", "component", "linked", F.explode(first).alias("at")).filter("at.count > 1").select(
+            "pivot", "rep", "component", "linked", "at.change")
+
+    x, y = meeting("as_far").filter("NOT linked").alias("x"), meeting("as_any").alias("y")
+    met = x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.change") == F.col("y.change"))
+                 & (F.col("x.component") != F.col("y.component")))
+    pairs = met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+    through = changed.filter("linked AND rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
+    return _confirmed(pairs, sets, percent).unionByName(through)
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """One row per row of ``docs``: (doc_id, n_shingles, component_id).
 
     ``component_id`` is the smallest doc_id that links of at least ``percent``
@@ -185,25 +246,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         further = up.toDF("component", "next")
         up = up.join(further, "component", "left").select("rep", F.coalesce("next", "component").alias("component"))
 
-    # whatever still lies in one bucket but in different groups is compared in full
-    grouped = places.select("band", "rep").join(up, "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep"))
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low < high").select("band")
-    open_places = checkpointed(grouped.join(mixed, "band").join(signatures, "rep"))
-    x, y = open_places.alias("x"), open_places.alias("y")
-    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                   & (_estimate(F.col("x.signature"), F.col("y.signature")) >= least))
-    rest = _confirmed(apart.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), sets, percent)
+    # whatever still lies in one bucket but in different groups is compared
+    grouped = checkpointed(places.select("band", "rep").join(up, "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep")))
+    mixed = checkpointed(grouped.groupBy("band", "component").count().groupBy("band").agg(
+        F.sum("count").alias("n"), F.count("*").alias("groups"),
+        F.max(F.struct("count", "component"))["component"].alias("pivot")).filter("groups > 1"))
+    small = grouped.join(mixed.filter(F.col("n") <= small_bucket).select("band"), "band")
+    rest = _placed_links(small, signatures, sets, percent)
+    large = mixed.filter(F.col("n") > small_bucket).select("band", "pivot")
+    rest = rest.unionByName(_pivot_links(grouped, large, sets, percent))
     groups = connected_components(links.unionByName(rest).toDF("src", "dst"))
 
-    members = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(
-        classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left").join(
-        groups.withColumnRenamed("node", "rep"), "rep", "left")
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id"))
+    filled = signed.filter("n_shingles > 0").join(classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"]).join(
+        groups.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
+    return filled.unionByName(signed.filter("n_shingles = 0").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group left: the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, shingle_words, percent).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group left: the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text are left once.
+    """
+    found = near_duplicates(docs, shingle_words, percent).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max(F.col("component_id") != F.col("doc_id")).alias("dropped"))
+    special = checkpointed(found.filter("dropped OR n > 1"))
+    repeated = docs.join(special.filter("NOT dropped").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    once = repeated.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    return docs.join(special, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -69,6 +69,22 @@ def test_furniture_does_not_depend_on_the_size_of_the_host(make_docs):
     assert len(kept) == 300 and kept[0] == few[0] and all(kept[i] == prose(i) for i in range(1, 300))
 
 
+def groups_by_hand(texts):
+    """(set size, smallest document linked) per text, over pairs of words at 80 percent."""
+    def pairs(text):
+        w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        return set(zip(w, w[1:])) if len(w) > 1 else set(map(tuple, [w])) if w else set()
+
+    sets = [pairs(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
 def test_near_duplicates_match_brute_force(make_docs):
     rng = random.Random(5)
     texts = list(ODD)
@@ -79,21 +95,28 @@ def test_near_duplicates_match_brute_force(make_docs):
     texts += texts[20:24]
     docs = make_docs(texts)
     rows = near_dedup.near_duplicates(docs, shingle_words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_by_hand(texts)
+    assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
-    def pairs(text):
-        w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return set(zip(w, w[1:])) if len(w) > 1 else set(map(tuple, [w])) if w else set()
 
-    sets = [pairs(t) for t in texts]
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                a, b = sorted((group[i], group[j]))
-                group = [a if g == b else g for g in group]
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
-        i: (len(s), group[i]) for i, s in enumerate(sets)}
-    assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
+@pytest.mark.parametrize("edit", ["replace", "leave out", "insert"])
+def test_large_groups_of_near_copies_match_brute_force(make_docs, edit):
+    """Copies of one text on both sides of the threshold, most of which are linked with few others."""
+    rng = random.Random(6)
+    words = prose(1, 150).split()
+    new = {"replace": lambda w: prose(rng.random(), 1), "leave out": lambda w: "", "insert": lambda w: f"{w} {prose(rng.random(), 1)}"}
+    texts = []
+    for _ in range(600):
+        share = rng.choice([0.03, 0.06, 0.08])
+        texts.append(" ".join(new[edit](w) if rng.random() < share else w for w in words))
+    rows = near_dedup.near_duplicates(make_docs(texts), shingle_words=2, small_bucket=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_by_hand(texts)
+
+
+def test_one_document_of_each_group_stays(make_docs):
+    docs = make_docs([None, "", prose(1), prose(1), prose(2), prose(3) + " end", prose(3)])
+    repeated = docs.unionByName(docs.filter("doc_id IN (1, 2, 4)"))
+    assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(repeated).collect()) == [0, 1, 2, 4, 5]
 
 
 def test_benchmark_passages_are_found_within_the_edit_budget(spark, make_docs):

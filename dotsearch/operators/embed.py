@@ -8,22 +8,22 @@
 * ``OnnxSentenceEncoder`` -- a sentence-transformer exported to ONNX (for
   example a 384-dimension MiniLM), run with onnxruntime inside the Python
   workers: the model is loaded once per worker process and texts are encoded
-  in batches of ``batch_size`` rows of each Arrow batch.  Mean pooling and L2
-  normalisation follow the sentence-transformers recipe.
+  in batches of ``batch_size``.  Mean pooling and L2 normalisation follow the
+  sentence-transformers recipe.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.functions.vectors import HASH_ENCODER_NAME, INDEX_DIM, INDEX_METRIC, hash_embed
+from dotsearch.functions.vectors import HASH_ENCODER_NAME, INDEX_DIM, INDEX_METRIC, MODEL_ENCODER_NAME, hash_embed
 
 try:
     import regex as _regex
@@ -111,70 +111,109 @@ class PythonHashingEncoder(Encoder):
         return encode(F.col(text) if isinstance(text, str) else text)
 
 
-_MODEL_CACHE: dict[str, tuple] = {}
+def mean_pool_normalize(hidden: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Mean of token vectors under the attention mask, then L2 normalisation."""
+    m = mask[..., None].astype(np.float32)
+    return _normalised((hidden * m).sum(axis=1) / np.clip(m.sum(axis=1), 1e-9, None))
 
 
-def _load_onnx(model_dir: str):
-    cached = _MODEL_CACHE.get(model_dir)
-    if cached is None:
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.clip(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12, None)).astype(np.float32)
 
-        tok = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
-        sess = ort.InferenceSession(os.path.join(model_dir, "model.onnx"), providers=["CPUExecutionProvider"])
-        cached = (tok, sess)
-        _MODEL_CACHE[model_dir] = cached
-    return cached
 
+def token_windows(ids: list[int], most: int) -> list[list[int]]:
+    """A text's ids cut into windows of at most ``most``, each with the text's first and last id around it."""
+    if len(ids) <= most:
+        return [ids]
+    inner, step = ids[1:-1], most - 2
+    return [[ids[0], *inner[at:at + step], ids[-1]] for at in range(0, len(inner), step)]
 
-def mean_pool_normalize(hidden: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Mean of token vectors under the attention mask, then L2 normalisation."""
-    m = mask[..., None].astype(np.float32)
-    summed = (hidden * m).sum(axis=1)
-    counts = np.clip(m.sum(axis=1), 1e-9, None)
-    pooled = summed / counts
-    norms = np.clip(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12, None)
-    return (pooled / norms).astype(np.float32)
 
+def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int = 100, max_tokens: int = 256) -> list[np.ndarray]:
+    """Encode texts with a loaded tokenizer and ONNX session, ``batch_size`` windows at a time.
 
-def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int = 100) -> list[np.ndarray]:
-    """Encode texts in slices of ``batch_size`` with a loaded tokenizer and ONNX session."""
+    A text longer than the model takes is read in windows, whose token vectors are averaged
+    as if it were one.  Null counts as empty.
+    """
     names = {i.name for i in session.get_inputs()}
-    clean = ["" if t is None else t for t in texts]
-    out: list[np.ndarray] = []
-    for start in range(0, len(clean), batch_size):
-        enc = tokenizer.encode_batch(clean[start:start + batch_size])
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+    windows = [(row, w) for row, found in enumerate(tokenizer.encode_batch(["" if t is None else t for t in texts]))
+               for w in token_windows([i for i, seen in zip(found.ids, found.attention_mask) if seen], max_tokens)]
+    windows.sort(key=lambda w: len(w[1]))  # windows of like length need little padding
+    sums, counts = None, np.zeros(len(texts))
+    for start in range(0, len(windows), batch_size):
+        part = windows[start:start + batch_size]
+        ids = np.zeros((len(part), max(1, len(part[-1][1]))), np.int64)
+        mask = np.zeros_like(ids)
+        for i, (_, w) in enumerate(part):
+            ids[i, :len(w)] = w
+            mask[i, :len(w)] = 1
         feeds = {"input_ids": ids, "attention_mask": mask}
         if "token_type_ids" in names:
             feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = session.run(None, feeds)[0]
-        out.extend(mean_pool_normalize(hidden, mask))
-    return out
+        hidden = session.run(None, feeds)[0] * mask[..., None].astype(np.float32)
+        if sums is None:
+            sums = np.zeros((len(texts), hidden.shape[-1]))
+        rows = [row for row, _ in part]
+        np.add.at(sums, rows, hidden.sum(axis=1))
+        np.add.at(counts, rows, mask.sum(axis=1))
+    return [] if sums is None else list(_normalised(sums / np.maximum(counts, 1)[:, None]))
+
+
+_LOADED: dict[str, tuple] = {}
+
+
+def _loaded(files: Broadcast) -> tuple:
+    """Tokenizer and model of the broadcast files, loaded once per Python worker."""
+    key, model, tokenizer = files.value
+    if key not in _LOADED:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1  # Spark runs one task per core
+        tok = Tokenizer.from_str(tokenizer)
+        tok.no_truncation()
+        tok.no_padding()
+        _LOADED.clear()
+        _LOADED[key] = tok, onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+    return _LOADED[key]
 
 
 class OnnxSentenceEncoder(Encoder):
-    """A sentence encoder from ``model_dir`` (``model.onnx`` and ``tokenizer.json``)."""
+    """A sentence encoder exported to ONNX, given as the contents of its two files.
 
-    def __init__(self, model_dir: str, dim: int = 384, name: str = "minilm-l6-v2-384",
-                 batch_size: int = 100, max_tokens: int = 256):
-        self.model_dir = model_dir
+    The files are sent to the executors as a broadcast, so they may lie anywhere that Spark
+    or the caller can read.
+    """
+
+    #: The model and its tokenizer are refused above this size.
+    MOST_BYTES = 1 << 30
+
+    def __init__(self, spark: SparkSession, model: bytes, tokenizer: str, dim: int = INDEX_DIM,
+                 name: str = MODEL_ENCODER_NAME, batch_size: int = 100, max_tokens: int = 256):
+        if len(model) + len(tokenizer) > self.MOST_BYTES:
+            raise ValueError("the encoder's files are too large to send to every executor")
         self.dim = dim
         self.name = name
         self.batch_size = batch_size
         self.max_tokens = max_tokens
+        self._files = spark.sparkContext.broadcast((hashlib.sha256(model).hexdigest(), bytes(model), tokenizer))
+
+    @classmethod
+    def from_table(cls, files: DataFrame, **options) -> OnnxSentenceEncoder:
+        """The encoder whose ``model.onnx`` and ``tokenizer.json`` are rows (name, content) of ``files``."""
+        found = {r.name: bytes(r.content) for r in files.filter(
+            F.col("name").isin("model.onnx", "tokenizer.json")).select("name", "content").collect()}
+        return cls(files.sparkSession, found["model.onnx"], found["tokenizer.json"].decode("utf-8"), **options)
 
     def column(self, text: Column | str) -> Column:
-        model_dir, bs, max_tokens = self.model_dir, self.batch_size, self.max_tokens
+        files, batch_size, max_tokens = self._files, self.batch_size, self.max_tokens
 
         @F.pandas_udf("array<float>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tok, sess = _load_onnx(model_dir)
-            tok.enable_truncation(max_tokens)
-            tok.enable_padding()
+            tokenizer, session = _loaded(files)
             for s in batches:
-                yield pd.Series(encode_texts(s.tolist(), tok, sess, bs), index=s.index)
+                yield pd.Series(encode_texts(s.tolist(), tokenizer, session, batch_size, max_tokens), index=s.index)
 
         return encode(F.col(text) if isinstance(text, str) else text)
 

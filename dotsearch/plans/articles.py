@@ -17,6 +17,7 @@ from dotsearch.operators import prepare as prep
 from dotsearch.operators.records import accepted_records
 from dotsearch.sources import staging, tables
 from dotsearch.sources.fs import new_run_dir
+from dotsearch.sources.index_store import VectorIndex
 from dotsearch.sources.tables import PREPARED_SCHEMA_DDL
 
 
@@ -150,13 +151,16 @@ def post_keyed_records(articles: DataFrame) -> DataFrame:
     )
 
 
-def build_post_keyed_index(spark: SparkSession, folder: str) -> DataFrame:
-    """An article-keyed index written as a new version, read back from the store."""
-    from dotsearch.sources.index_store import VectorIndex
-
+def post_keyed_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """A new index whose current version holds one hashed record per article."""
     index = VectorIndex(spark, new_run_dir(spark, "post_keyed_index"))
     index.write_version(post_keyed_records(_articles(spark, folder)), encoder=HASH_ENCODER_NAME)
-    return index.read()
+    return index
+
+
+def build_post_keyed_index(spark: SparkSession, folder: str) -> DataFrame:
+    """An article-keyed index written as a new version, read back from the store."""
+    return post_keyed_index(spark, folder).read()
 
 
 def stale_index_entries(spark: SparkSession, folder: str) -> DataFrame:

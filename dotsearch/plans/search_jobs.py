@@ -10,11 +10,13 @@ from dotsearch.functions.text import preview
 from dotsearch.functions.vectors import HASH_ENCODER_NAME, dot, hash_embed, is_valid_vector
 from dotsearch.operators import similarity as sim
 from dotsearch.operators.embed import HashingEncoder, embed_queries as embed_query_table
+from dotsearch.operators.hybrid import hybrid_matches
 from dotsearch.operators.ivf import ivf_pairs_above
 from dotsearch.operators.search import top_k_matches
-from dotsearch.plans.articles import post_keyed_records, prepared_articles
+from dotsearch.plans.articles import post_keyed_index, prepared_articles
 from dotsearch.plans.index_jobs import base_index, changed_index
 from dotsearch.sources import tables
+from dotsearch.sources.index_store import VectorIndex
 
 SMOKE_QUERY = "what is ethics in AI"
 DEFAULT_K = 5
@@ -31,6 +33,11 @@ def search_top_k(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFr
     return top_k_matches(base_index(spark, folder), valid_queries(spark, folder), k, carry=("meta_title",))
 
 
+def hybrid_search_top5(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k best index records for every logged query by vector and words together."""
+    return hybrid_matches(base_index(spark, folder), valid_queries(spark, folder), k)
+
+
 def replay_queries_after_update(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """Per logged query, how its k best matches differ before and after the change feed."""
     queries = valid_queries(spark, folder)
@@ -144,12 +151,15 @@ def search_flagship(spark: SparkSession, folder: str) -> DataFrame:
     return smoke_search(corpus_index(spark, folder))
 
 
-def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashing-encoder vectors of every logged query text, checked against the encoder
-    recorded with the article-keyed corpus index."""
-    corpus = post_keyed_records(tables.load(spark, folder, tables.ARTICLES))
+def embed_queries(spark: SparkSession, folder: str, index: VectorIndex | None = None) -> DataFrame:
+    """Hashing-encoder vectors of every logged query text, for searching ``index``.
+
+    Fails when the manifest of the index names another encoder.  Without an index
+    the article-keyed one is built first.
+    """
+    stored = (index or post_keyed_index(spark, folder)).current()
     q = tables.load(spark, folder, tables.SEARCH_QUERIES).select("query_id", "query_text")
-    return embed_query_table(q, HashingEncoder(), corpus).select("query_id", "values")
+    return embed_query_table(q, HashingEncoder(), stored.encoder if stored else None).select("query_id", "values")
 
 
 def batch_search_text_queries(spark: SparkSession, folder: str) -> DataFrame:

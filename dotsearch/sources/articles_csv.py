@@ -73,6 +73,8 @@ def read_plain_download(spark: SparkSession, uri: str) -> DataFrame:
     lacking = [c for c in REQUIRED_TEXT_COLUMNS if c not in raw.columns]
     if lacking:
         raise ValueError(f"the download lacks required columns {lacking}")
+    # that was one file's header; reading fails when another file's differs
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(raw.schema).csv(uri)
     names = [c for c in raw.columns if c != "id"]
     # a quoted record may span lines, so a file is read by one task and keeps its order there
     placed = checkpointed(raw.select(

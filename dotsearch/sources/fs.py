@@ -7,6 +7,7 @@ same code works on local disk, HDFS or an object store that Spark can reach.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,25 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+#: Folders that this program has begun to write; no others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
+
+def new_folder(parent: str) -> str:
+    """The path of a folder to write below ``parent``, named by time so that later ones sort last."""
+    path = f"{parent.rstrip('/')}/{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that ``new_folder`` named in this program; leave any other and return False."""
+    if path not in _OWN_FOLDERS:
+        return False
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.delete(p, True))
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 

@@ -92,8 +92,8 @@ class VectorIndex:
         written (an ``Observation``, no second pass), then checks id uniqueness
         on the written id column only.
         """
-        version = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._versions_dir()}/{version}"
+        path = fs.new_folder(self._versions_dir())
+        version = path.rsplit("/", 1)[1]
         meta = {"dim": dim, "metric": metric, "encoder": encoder}
         obs = Observation(f"index_write_{uuid.uuid4().hex[:8]}")
         body = records.select(
@@ -126,6 +126,19 @@ class VectorIndex:
                  self.root, version, n, manifest["batches"], batch_size)
         return self.info(version)
 
+    def purge(self) -> list[str]:
+        """Delete what this program's own builds left besides the current index.
+
+        Superseded versions and those of stopped builds go; the current version stays
+        readable throughout, and folders that anything else wrote are left alone.
+        Returns the deleted versions.
+        """
+        current = self.current()
+        if current is None:
+            return []
+        versions = fs.list_names(self.spark, self._versions_dir())
+        return [v for v in versions if v != current.version and fs.remove_own(self.spark, f"{self._versions_dir()}/{v}")]
+
     def quarantine(self, version: str | None = None) -> DataFrame | None:
         info = self.info(version) if version else self.current()
         if info is None or not fs.exists(self.spark, f"{info.path}/quarantine"):

@@ -12,9 +12,6 @@ fields with commas, quotes, CR or LF quoted, and no whitespace trimming.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,14 +43,10 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _new_write_dir(location: str) -> str:
-    return f"{location.rstrip('/')}/{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-
-
 def write_staged(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the new staged table of ``location``; returns its folder."""
     spark = df.sparkSession
-    target = _new_write_dir(location)
+    target = fs.new_folder(location)
     if fmt == "parquet":
         df.write.mode("errorifexists").parquet(target)
     elif fmt == "csv":
@@ -77,6 +70,13 @@ def current_staged(spark: SparkSession, location: str) -> str:
     return f"{location.rstrip('/')}/{done[-1]}"
 
 
+def purge_staged(spark: SparkSession, location: str) -> list[str]:
+    """Delete this program's earlier and unfinished writes of ``location``; the current one stays."""
+    current = current_staged(spark, location)
+    earlier = [f"{location.rstrip('/')}/{n}" for n in fs.list_names(spark, location)]
+    return [path for path in earlier if path != current and fs.remove_own(spark, path)]
+
+
 def read_staged(spark: SparkSession, location: str, schema: str,
                 text_cols: tuple[str, ...] = ("title", "subtitle"), fmt: str | None = None) -> DataFrame:
     """The current staged table with ``schema``; ids stay text.

@@ -13,6 +13,7 @@ VECTOR_UPDATES = "vector_updates"
 SEARCH_QUERIES = "search_queries"
 RELEVANCE_JUDGMENTS = "relevance_judgments"
 STAGED_POSTS = "staged_posts"
+ENCODER_FILES = "encoder_files"
 
 ARTICLE_SCHEMA_DDL = (
     "line_no BIGINT, post_id BIGINT, url STRING, title STRING, subtitle STRING, "

@@ -41,6 +41,7 @@ JOBS = {
     "quarantine_bad_updates": index_jobs.quarantine_bad_updates,
     "late_updates": index_jobs.late_updates,
     "search_top_k": search_jobs.search_top_k,
+    "hybrid_search_top5": search_jobs.hybrid_search_top5,
     "batch_search_queries": search_jobs.batch_search_queries,
     "format_matches": search_jobs.format_matches,
     "score_dot_product": search_jobs.score_dot_product,

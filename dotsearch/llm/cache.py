@@ -9,10 +9,13 @@ class WordCache(dict):
     """Maps a word to ``make(word)``, computing each word once until the cache is full.
 
     Words repeat so often that most lookups are plain dictionary reads.  A full
-    cache starts over empty, which bounds the worker's memory and changes no
-    result.
+    cache starts over empty and long words are not kept, which bounds the worker's
+    memory and changes no result.
     """
 
+    #: In text without spaces a word may be a paragraph, which seldom comes again.
+    LONGEST = 64
+
     def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
         self._make = make
@@ -21,5 +24,7 @@ class WordCache(dict):
     def __missing__(self, word):
         if len(self) >= self._limit:
             self.clear()
-        value = self[word] = self._make(word)
+        value = self._make(word)
+        if len(word) <= self.LONGEST:
+            self[word] = value
         return value

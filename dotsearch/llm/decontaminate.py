@@ -7,7 +7,7 @@ q-grams are counted in overlapping bands of diagonals, bands under the bound are
 skipped, and an alignment inside the band confirms the rest.  The filter loses no
 occurrence within the edit budget.
 
-Case, punctuation and white space are ignored.  The benchmark is sent to the tasks
+Case, punctuation and white space are ignored, typographic marks like plain ones.  The benchmark is sent to the tasks
 in blocks of bounded size; documents are read in place and never shuffled.
 
 Passages under ``MIN_PASSAGE`` bytes are found where they stand word for word, without
@@ -39,7 +39,10 @@ MIN_PASSAGE = 30
 BLOCK_BYTES = 16 << 20
 
 _TABLE_BITS = 20
-_OTHER = re.compile(rb"[\x00-/:-@\[-`{-\x7f]+")
+#: ASCII characters but letters and digits, and in UTF-8 U+00A0 to U+00BF, general punctuation with its
+#: spaces, CJK punctuation and full-width marks.
+_OTHER = re.compile(rb"(?:[\x00-/:-@\[-`{-\x7f]|\xc2[\xa0-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]"
+                    rb"|\xef\xbc[\x80-\x8f\x9a-\xa0])+")
 
 
 def normalise(text: str | None) -> bytes:
@@ -65,19 +68,30 @@ def align(passage: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
     at = region.find(passage)
     if at >= 0:
         return 0, at + len(passage)
-    text = np.frombuffer(region, np.uint8)
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, c in enumerate(passage, start=1):
-        nxt = np.empty_like(row)
-        nxt[0] = i
-        nxt[1:] = np.minimum(row[1:] + 1, row[:-1] + (text != c))
-        # insertions: the lowest of all places to the left, one edit a step
-        row = np.minimum.accumulate(nxt - steps) + steps
-        if row.min() > budget:
-            return None
-    end = int(row.argmin())
-    return int(row[end]), end
+    # one column of the alignment at a time, as the differences between neighbouring rows, a bit per row
+    # (Myers 1999); an occurrence may begin anywhere
+    places: dict[int, int] = {}
+    for i, c in enumerate(passage):
+        places[c] = places.get(c, 0) | 1 << i
+    last = 1 << len(passage) - 1
+    every = 2 * last - 1
+    more, less = every, 0
+    edits = len(passage)
+    best, end = budget + 1, 0
+    for at, c in enumerate(region, start=1):
+        equal = places.get(c, 0)
+        kept = equal | less
+        level = ((equal & more) + more ^ more) | equal
+        up, down = less | every & ~(level | more), more & level
+        if up & last:
+            edits += 1
+        elif down & last:
+            edits -= 1
+            if edits < best:
+                best, end = edits, at
+        up <<= 1
+        more, less = (down << 1 | ~(kept | up)) & every, up & kept
+    return (best, end) if best <= budget else None
 
 
 class PassageIndex:
@@ -127,10 +141,13 @@ class PassageIndex:
             return []
         hit = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
         passage, diagonal = self._passage[hit], np.repeat(at, n) - self._place[hit]
-        enough = np.bincount(passage, minlength=len(self._ids)) >= self._bound
+        order = np.lexsort((diagonal, passage))
+        diagonal = diagonal[order]
+        count = np.bincount(passage, minlength=len(self._ids))
+        ends = np.cumsum(count)
         found = []
-        for p in np.flatnonzero(enough & (self._bound > 0)):
-            own = np.sort(diagonal[passage == p])
+        for p in np.flatnonzero((count >= self._bound) & (self._bound > 0)):
+            own = diagonal[ends[p] - count[p]:ends[p]]
             budget, size = int(self._budget[p]), len(self._texts[p])
             # hits within 2 * budget diagonals of the one a band begins with
             inside = np.searchsorted(own, own + 2 * budget, "right") - np.arange(len(own))
@@ -138,6 +155,7 @@ class PassageIndex:
             for start in own[inside >= self._bound[p]].tolist():
                 if done is not None and start < done:
                     continue
+                done = start + 2 * budget  # these diagonals lie in the region aligned now
                 begin = max(0, start - budget)
                 match = align(self._texts[p], data[begin:start + 3 * budget + size], budget)
                 if match:

@@ -14,15 +14,16 @@ them: a wrapper named ``content-sidebar-wrap`` or a form around the whole page s
 
 Defined results for odd rows: a null, empty or text-free page gives an empty text;
 broken markup is read as far as it goes; repeated rows are read each for itself;
-extra columns are ignored.
+extra columns are ignored; pages of any length and nesting are read whole, in time proportional
+to their length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,8 @@ INLINE = frozenset((
     "tt u var wbr").split())
 #: Blocks that belong to an article when they stand beside its paragraphs.
 COMPANIONS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption".split())
+#: Elements that hold several companions.
+COLLECTIONS = frozenset("ul ol dl table blockquote figure".split())
 #: Left-out elements whose articles are teasers.
 ASIDES = frozenset("nav footer aside menu dialog".split())
 #: Blocks whose own text outside links counts as paragraph text.
@@ -58,9 +61,11 @@ CLOSED_BY = {t: group for group in (frozenset(["p"]), frozenset(["li"]), frozens
 #: A path holds content when it scores above this share of the page's mean score.
 LEAST_SHARE = 0.3
 
+#: A tag's attributes end before the next tag at the latest, so that no tag is read twice.
+_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?][^<>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _MARKS = re.compile(r"[.,;:!?。、,;:!?]")
 
@@ -86,53 +91,83 @@ class _Suspect:
     def __init__(self, tag: str, outer: _Suspect | None, before: int):
         self.tag, self.outer, self.before = tag, outer, before
         self.paragraphs = 0
-        self.holds_article = False
+        self.holds: set[str] = set()  # of article and main
         self.hidden = False
 
 
+class _Block:
+    """An open element that is no inline one, with what its text nodes need to know of those around it."""
+
+    __slots__ = ("tag", "number", "outer", "path", "companion", "holder")
+
+    def __init__(self, tag: str, number: int, outer: _Block | None, paths: dict[tuple[int, str], int]):
+        self.tag, self.number, self.outer = tag, number, outer
+        above = outer.path if outer else 0
+        #: Number of the tag path from the page's root; 0 is the page itself.
+        self.path = paths.setdefault((above, tag), len(paths) + 1)
+        #: The innermost heading, list item, quotation or the like.
+        self.companion = self if tag in COMPANIONS else outer and outer.companion
+        #: The path that holds the outermost list, table or quotation.
+        self.holder = outer and (outer.path if outer.holder is None and tag in COLLECTIONS else outer.holder)
+
+
 class _Node(NamedTuple):
-    """A text node: the blocks around it as (tag, number), the number of its own stretch of text, its text."""
+    """A text node: the block around it, the number of its own stretch of text, its text."""
 
-    around: tuple[tuple[str, int], ...]
+    around: _Block | None
     block: int
     text: str
 
     @property
-    def path(self) -> str:
-        return "/".join(t for t, _ in self.around)
+    def path(self) -> int:
+        return self.around.path if self.around else 0
 
     @property
-    def parent(self) -> int:
-        """Number of the block around the node's own, 0 for the page."""
-        return self.around[-2][1] if len(self.around) > 1 else 0
+    def outer(self) -> _Block | None:
+        """The block around the node's own."""
+        return self.around and self.around.outer
 
 
 def _nodes(page: str) -> list[_Node]:
     """The page's text nodes in page order, without those in elements that are left out."""
-    stack: list[tuple[str, int]] = []  # open tags with the number of the block they open or lie in
+    stack: list[tuple[str, _Block | None]] = []  # open tags with the block they open or lie in
+    is_open: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
     open_suspects: list[tuple[int, _Suspect]] = []  # with their depth
     suspects: list[_Suspect] = []
     out: list[tuple[_Node, _Suspect | None]] = []
-    blocks = at = paragraphs = 0  # paragraphs: characters of paragraph text so far
+    blocks = at = paragraphs = open_asides = 0  # paragraphs: characters of paragraph text so far
     article_found = False
 
     def text(raw: str) -> None:
         nonlocal paragraphs
         if not raw:
             return
-        around = tuple(e for e in stack if e[0] not in INLINE)
-        if (not around or around[-1][0] in PARAGRAPHS) and not any(t == "a" for t, _ in stack):
+        around = stack[-1][1] if stack else None
+        if (around is None or around.tag in PARAGRAPHS) and not is_open["a"]:
             paragraphs += len(raw.strip())
         out.append((_Node(around, blocks, raw), open_suspects[-1][1] if open_suspects else None))
 
     def close(depth: int) -> None:
-        nonlocal blocks
-        if any(t not in INLINE for t, _ in stack[depth:]):
-            blocks += 1
+        nonlocal blocks, open_asides
+        closed = [t for t, _ in stack[depth:]]
+        blocks += any(t not in INLINE for t in closed)
+        is_open.subtract(closed)
         del stack[depth:]
         while open_suspects and open_suspects[-1][0] > depth:
             suspect = open_suspects.pop()[1]
             suspect.paragraphs = paragraphs - suspect.before
+            open_asides -= suspect.tag in ASIDES
+
+    def innermost(tags: frozenset[str], within: frozenset[str] = frozenset()) -> int | None:
+        """Depth of the innermost open element of ``tags``, if no element of ``within`` lies between."""
+        if any(is_open[t] for t in tags):
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i][0] in tags:
+                    return i
+                if stack[i][0] in within:
+                    break
+        return None
 
     for m in _TAG.finditer(page):
         text(page[at:m.start()])
@@ -141,44 +176,47 @@ def _nodes(page: str) -> list[_Node]:
             continue
         tag = m[3].lower()
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = innermost(frozenset([tag]))
             if depth is not None:
                 close(depth)
         elif tag in VOID:
             blocks += tag not in INLINE
         else:
-            group = CLOSED_BY.get(tag, frozenset())
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in group), None)
-            if depth is not None and not any(t in ("ul", "ol", "dl", "table") for t, _ in stack[depth:]):
+            depth = innermost(CLOSED_BY.get(tag, frozenset()), frozenset(["ul", "ol", "dl", "table"]))
+            if depth is not None:
                 close(depth)
-            blocks += tag not in INLINE
-            in_article = any(t in ("article", "main") for t, _ in stack)
-            stack.append((tag, blocks))
+            in_article = is_open["article"] or is_open["main"]
+            around = stack[-1][1] if stack else None
+            if tag not in INLINE:
+                blocks += 1
+                around = _Block(tag, blocks, around, paths)
+            stack.append((tag, around))
+            is_open[tag] += 1
             names = _names(m[4])
             if tag in ("article", "main"):
                 if tag == "main" or not _is_comment_or_teaser(names):
-                    around = [s for _, s in reversed(open_suspects)]
-                    if tag == "article":
-                        around = list(takewhile(lambda s: s.tag not in ASIDES, around))
-                    for suspect in around:
-                        suspect.holds_article = True
-                    article_found |= len(around) == len(open_suspects)
-            elif tag not in ("html", "body") and _left_out(tag, names, in_article):
+                    for _, suspect in reversed(open_suspects):
+                        if tag == "article" and suspect.tag in ASIDES or not suspect.holds.isdisjoint((tag, "main")):
+                            break  # an article does not count beyond an aside; those further out are marked already
+                        suspect.holds.add(tag)
+                    article_found |= tag == "main" or not open_asides
+            elif tag not in ("html", "body") and _left_out(tag, names, bool(in_article)):
                 suspects.append(_Suspect(tag, open_suspects[-1][1] if open_suspects else None, paragraphs))
                 open_suspects.append((len(stack), suspects[-1]))
+                open_asides += tag in ASIDES
     text(page[at:])
     close(0)
     for s in suspects:  # outer ones come first
         # long comments beside an article are no article
         holds_most = not article_found and 2 * s.paragraphs > paragraphs
-        s.hidden = s.outer is not None and s.outer.hidden or not (s.holds_article or holds_most)
+        s.hidden = s.outer is not None and s.outer.hidden or not (s.holds or holds_most)
     return [node._replace(text=html.unescape(node.text)) for node, s in out if s is None or not s.hidden]
 
 
-def _content_paths(nodes: list[tuple[str, str]]) -> set[str]:
-    length: dict[str, float] = {}
-    marks: dict[str, float] = {}
-    count: dict[str, int] = {}
+def _content_paths(nodes: list[tuple[int, str]]) -> set[int]:
+    length: dict[int, float] = {}
+    marks: dict[int, float] = {}
+    count: dict[int, int] = {}
     for path, text in nodes:
         n = len(text.split())
         if n:
@@ -192,19 +230,39 @@ def _content_paths(nodes: list[tuple[str, str]]) -> set[str]:
     padded = np.pad(per_node, ((1, 1), (0, 0)), mode="edge")
     smooth = 0.1 * padded[:-2] + 0.8 * padded[1:-1] + 0.1 * padded[2:]
     score = smooth[:, 0] * smooth[:, 1]
-    return {p for p, s in zip(paths, score) if s >= LEAST_SHARE * score.mean()}
+    least = LEAST_SHARE * score.mean()
+    return {p for p, s in zip(paths, score) if s >= least}
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by one space, white space reduced to one space."""
-    nodes = [(node.path, node) for node in _nodes(page or "")]
-    paths = _content_paths([(path, node.text) for path, node in nodes])
-    beside = {node.parent for path, node in nodes if path in paths}
-    holders = {path.rpartition("/")[0] for path in paths}
+    nodes = _nodes(page or "")
+    paths = _content_paths([(node.path, node.text) for node in nodes])
+    content = [node for node in nodes if node.path in paths]
+    beside = {node.outer for node in content}
+    holders = {node.outer.path if node.outer else 0 for node in content}
+    below: dict[_Block | None, bool] = {None: None in beside}  # whether a block lies in one beside content, or is one
+
+    def accompanies(node: _Node) -> bool:
+        """Whether the node lies in a heading, list, quotation or table below an element that holds content."""
+        companion = node.around and node.around.companion
+        if not companion:
+            return False
+        block, passed = companion.outer, []
+        while block not in below:
+            passed.append(block)
+            if block in beside:
+                break
+            block = block.outer
+        found = block in beside or below[block]
+        below.update(dict.fromkeys(passed, found))
+        # an article may be cut into several elements of one path
+        return found or node.around.holder in holders
+
     out: list[str] = []
     last = None
-    for path, node in nodes:
-        if path in paths or _accompanies(node, path, beside, holders):
+    for node in nodes:
+        if node.path in paths or accompanies(node):
             if node.block != last:
                 out.append(" ")
             out.append(node.text)
@@ -212,19 +270,6 @@ def main_text(page: str | None) -> str:
     return " ".join("".join(out).split())
 
 
-def _accompanies(node: _Node, path: str, beside: set[int], holders: set[str]) -> bool:
-    """Whether the node lies in a heading, list, quotation or table below an element that holds content."""
-    tags = [t for t, _ in node.around]
-    lowest = max((i for i, t in enumerate(tags) if t in COMPANIONS), default=None)
-    if lowest is None:
-        return False
-    if 0 in beside or any(number in beside for _, number in node.around[:lowest]):
-        return True
-    # an article may be cut into several elements of one path
-    holder = re.split(r"/(?:ul|ol|dl|table|blockquote|figure)(?:/|$)", path)[0]
-    return holder != path and holder in holders
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page: its article without the page around it."""
     ship_package(pages.sparkSession)

@@ -17,7 +17,6 @@ ignored by ``identify_languages`` and kept by ``keep_identified``.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -41,8 +40,6 @@ UNDETERMINED = "und"
 #: Documents under this probability are rejected by ``keep_identified``.
 LEAST_SCORE = 0.5
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def windows(text: str) -> np.ndarray:
     """The text's bytes in rows of ``WINDOW``, the last one filled up with zeros."""
@@ -185,7 +182,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
         for texts in batches:
             found = []
             for text in texts:
-                if net is None or not text or not _LETTER.search(text):
+                if net is None or not text or not any(map(str.isalpha, text)):
                     found.append((UNDETERMINED, 0.0))
                     continue
                 mean = net.probabilities(windows(text)).mean(axis=0)

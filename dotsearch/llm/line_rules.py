@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPACES = " \t\n\x0b\f\r"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
@@ -43,7 +44,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    inner = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    inner = F.btrim(text, F.lit(SPACES))
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, WHITE_SPACE))
 
 
@@ -109,12 +110,12 @@ def base_counts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: its place, its characters but for spaces, and its normalised hash within the host."""
+    """One row per line with a word: its place, its characters in words, and its normalised hash within the host."""
     line = _keyed(docs).select("doc_id", "host_key", "text_key", "row_key",
                                F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line"))
     return line.select("doc_id", "host_key", "text_key", "row_key", "place",
-                       F.length(F.replace("line", F.lit(" "), F.lit(""))).alias("line_chars"),
-                       F.xxhash64("host_key", F.trim("line")).alias("line_key")).filter("line_chars > 0")
+                       F.length(F.translate("line", SPACES, "")).alias("line_chars"),
+                       F.xxhash64("host_key", F.btrim("line", F.lit(SPACES))).alias("line_key")).filter("line_chars > 0")
 
 
 def shared_lines(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS) -> DataFrame:
@@ -152,7 +153,8 @@ def filter_documents(docs: DataFrame, **limits) -> DataFrame:
     keep = verdicts.groupBy(F.col("row_key").alias("_kept_key")).agg(F.first("places").alias("_lost_places"))
     rows = docs.withColumn("_row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     joined = rows.join(keep, F.col("_row_key") == F.col("_kept_key"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_lost_places", i)), "\n")
+    rest = _let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lost_places"), lambda i: F.get(lines, i)), "\n"))
     cut = F.col("_lost_places").isNotNull()
     changes = {"text": F.when(cut, rest).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:

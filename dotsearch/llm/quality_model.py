@@ -12,7 +12,8 @@ scored on its whole text.
 Defined results for odd rows: null and empty texts have the statistics of an empty
 text and are scored like any other; labels that are null are not learned from;
 without labels of both kinds every score is the share of label 1, or 0.5; repeated
-rows get equal scores; extra columns are ignored.
+rows get equal scores, and a repeated doc_id counts once in learning; extra columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -107,9 +108,9 @@ def _normal_equations(sample: DataFrame, model: QualityModel) -> np.ndarray:
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
     """A model fitted on at most ``most`` rows of ``labels`` (doc_id, quality 0 or 1)."""
     ship_package(docs.sparkSession)
-    usable = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
+    usable = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
     rows = usable.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, most / max(rows, 1)) * (1 << 20))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(min(1.0, most / max(rows, 1)) * (1 << 40))
     chosen = usable.filter(share).limit(most)  # limit() only trims the hash sample's excess
 
     @F.pandas_udf("array<double>")
@@ -117,7 +118,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
         return texts.map(statistics)
 
     # the labels number at most ``most``, so they go to the documents
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.max("text").alias("text"), F.first("label").alias("label"))
     sample = checkpointed(joined.select(
         stats("text").alias("stats"), F.col("label").cast("double").alias("label"),
         (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("calibrate")))

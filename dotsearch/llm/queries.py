@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dotsearch.llm import (centroids, decontaminate, html_text, language_id, line_rules, near_dedup, packing, quality_model,
                            sharding, simhash, term_search, token_counts, url_filter)
+from dotsearch.sources.fs import new_run_dir
 from dotsearch.sources.tables import load
 
 SHARDS = 40
@@ -38,10 +39,10 @@ def _fold(folds: int) -> Column:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and slot after a uniform shuffle, with its size and checksum."""
-    docs = load(spark, folder, "documents").select("doc_id", "text")
-    placed = sharding.shuffle_into_shards(docs, sharding.record_bytes(F.col("text")), SHARDS)
-    return placed.select("doc_id", sharding.record_bytes(F.col("text")).alias("size"),
+    """Every document's place in the written shards of a uniform shuffle, with its size and checksum."""
+    placed = sharding.shuffle_into_shards(load(spark, folder, "documents"), sharding.record_bytes(F.col("text")), SHARDS)
+    written = sharding.write_shards(placed, new_run_dir(spark, "shards"))
+    return written.select("doc_id", sharding.record_bytes(F.col("text")).alias("size"),
                          F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

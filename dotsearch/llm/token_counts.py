@@ -21,6 +21,7 @@ count each for itself; extra columns are ignored.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from functools import cache
 
@@ -71,7 +72,7 @@ class TokenCounter:
         sums = [0.0] + [-math.inf] * len(word)
         counts = [0] * (len(word) + 1)
         unknown = [False] * (len(word) + 1)
-        odd = [i for i, c in enumerate(word, start=1) if c not in self._single]
+        odd = deque(i for i, c in enumerate(word, start=1) if c not in self._single)
 
         def allow_unknown(at: int) -> None:
             if sums[at - 1] + self._unknown > sums[at]:
@@ -83,7 +84,7 @@ class TokenCounter:
         for end, (length, score) in self._pieces.iter(word):
             at = end + 1
             while odd and odd[0] < at:
-                allow_unknown(odd.pop(0))
+                allow_unknown(odd.popleft())
             total = sums[at - length] + score
             if total > sums[at]:
                 sums[at] = total

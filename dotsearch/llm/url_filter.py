@@ -86,9 +86,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], most: int = TRAIN
     rule, by_rule = _rule(rules)
     urls = _features(_parts(pages).withColumns({"rule": rule, "by_rule": by_rule}))
     labelled = urls.filter("by_rule IS NOT NULL").withColumn("label", (F.col("by_rule") == BLOCK).cast("double"))
-    rows = labelled.count()
-    share = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int(min(1.0, most / max(rows, 1)) * (1 << 20))
-    model, suffixes = _train(labelled.filter(share).cache() if rows else labelled)
+    key = F.xxhash64("url")
+    distinct = labelled.agg(F.count_distinct(key)).first()[0]
+    share = F.pmod(key, F.lit(1 << 40)) < int(min(1.0, most / max(distinct, 1)) * (1 << 40))
+    model, suffixes = _train(labelled.filter(share).dropDuplicates(["url"]).cache() if distinct else labelled)
     judged = _with_suffixes(urls, suffixes)
     if model is None:
         blocked = F.lit(False)

@@ -22,16 +22,23 @@ def prose(seed, n=60):
     return " ".join("".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(3, 8))) for _ in range(n))
 
 
-def test_shards_hold_every_record_once(make_docs):
+def test_shards_hold_every_record_once(make_docs, scratch):
     docs = make_docs(ODD + [prose(i) for i in range(90)])
-    got = sharding.shuffle_into_shards(docs, sharding.record_bytes(F.col("text")), 7, bucket_bytes=5000)
+
+    def shuffled(rows):
+        return sharding.shuffle_into_shards(rows, sharding.record_bytes(F.col("text")), 7, bucket_bytes=5000)
+
+    got = sharding.write_shards(shuffled(docs), f"{scratch}/shards")
     assert got.columns == [*docs.columns, "shard", "slot"]
     rows = got.toPandas()
     assert sorted(rows["doc_id"]) == list(range(100))
     assert dict(zip(rows["doc_id"], rows["text"]))[7] == ODD[7]
     sizes = rows.groupby("shard")["slot"].apply(sorted)
     assert all(s == list(range(len(s))) for s in sizes) and {len(s) for s in sizes} == {14, 15}
-    assert sharding.shuffle_into_shards(docs.limit(0), F.lit(1), 7).count() == 0
+    # the seed fixes the order, whatever the partitions
+    again = shuffled(docs.repartition(13, "text")).toPandas().sort_values("doc_id")
+    assert again[["shard", "slot"]].to_numpy().tolist() == rows.sort_values("doc_id")[["shard", "slot"]].to_numpy().tolist()
+    assert sharding.write_shards(shuffled(docs.limit(0)), f"{scratch}/empty").count() == 0
 
 
 def counts_by_hand(text):
@@ -61,6 +68,13 @@ def test_furniture_lines_go_and_depleted_documents_with_them(make_docs):
     assert kept[0] == good[0] and all(kept[i] == prose(i) for i in range(1, 30))
 
 
+@pytest.mark.parametrize("blank", ["\r", "\t", "\v\r", " "])
+def test_blank_lines_are_no_furniture(make_docs, blank):
+    texts = [f"{prose(i, 12)}\r\n{blank}\n{blank}\n{prose(100 + i, 12)}\r" for i in range(30)]
+    kept = {r.doc_id: r.text for r in line_rules.filter_documents(make_docs(texts)).collect()}
+    assert kept == dict(enumerate(texts))
+
+
 def test_furniture_does_not_depend_on_the_size_of_the_host(make_docs):
     notice = "all rights reserved by the publisher of these pages"
     few = [f"{notice}\n{prose(i)}" for i in range(11)]
@@ -131,6 +145,38 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark, make_docs):
     assert decontaminate.drop_contaminated(docs, bench).count() == len(texts) - 3
 
 
+def edits_by_hand(passage, region):
+    """Fewest edits of the passage anywhere in the region, and the first place where such an occurrence ends."""
+    row = [0] * (len(region) + 1)
+    for i, c in enumerate(passage, 1):
+        new = [i]
+        for j, x in enumerate(region, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != x)))
+        row = new
+    return min(row), row.index(min(row))
+
+
+def test_alignments_match_the_plain_table():
+    rng = random.Random(2)
+    for _ in range(300):
+        passage = bytes(rng.choices(b"abc", k=rng.randint(1, 90)))
+        region = bytearray(rng.choices(b"abc", k=20)) + passage + bytearray(rng.choices(b"abc", k=20))
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(region))
+            region[at:at + rng.randint(0, 1)] = rng.choice([b"", b"a", b"x"])
+        edits, end = edits_by_hand(passage, region)
+        found = decontaminate.align(passage, bytes(region), 5)
+        assert (found[0] if found else None) == (edits if edits <= 5 else None)
+        assert not found or found[0] == 0 or found[1] == end
+
+
+def test_typographic_marks_count_as_plain_ones(spark, make_docs):
+    item = "It's what the author's friends' children's teachers said: \"that isn't so\" - and they weren't wrong."
+    text = item.replace("'", "\u2019").replace('"', "\u201d").replace(" - ", "\u2009\u2014\u00a0")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.edits for r in decontaminate.benchmark_matches(make_docs([text, prose(1)]), bench).collect()] == [0]
+
+
 def test_short_passages_are_found_word_for_word(spark, make_docs):
     docs = make_docs(["So: who wrote  Faust? Nobody knows.", "who wrote fausto", "awho wrote faust", "who wrote Faust", "faust"])
     bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Faust")], "item_id long, text string")
@@ -194,6 +240,20 @@ def test_training_windows_come_from_the_whole_text(make_docs):
     assert min(places) < 8 and max(places) > 40
 
 
+def test_signs_that_are_no_letters_have_no_language(make_docs):
+    docs = make_docs(["½ ² ① 12 _!", "some words"])
+    found = language_id.identify_languages(docs, language_id.train_network(docs)).collect()
+    assert [r.lang_pred for r in found] == ["und", "en"]
+
+
+def test_a_repeated_document_does_not_change_the_quality_model(spark, make_docs):
+    docs = make_docs([prose(i) if i % 2 else "# | " * i for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    hot = docs.union(docs.filter("doc_id = 3").crossJoin(spark.range(2000)).drop("id"))
+    models = [quality_model.train_quality(d, labels.union(labels)) for d in (docs, hot)]
+    assert np.allclose(models[0].weights, models[1].weights) and np.allclose(models[0].mean, models[1].mean)
+
+
 def test_learned_operators_on_odd_rows(spark, make_docs):
     docs = make_docs(ODD)
     found = {r.doc_id: r for r in language_id.identify_languages(docs, language_id.train_network(docs)).collect()}

@@ -1,5 +1,7 @@
 """Main text and URL verdicts of pages, on markup and addresses made up for the tests."""
 
+import time
+
 import pytest
 
 from dotsearch.llm import html_text, url_filter
@@ -42,12 +44,28 @@ def test_quotations_and_lists_with_paragraphs_belong_to_the_article():
     assert html_text.main_text(page) == f"{LONG}{quote} {LONG}An item"
 
 
+@pytest.mark.parametrize("part", ["<div>x ", "<a ", "<ul><li>x ", "<nav><article>x ", "<script ", "<a '"])
+def test_long_pages_take_time_in_proportion(part):
+    started = time.monotonic()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 30  # a quadratic step would take many minutes
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>a < b"), (4, "u", "<script>x"), (4, "u", "<b")],
                                   "page_id long, url string, html string")
     assert [r.text for r in html_text.extract_main_text(pages).orderBy("page_id").collect()][:4] == ["", "", "a < b", ""]
 
 
+def test_a_url_found_everywhere_fills_no_sample(spark):
+    urls = ["http://hot.com/a"] * 3000 + [f"http://h{i}.{s}/{i}" for i in range(200) for s in ("com", "net")]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://x.net.org/1"])), "page_id long, url string")
+    rules = [("com/", "allow"), ("net/", "block")]
+    few = pages.dropDuplicates(["url"])
+    verdicts = [{r.verdict for r in url_filter.judge_urls(p, rules, most=100).filter("rule IS NULL").collect()} for p in (pages, few)]
+    assert verdicts[0] == verdicts[1]
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/", "block")]
     urls = [None, "no host", "https://A.Example.com/en/1?x=1", "http://www.example.com/en/", "http://com", "ftp://x.net/#a"]

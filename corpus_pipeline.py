@@ -4,6 +4,10 @@ Each stage takes the documents that the stage before it kept and returns those t
 it keeps; the last one returns the packed pieces.  ``run`` writes every stage's
 result as Parquet below the shared folder of ``spark.checkpoint.dir`` and reads it
 back, so a lost executor costs a stage's open tasks and not the stages before it.
+
+Defined results for odd rows: null, empty and very short texts fail the quality rules;
+repeated rows and near copies leave one document; texts of any length are read whole; an
+empty table gives no pieces; columns besides those of ``documents`` pass through to packing.
 """
 
 from __future__ import annotations

@@ -56,7 +56,8 @@ def shuffle_into_shards(records: DataFrame, size: Column, shards: int, seed: int
     gathered = scattered.withColumn("part", (F.col("bucket") % parts).cast("int")).repartitionById(parts, "part").groupBy(
         "part", "bucket").agg(F.sort_array(F.collect_list("record")).alias("records")).sortWithinPartitions("bucket")
     mixed = gathered.select("bucket", F.shuffle("records", F.lit(seed)).alias("records"))
-    placed = mixed.join(starts, "bucket").select("start", F.posexplode("records").alias("pos", "record"))
+    # the starts take a millionth of the table's size; a shuffle join would move the buckets once more
+    placed = mixed.join(F.broadcast(starts), "bucket").select("start", F.posexplode("records").alias("pos", "record"))
     # shard i begins at place floor(i * rows / shards)
     place = F.col("start") + F.col("pos")
     in_shard = placed.select("record", place.alias("place"), F.expr(f"((start + pos + 1) * {shards} - 1) div {max(rows, 1)}").alias("shard"))

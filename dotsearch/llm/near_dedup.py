@@ -206,10 +206,15 @@ def _pivot_links(grouped: DataFrame, pivots: DataFrame, sets: DataFrame, percent
         return known.select("pivot", "rep", "component", "linked", F.explode(first).alias("at")).filter("at.count > 1").select(
             "pivot", "rep", "component", "linked", "at.change")
 
-    x, y = meeting("as_far").filter("NOT linked").alias("x"), meeting("as_any").alias("y")
-    met = x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.change") == F.col("y.change"))
-                 & (F.col("x.component") != F.col("y.component")))
-    pairs = met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+    def met(x: DataFrame, y: DataFrame) -> DataFrame:
+        both = x.alias("x").join(y.alias("y"), (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.change") == F.col("y.change"))
+                                 & (F.col("x.component") < F.col("y.component")))
+        return both.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
+
+    # of two members that are both far from the pivot, each is the partner of such a one
+    near, far = meeting("as_any"), meeting("as_far").filter("NOT linked")
+    apart, close = near.filter("NOT linked"), near.filter("linked")
+    pairs = met(apart, apart).unionByName(met(far, close)).unionByName(met(close, far)).distinct()
     through = changed.filter("linked AND rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
     return _confirmed(pairs, sets, percent).unionByName(through)
 

@@ -203,12 +203,15 @@ def _pivot_links(grouped: DataFrame, pivots: DataFrame, sets: DataFrame, percent
 
     def meeting(shared: str) -> DataFrame:
         first = F.slice("rarest", F.lit(1), F.greatest(F.lit(0), F.size("rarest") - F.col(shared) + 1).cast("int"))
-        return known.select("pivot", "rep", "component", "linked", F.explode(first).alias("at")).filter("at.count > 1").select(
-            "pivot", "rep", "component", "linked", "at.change")
+        held = F.filter(first, lambda at: at["count"] > 1)["change"]
+        return known.select("pivot", "rep", "component", "linked", held.alias("front")).select(
+            "*", F.explode("front").alias("change"))
 
     def met(x: DataFrame, y: DataFrame) -> DataFrame:
         both = x.alias("x").join(y.alias("y"), (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.change") == F.col("y.change"))
-                                 & (F.col("x.component") < F.col("y.component")))
+                                 & (F.col("x.component") < F.col("y.component"))
+                                 # members that share many changes meet once
+                                 & (F.col("x.change") == F.array_min(F.array_intersect("x.front", "y.front"))))
         return both.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
 
     # of two members that are both far from the pivot, each is the partner of such a one

@@ -6,12 +6,14 @@ reuses the first run's state folder, as a restarted job would.
 
 import os
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from compare import compare
 from spark_fixtures import data_dir
+from dotsearch.operators.alerts import better_matches
 from dotsearch.plans import articles, index_jobs, query_log, search_jobs
 from dotsearch.sources import tables
 from dotsearch.streaming import jobs
@@ -156,24 +158,77 @@ def test_upsert_stream_fails_on_conflicting_versions(spark, scratch):
         jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), os.path.join(scratch, "state"))
 
 
-def test_compacted_logs_give_the_same_results(spark, scratch):
+def _forget_last_batch(checkpoint):
+    """Leave the stream as if it had stopped after writing its last micro-batch, before noting that."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_repeated_batches_change_nothing(spark, scratch):
     src = data_dir(SF)
-    files, inbox = _stage(src, "vector_updates", scratch, 5, order_by="queued_at")
+    files, inbox = _stage(src, "vector_updates", scratch, 3, order_by="queued_at")
     _arrive(files, inbox)
     state = os.path.join(scratch, "state-upsert")
-    jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), state, compact_every=2)
+    jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), state)
+    before = len(os.listdir(os.path.join(state, "versions")))
+    for checkpoint in ("checkpoint-versions", "checkpoint-quarantine"):
+        _forget_last_batch(os.path.join(state, checkpoint))
+    jobs.run_upsert_stream(_stream(spark, inbox, "vector_updates"), state)
+    assert len(os.listdir(os.path.join(state, "versions"))) > before
     got = jobs.upsert_stream_result(spark, state, index_jobs.base_index(spark, src)).toPandas()
     assert not compare(got, index_jobs.changed_index(spark, src).toPandas(), ["id"])
     q = jobs.upsert_stream_quarantine(spark, state).toPandas()
     want_q = index_jobs.ignored_messages(tables.load(spark, src, "vector_updates")).toPandas()
     assert not compare(q, want_q, ["update_id"])
-    assert os.listdir(os.path.join(state, "versions", "_snapshots"))
-
-    files, inbox2 = _stage(src, "articles", os.path.join(scratch, "a"), 5, order_by="line_no", reverse=True)
-    _arrive(files, inbox2)
-    state2 = os.path.join(scratch, "state-articles")
-    jobs.run_article_stream(_stream(spark, inbox2, "articles"), state2, compact_every=1)
-    got2 = jobs.article_stream_result(spark, state2).toPandas()
-    want2 = articles.post_keyed_records(tables.load(spark, src, "articles")).select(
-        "id", "values", "meta_title").toPandas()
-    assert not compare(got2, want2, ["id"])
+
+    files, inbox = _stage(src, "search_queries", os.path.join(scratch, "q"), 2, order_by="asked_at")
+    _arrive(files, inbox)
+    state = os.path.join(scratch, "state-search")
+    index = index_jobs.base_index(spark, src)
+    jobs.run_search_stream(_stream(spark, inbox, "search_queries"), index, state)
+    _forget_last_batch(os.path.join(state, "checkpoint"))
+    jobs.run_search_stream(_stream(spark, inbox, "search_queries"), index, state)
+    got = jobs.search_stream_result(spark, state).toPandas()
+    assert not compare(got, search_jobs.batch_search_queries(spark, src).toPandas(), ["query_id", "rank"])
+
+
+def test_alerts_equal_a_plain_comparison_and_survive_a_stop(spark, scratch):
+    src = data_dir(SF)
+    queries = search_jobs.valid_queries(spark, src).toPandas()
+    index = np.stack(index_jobs.base_index(spark, src).toPandas()["values"]).astype(float)
+    asked = np.stack(queries["qvec"]).astype(float)
+    bars = np.sort(np.round(asked @ index.T, 6), axis=1)[:, -5]
+    feed = tables.load(spark, src, "vector_updates").dropDuplicates(["update_id"]).filter("op = 'upsert'").toPandas()
+    want = {}
+    for m in feed.itertuples():
+        if m.vec is not None and len(m.vec) == 384 and np.isfinite(np.array(m.vec, float)).all():
+            scores = asked @ np.array(m.vec, float)
+            for q in np.flatnonzero(np.round(scores, 6) > bars):
+                want[queries["query_id"][q], m.update_id] = (m.post_id, m.meta_title, scores[q])
+    files, inbox = _stage(src, "vector_updates", scratch, 4, order_by="seq", reverse=True)
+    state = os.path.join(scratch, "state")
+    saved = jobs.saved_searches(index_jobs.base_index(spark, src), search_jobs.valid_queries(spark, src)).persist()
+    _arrive(files[:2], inbox)
+    jobs.run_alert_stream(_stream(spark, inbox, "vector_updates"), saved, state)
+    _forget_last_batch(os.path.join(state, "checkpoint"))
+    _arrive(files[2:], inbox)
+    jobs.run_alert_stream(_stream(spark, inbox, "vector_updates"), saved, state)
+    rows = jobs.alert_stream_result(spark, state).collect()
+    assert len(rows) == len(want) > 0
+    for r in rows:
+        post, title, score = want[r.query_id, r.update_id]
+        assert (r.post_id, r.meta_title) == (post, title) and abs(r.score - score) < 1e-9
+
+
+def test_searches_with_few_matches_alert_on_any_article(spark):
+    message = spark.createDataFrame([(1, 7, None, [1.0, 0.0]), (2, 8, "b", [-1.0, 0.0])],
+                                    "update_id long, post_id long, meta_title string, vec array<float>")
+    saved = spark.createDataFrame([(1, [1.0, 0.0], None), (2, [1.0, 0.0], 1.0), (3, [1.0, 0.0], 0.5)],
+                                  "query_id long, qvec array<float>, bar double")
+    for block in (1, 100):
+        rows = better_matches(message, saved, block_searches=block, dim=2).collect()
+        assert sorted((r.query_id, r.update_id, r.score) for r in rows) == [(1, 1, 1.0), (1, 2, -1.0), (3, 1, 1.0)]
+    assert better_matches(message, saved.limit(0), dim=2).count() == 0

@@ -57,8 +57,11 @@ class WordIndex:
         return out
 
 
-def _block_matches(index: DataFrame, size, queries: DataFrame, k: int, dim: int) -> DataFrame | None:
-    """(query_id, id, score, rounded) with at least the best ``k`` of every query of one block."""
+def _read_block(index: DataFrame, size, queries: DataFrame, dim: int):
+    """One block of queries: their ids, highest keyword scores, and (tokens, token rarity, vectors) as a broadcast.
+
+    None when the block holds no query.
+    """
     asked = queries.select("query_id", "qvec", F.array_distinct(tokens("query_text")).alias("words")).toArrow()
     if not asked.num_rows:
         return None
@@ -87,6 +90,15 @@ def _block_matches(index: DataFrame, size, queries: DataFrame, k: int, dim: int)
     top = np.ones(len(words))
     for r in index.select("words").mapInArrow(highest, "q int, best double").groupBy("q").agg(F.max("best").alias("best")).collect():
         top[r.q] = r.best
+    return ids, top, shared
+
+
+def _block_matches(index: DataFrame, size, queries: DataFrame, k: int, dim: int) -> DataFrame | None:
+    """(query_id, id, score, rounded) with at least the best ``k`` of every query of one block."""
+    block = _read_block(index, size, queries, dim)
+    if block is None:
+        return None
+    ids, top, shared = block
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, rarity, vectors = shared.value
@@ -113,6 +125,18 @@ def _block_matches(index: DataFrame, size, queries: DataFrame, k: int, dim: int)
     return index.select("id", "values", "words").mapInArrow(match, "query_id long, id string, score double, rounded double")
 
 
+def _records_and_size(index: DataFrame):
+    """The records with their title's tokens; their number and mean number of tokens."""
+    records = index.select("id", "values", tokens("meta_title").alias("words"))
+    return records, records.agg(F.count("*").alias("records"), F.avg(F.size("words")).alias("mean_length")).first()
+
+
+def _blocks(queries: DataFrame, block_queries: int) -> list:
+    """Conditions on query_id that cut the queries into blocks of about ``block_queries``."""
+    blocks = max(1, math.ceil(queries.count() / block_queries))
+    return [F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block for block in range(blocks)]
+
+
 def hybrid_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = INDEX_DIM,
                    block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` best records per query: (query_id, rank, id, score).
@@ -121,14 +145,51 @@ def hybrid_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int =
     vectors valid and of length ``dim``.  Scores are ranked rounded to 6 decimals, then by id
     as text.  A null title or text has no tokens.
     """
-    records = index.select("id", "values", tokens("meta_title").alias("words"))
-    size = records.agg(F.count("*").alias("records"), F.avg(F.size("words")).alias("mean_length")).first()
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    records, size = _records_and_size(index)
     found = index.sparkSession.createDataFrame([], "query_id long, id string, score double, rounded double")
-    for block in range(blocks):
-        part = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        matches = _block_matches(records, size, part, k, dim) if size.records else None
+    for block in _blocks(queries, block_queries):
+        matches = _block_matches(records, size, queries.filter(block), k, dim) if size.records else None
         found = found if matches is None else found.unionByName(matches)
     order = Window.partitionBy("query_id").orderBy(F.desc("rounded"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")
+
+
+def _block_scores(pairs: DataFrame, block, mean_length: float, dim: int, schema: str) -> DataFrame:
+    ids, top, shared = block
+    place = {query: at for at, query in enumerate(ids.to_pylist())}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, rarity, vectors = shared.value
+        for batch in batches:
+            if not len(batch):
+                continue
+            q = np.array([place[query] for query in batch.column(0).to_pylist()])
+            records = batch.column(2).flatten().to_numpy().reshape(-1, dim).astype(np.float64)
+            dots = np.einsum("ij,ij->i", records, vectors[q])
+            found = [WordIndex([title], rarity, mean_length).scores(words[at])
+                     for at, title in zip(q, batch.column(3).to_pylist())]
+            keywords = np.array([0.0 if f is None else f[0] for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(dots), pa.array(0.5 * dots + 0.5 * keywords / top[q])],
+                names=["query_id", "id", "vector", "hybrid"])
+
+    return pairs.select("query_id", "id", "values", "words").mapInArrow(score, schema)
+
+
+def hybrid_scores(index: DataFrame, queries: DataFrame, pairs: DataFrame, dim: int = INDEX_DIM,
+                  block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """(query_id, id, vector, hybrid) for the given ``pairs`` of query_id and id.
+
+    ``vector`` is the dot product, ``hybrid`` the score that ``hybrid_matches`` ranks by.  Pairs
+    whose query or record is missing give no row.
+    """
+    records, size = _records_and_size(index)
+    schema = "query_id long, id string, vector double, hybrid double"
+    scored = index.sparkSession.createDataFrame([], schema)
+    known = pairs.join(queries.select("query_id"), "query_id", "left_semi").join(records, "id")
+    for condition in _blocks(queries, block_queries) if size.records else []:
+        block = _read_block(records, size, queries.filter(condition), dim)
+        if block is not None:
+            scored = scored.unionByName(_block_scores(known.filter(condition), block, size.mean_length, dim, schema))
+    return scored

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dotsearch.functions.vectors import MODEL_ENCODER_NAME
 from dotsearch.operators import records as rec
 from dotsearch.operators import upsert as up
+from dotsearch.operators.drift import element_drift
 from dotsearch.sources import tables
 from dotsearch.sources.fs import new_run_dir
 from dotsearch.sources.index_store import VectorIndex
@@ -126,3 +127,8 @@ def late_updates(spark: SparkSession, folder: str, max_lag_us: int = 3_600_000_0
     lag = F.unix_micros("queued_at") - F.unix_micros("sent_at")
     late = _updates(spark, folder).select("update_id", "post_id", "seq", lag.alias("lag_us"))
     return up.unique_messages(late.filter(F.col("lag_us") > max_lag_us))
+
+
+def index_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector element, how far the change feed shifts the index's values as a whole."""
+    return element_drift(base_index(spark, folder), changed_index(spark, folder))

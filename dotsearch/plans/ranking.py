@@ -1,4 +1,4 @@
-"""How much vector score, popularity and age should count when results are ranked.
+"""How results should be ranked: weights of vector score, popularity and age, and whether words help.
 
 The weights come from human relevance grades by a logistic regression; a ranker
 multiplies them with the standardised features of a match.
@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dotsearch.functions.vectors import dot
+from dotsearch.operators.bootstrap import means_with_intervals
+from dotsearch.operators.hybrid import hybrid_scores
 from dotsearch.operators.prepare import latest_per_key
+from dotsearch.operators.search import ROUND_DECIMALS
 from dotsearch.plans.index_jobs import base_index
 from dotsearch.plans.search_jobs import consolidated_grades, valid_queries
 from dotsearch.sources import tables
@@ -64,3 +67,31 @@ def fit_weights(examples: DataFrame, features: tuple[str, ...] = FEATURES, penal
 def learn_ranking_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of vector score, claps and age learned from the relevance judgments."""
     return fit_weights(checkpointed(graded_examples(spark, folder)))
+
+
+def ranking_quality(graded: DataFrame, scores: tuple[str, ...]) -> DataFrame:
+    """Per query_id and score column, how well the score orders the graded records, from 0 to 1.
+
+    ``graded``: query_id, id, gain and the scores.  The quality is the discounted gain of the
+    order by that score, rounded to 6 decimals with ties by id, over that of the best order.
+    Queries without a gain above 0 give no row.
+    """
+    query = Window.partitionBy("query_id")
+
+    def discounted(*order) -> Column:
+        return F.col("gain") / F.log2(F.row_number().over(query.orderBy(*order)) + 1)
+
+    parts = graded.select("query_id", discounted(F.desc("gain")).alias("best"), *[
+        discounted(F.desc(F.round(s, ROUND_DECIMALS)), "id").alias(s) for s in scores])
+    return parts.groupBy("query_id").agg(F.sum("best").alias("best"), *[F.sum(s).alias(s) for s in scores]).filter(
+        "best > 0").select("query_id", *[(F.col(s) / F.col("best")).alias(s) for s in scores])
+
+
+def compare_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of vector and hybrid search by human grades, and their difference, each with a 95 % interval."""
+    grades = consolidated_grades(tables.load(spark, folder, tables.RELEVANCE_JUDGMENTS)).filter("n_graded > 0").select(
+        "query_id", F.col("post_id").cast("string").alias("id"), F.col("mean_grade").alias("gain"))
+    scored = hybrid_scores(base_index(spark, folder), valid_queries(spark, folder), grades)
+    quality = checkpointed(ranking_quality(grades.join(scored, ["query_id", "id"]), ("vector", "hybrid")))
+    measures = quality.withColumn("difference", F.col("hybrid") - F.col("vector"))
+    return means_with_intervals(measures, "query_id", ("vector", "hybrid", "difference")).withColumnRenamed("n", "n_queries")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dotsearch.functions.vectors import INDEX_DIM
-from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, _vectors
+from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, _vectors, query_blocks
 
 #: Saved searches that a task holds at once; with their vectors about 30 MB.
 BLOCK_SEARCHES = 10_000
@@ -28,9 +28,8 @@ def better_matches(messages: DataFrame, saved: DataFrame, block_searches: int =
     """
     schema = "query_id long, update_id long, post_id long, meta_title string, score double"
     found = messages.sparkSession.createDataFrame([], schema)
-    blocks = max(1, math.ceil(saved.count() / block_searches))
-    for block in range(blocks):
-        part = saved.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).select(
+    for block in query_blocks(saved, block_searches):
+        part = saved.filter(block).select(
             "query_id", "qvec", F.coalesce("bar", F.lit(-math.inf)).alias("bar")).toArrow()
         if part.num_rows:
             found = found.unionByName(_block_matches(messages, part, dim, schema))

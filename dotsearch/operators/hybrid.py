@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dotsearch.functions.text import tokens
 from dotsearch.functions.vectors import INDEX_DIM
-from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
+from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, query_blocks, select_top
 
 #: Queries that a task holds at once; with their vectors about 30 MB.
 BLOCK_QUERIES = 10_000
@@ -131,12 +131,6 @@ def _records_and_size(index: DataFrame):
     return records, records.agg(F.count("*").alias("records"), F.avg(F.size("words")).alias("mean_length")).first()
 
 
-def _blocks(queries: DataFrame, block_queries: int) -> list:
-    """Conditions on query_id that cut the queries into blocks of about ``block_queries``."""
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    return [F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block for block in range(blocks)]
-
-
 def hybrid_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = INDEX_DIM,
                    block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` best records per query: (query_id, rank, id, score).
@@ -147,7 +141,7 @@ def hybrid_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int =
     """
     records, size = _records_and_size(index)
     found = index.sparkSession.createDataFrame([], "query_id long, id string, score double, rounded double")
-    for block in _blocks(queries, block_queries):
+    for block in query_blocks(queries, block_queries):
         matches = _block_matches(records, size, queries.filter(block), k, dim) if size.records else None
         found = found if matches is None else found.unionByName(matches)
     order = Window.partitionBy("query_id").orderBy(F.desc("rounded"), "id")
@@ -188,7 +182,7 @@ def hybrid_scores(index: DataFrame, queries: DataFrame, pairs: DataFrame, dim: i
     schema = "query_id long, id string, vector double, hybrid double"
     scored = index.sparkSession.createDataFrame([], schema)
     known = pairs.join(queries.select("query_id"), "query_id", "left_semi").join(records, "id")
-    for condition in _blocks(queries, block_queries) if size.records else []:
+    for condition in query_blocks(queries, block_queries) if size.records else []:
         block = _read_block(records, size, queries.filter(condition), dim)
         if block is not None:
             scored = scored.unionByName(_block_scores(known.filter(condition), block, size.mean_length, dim, schema))

@@ -27,7 +27,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,12 @@ def _vectors(arr: pa.Array, dim: int) -> np.ndarray:
     return flat.reshape(n, dim).astype(np.float64, copy=False)
 
 
+def query_blocks(queries: DataFrame, most: int) -> list[Column]:
+    """Conditions on query_id that cut the queries into blocks of about ``most`` rows."""
+    blocks = max(1, math.ceil(queries.count() / most))
+    return [F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block for block in range(blocks)]
+
+
 def select_top(rounded: np.ndarray, ids: np.ndarray | None, ids_fn, k: np.ndarray,
                mask: np.ndarray | None = None) -> list[np.ndarray]:
     """Row indices of the best ``k[j]`` rows for every column j.

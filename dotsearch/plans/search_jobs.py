@@ -6,16 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dotsearch.functions.text import preview
+from dotsearch.functions.text import preview, tokens
 from dotsearch.functions.vectors import HASH_ENCODER_NAME, dot, hash_embed, is_valid_vector
 from dotsearch.operators import similarity as sim
 from dotsearch.operators.embed import HashingEncoder, embed_queries as embed_query_table
 from dotsearch.operators.hybrid import hybrid_matches
 from dotsearch.operators.ivf import ivf_pairs_above
+from dotsearch.operators.passages import best_documents, passage_vectors
 from dotsearch.operators.search import top_k_matches
 from dotsearch.plans.articles import post_keyed_index, prepared_articles
 from dotsearch.plans.index_jobs import base_index, changed_index
 from dotsearch.sources import tables
+from dotsearch.sources.fs import new_run_dir
 from dotsearch.sources.index_store import VectorIndex
 
 SMOKE_QUERY = "what is ethics in AI"
@@ -171,6 +173,30 @@ def batch_search_text_queries(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_matches(corpus_index(spark, folder), qv, "_k").select("query_id", "rank", "id", "score")
 
 
+def write_passage_index(docs: DataFrame, index: VectorIndex) -> None:
+    """Store every passage of (doc_id, text) under the id ``doc_id:passage``, with the encoder's name."""
+    passages = passage_vectors(docs).select(
+        F.concat_ws(":", "doc_id", "passage").alias("id"), "values", F.lit(None).alias("meta_title"))
+    # a document that is listed twice has its passages twice, which changes no answer
+    index.write_version(passages, encoder=HASH_ENCODER_NAME, check_unique_ids=False)
+
+
+def search_passages(index: DataFrame, queries: DataFrame, encoder: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k best documents of a passage index made by ``encoder``, for (query_id, query_text)."""
+    asked = embed_query_table(queries.filter(F.size(tokens("query_text")) > 0), HashingEncoder(), encoder, out="qvec")
+    place = F.split("id", ":")
+    return best_documents(index.select(place[0].cast("long").alias("doc_id"), place[1].cast("int").alias("passage"), "values"),
+                          asked, k)
+
+
+def search_long_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged query text's five best documents, each found by its best passage."""
+    index = VectorIndex(spark, new_run_dir(spark, "passage_index"))
+    write_passage_index(tables.load(spark, folder, tables.DOCUMENTS).filter("doc_id IS NOT NULL"), index)
+    queries = tables.load(spark, folder, tables.SEARCH_QUERIES).select("query_id", "query_text")
+    return search_passages(index.read(), queries, index.current().encoder)
+
+
 def similar_posts_top5(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """For every indexed article the five most similar other indexed articles."""
     r = sim.top_k_similar(base_index(spark, folder), k)

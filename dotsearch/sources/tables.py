@@ -14,6 +14,7 @@ SEARCH_QUERIES = "search_queries"
 RELEVANCE_JUDGMENTS = "relevance_judgments"
 STAGED_POSTS = "staged_posts"
 ENCODER_FILES = "encoder_files"
+DOCUMENTS = "documents"
 
 ARTICLE_SCHEMA_DDL = (
     "line_no BIGINT, post_id BIGINT, url STRING, title STRING, subtitle STRING, "

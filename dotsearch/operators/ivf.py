@@ -52,8 +52,8 @@ def default_lists(n_records: int) -> int:
 
 
 def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
-                max_iter: int = 5) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """(records with ``_list``, centroids, radii) for an index of (id, values).
+                max_iter: int = 5) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """(records with ``_list``, centroids, radii, largest vector lengths) for an index of (id, values).
 
     Lists group vector directions: Spark ML k-means|| runs on the L2-normalised
     non-zero vectors.  All-zero vectors (which score 0 with everything) get a
@@ -98,18 +98,19 @@ def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
                 a[~zero] = np.argmin(d, axis=1)
                 dist[~zero] = np.linalg.norm(x[~zero] - c[a[~zero]], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(a.astype(np.int32)), pa.array(dist)],
-                names=["id", "values", "_list", "_dist"],
+                [b.column(0), b.column(1), pa.array(a.astype(np.int32)), pa.array(dist), pa.array(norms)],
+                names=["id", "values", "_list", "_dist", "_norm"],
             )
 
     listed = index.select("id", "values").mapInArrow(
-        assign, "id STRING, values ARRAY<FLOAT>, _list INT, _dist DOUBLE"
+        assign, "id STRING, values ARRAY<FLOAT>, _list INT, _dist DOUBLE, _norm DOUBLE"
     ).checkpoint(eager=True)
-    radius = np.zeros(len(centroids))
-    for r in listed.groupBy("_list").agg(F.max("_dist").alias("r")).collect():
+    radius, longest = np.zeros(len(centroids)), np.zeros(len(centroids))
+    for r in listed.groupBy("_list").agg(F.max("_dist").alias("r"), F.max("_norm").alias("n")).collect():
         # slack covers float rounding between the distance and the dot products
         radius[int(r["_list"])] = float(r["r"]) * (1 + 1e-9) + 1e-9
-    return listed.drop("_dist"), centroids, radius
+        longest[int(r["_list"])] = float(r["n"])
+    return listed.drop("_dist", "_norm"), centroids, radius, longest
 
 
 def _probe(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray, n_probe: int,
@@ -245,7 +246,7 @@ def ivf_top_k(index: DataFrame, queries: DataFrame, k: int = 5, *, n_lists: int
     n = index.count()
     lists = n_lists or default_lists(n)
     probe = n_probe or max(1, math.ceil(lists / 8))
-    listed, centroids, radius = build_lists(index, lists)
+    listed, centroids, radius, _ = build_lists(index, lists)
     sizes = listed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
     qs = queries.select(F.col(qid).alias("query_id"), F.col(qvec).alias("qvec"))
     first = _score_lists(listed, _probe(qs, centroids, radius, probe, None), qs, k,
@@ -261,20 +262,42 @@ def ivf_top_k(index: DataFrame, queries: DataFrame, k: int = 5, *, n_lists: int
     return first.select("query_id", F.col("rank").cast("int"), "id", "score")
 
 
-def _probe_threshold(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray,
+def _near_lists(q: np.ndarray, centers: np.ndarray, longest: np.ndarray, threshold: float) -> np.ndarray:
+    """Which lists may hold a vector scoring ``threshold`` (above 0) with each query, by direction.
+
+    Such a vector's direction is close to the query's.  The plane midway between the query's
+    nearest centre and a list's centre separates the two, so a list whose plane is farther away
+    than that holds none.
+    """
+    norms = np.linalg.norm(q, axis=1, keepdims=True)
+    unit = q / np.maximum(norms, 1e-300)
+    squares = (centers * centers).sum(axis=1)
+    distances = 1.0 - 2.0 * (unit @ centers.T) + squares
+    own = distances.argmin(axis=1)
+    apart = np.sqrt(np.maximum(squares[own][:, None] + squares - 2.0 * (centers[own] @ centers.T), 1e-12))
+    to_plane = (distances - distances.min(axis=1, keepdims=True)) / (2.0 * apart)
+    cosine = threshold / np.maximum(norms * longest, 1e-300)
+    return (cosine <= 1 + 1e-6) & (to_plane <= np.sqrt(np.maximum(2.0 - 2.0 * cosine, 0.0)) + 1e-5)
+
+
+def _probe_threshold(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray, longest: np.ndarray,
                      threshold: float) -> DataFrame:
-    """(query_id, _list) for every list whose bound reaches ``threshold``."""
-    bc = queries.sparkSession.sparkContext.broadcast((centroids, radius))
+    """(query_id, _list) for every list that may hold a vector scoring ``threshold`` with the query."""
+    bc = queries.sparkSession.sparkContext.broadcast((centroids, radius, longest))
     q_type = queries.schema["query_id"].dataType.simpleString()
 
     def lists_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c, rad = bc.value
+        c, rad, lengths = bc.value
         for b in batches:
             if b.num_rows == 0:
                 continue
             q = _matrix(b.column(1))
             bound = q @ c.T + np.linalg.norm(q, axis=1)[:, None] * rad[None, :]
-            rows, lists = np.nonzero(bound >= threshold - TIE_MARGIN)
+            near = bound >= threshold - TIE_MARGIN
+            if threshold > TIE_MARGIN and len(c) > 1:
+                # the last list holds the all-zero vectors, which the bound rules out
+                near[:, :-1] &= _near_lists(q, c[:-1], lengths[:-1], threshold - TIE_MARGIN)
+            rows, lists = np.nonzero(near)
             yield pa.RecordBatch.from_arrays(
                 [b.column(0).take(pa.array(rows, type=pa.int64())), pa.array(lists.astype(np.int32))],
                 names=["query_id", "_list"],
@@ -293,10 +316,10 @@ def ivf_pairs_above(records: DataFrame, threshold: float, *, n_lists: int | None
     """
     index = records.select(F.col("id").cast("string").alias("id"), "values")
     n = index.count()
-    listed, centroids, radius = build_lists(index, n_lists or default_lists(n))
+    listed, centroids, radius, longest = build_lists(index, n_lists or default_lists(n))
     sizes = listed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
     qs = records.select(F.col("id").alias("query_id"), F.col("values").alias("qvec"))
-    rec, probes = _meet(listed, _probe_threshold(qs, centroids, radius, threshold), qs, sizes, block_rows)
+    rec, probes = _meet(listed, _probe_threshold(qs, centroids, radius, longest, threshold), qs, sizes, block_rows)
     schema = "id_a BIGINT, id_b BIGINT, score DOUBLE"
 
     def close(rec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import regex
 
 from spark_fixtures import data_dir
+from dotsearch.operators import ivf
 from dotsearch.operators.similarity import pairs_above
 from dotsearch.plans.index_jobs import base_index
 from pyspark.sql import functions as F
@@ -198,3 +199,20 @@ def test_near_duplicate_pairs_match_all_pairs_scoring(spark):
     listed = {(r.post_id_a, r.post_id_b): r.score for r in search_jobs.near_duplicate_pairs(spark, folder).collect()}
     assert listed.keys() == every.keys()
     np.testing.assert_allclose([listed[p] for p in every], list(every.values()), atol=1e-9)
+
+
+def test_close_pairs_of_vectors_of_any_length_are_found_in_few_lists(spark):
+    rng = np.random.default_rng(8)
+    topics = rng.normal(size=(12, 16))
+    x = np.repeat(topics, 40, axis=0) + 0.3 * rng.normal(size=(480, 16))
+    x *= (rng.uniform(0.5, 1.3, size=480) / np.linalg.norm(x, axis=1))[:, None]
+    x[:3] = 0
+    x = x.astype(np.float32)
+    records = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, values array<float>")
+    scores = x.astype(float) @ x.T.astype(float)
+    for threshold in (0.9, 1.2):
+        want = {(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(scores >= threshold, 1)))}
+        assert {(r.id_a, r.id_b) for r in ivf.ivf_pairs_above(records, threshold, n_lists=12).collect()} == want and want
+    index = records.select(F.col("id").cast("string").alias("id"), "values")
+    _, centroids, _, longest = ivf.build_lists(index, 12)
+    assert ivf._near_lists(x.astype(float), centroids[:-1], longest[:-1], 1.2).mean() < 0.4

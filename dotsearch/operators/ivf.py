@@ -1,22 +1,15 @@
-"""Top-k search through an inverted-file (IVF) partition of the index.
+"""Pairs of similar vectors through an inverted-file (IVF) partition of the index.
 
 The index vectors are clustered into ``n_lists`` lists with Spark ML's
 k-means (k-means|| seeding).  Every list keeps its centroid ``c`` and radius
 ``R`` (largest distance of a member to ``c``).  For a query ``q`` no member
-of a list can score above ``q.c + |q| R`` (Cauchy-Schwarz), which orders the
-lists and bounds what an unvisited list could still contribute.
-
-* pass 1 scores each query against its ``n_probe`` lists of highest bound;
-* pass 2 (``complete=True``) scores it against every further list whose bound
-  still reaches the query's k-th best score from pass 1.
-
-With pass 2 the answer equals the exhaustive search while skipping the lists
-that cannot matter; without it recall depends on ``n_probe``.  Scores are
-always exact dot products.
+of a list can score above ``q.c + |q| R`` (Cauchy-Schwarz), so lists whose
+bound stays below the wanted score are never visited.  Scores are exact dot
+products.
 
 Lists are cut into sub-blocks of bounded size (a list holding a third of the
 index is spread over many tasks), and each (query, list, sub-block) meets its
-records in a cogrouped numpy task that keeps the query's best k.  Centroids
+records in a cogrouped numpy task.  Centroids
 and radii are small arrays bounded by ``n_lists``.
 """
 
@@ -31,14 +24,13 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dotsearch.functions.vectors import is_zero_vector
 from dotsearch.sources.fs import shared_work_root
 from dotsearch.operators.kmeans import _matrix
-from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
+from dotsearch.operators.search import QUERY_CHUNK
 
 TIE_MARGIN = 2e-6
 
@@ -113,50 +105,6 @@ def build_lists(index: DataFrame, n_lists: int, seed: int = 17,
     return listed.drop("_dist", "_norm"), centroids, radius, longest
 
 
-def _probe(queries: DataFrame, centroids: np.ndarray, radius: np.ndarray, n_probe: int,
-           floor: DataFrame | None) -> DataFrame:
-    """(query_id, _list) pairs to score.
-
-    Without ``floor``: each query's ``n_probe`` lists of highest bound.  With
-    ``floor`` (query_id, _floor): the remaining lists whose bound reaches the
-    query's floor score.
-    """
-    sc = queries.sparkSession.sparkContext
-    bc = sc.broadcast((centroids, radius))
-    q_type = queries.schema["query_id"].dataType.simpleString()
-    src = queries.select("query_id", "qvec")
-    use_floor = floor is not None
-    if use_floor:
-        src = src.join(floor, "query_id", "left").select(
-            "query_id", "qvec", F.coalesce("_floor", F.lit(float("-inf"))).alias("_floor")
-        )
-
-    def lists_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c, rad = bc.value
-        p = min(n_probe, c.shape[0])
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            q = _matrix(b.column(1))
-            bound = q @ c.T + np.linalg.norm(q, axis=1)[:, None] * rad[None, :]
-            order = np.argsort(-bound, axis=1, kind="stable")
-            if not use_floor:
-                rows = np.repeat(np.arange(b.num_rows), p)
-                lists = order[:, :p].reshape(-1)
-            else:
-                fl = b.column(2).to_numpy(zero_copy_only=False)
-                rest = order[:, p:]
-                keep = np.take_along_axis(bound, rest, axis=1) >= (fl[:, None] - TIE_MARGIN)
-                rows = np.repeat(np.arange(b.num_rows), keep.sum(axis=1))
-                lists = rest[keep]
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0).take(pa.array(rows, type=pa.int64())), pa.array(lists.astype(np.int32))],
-                names=["query_id", "_list"],
-            )
-
-    return src.mapInArrow(lists_for, f"query_id {q_type}, _list INT")
-
-
 def _meet(records: DataFrame, probes: DataFrame, queries: DataFrame, sizes: DataFrame,
           block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Record rows and probing-query rows keyed by (_list, _sub, _qsub) groups.
@@ -185,83 +133,6 @@ def _meet(records: DataFrame, probes: DataFrame, queries: DataFrame, sizes: Data
     return rec, pq
 
 
-def _score_lists(records: DataFrame, probes: DataFrame, queries: DataFrame, k: int,
-                 exclude_same_id: bool, block_rows: int, sizes: DataFrame) -> DataFrame:
-    rec, pq = _meet(records, probes, queries, sizes, block_rows)
-    q_type = queries.schema["query_id"].dataType
-    schema = T.StructType([
-        T.StructField("query_id", q_type),
-        T.StructField("id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("_r", T.DoubleType()),
-    ])
-    cols = ("query_id", "id", "score", "_r")
-
-    def score(rec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-        if rec_pdf.empty or q_pdf.empty:
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
-        x = np.stack(rec_pdf["values"].to_numpy()).astype(np.float64)
-        q_all = np.stack(q_pdf["qvec"].to_numpy()).astype(np.float64)
-        ids = rec_pdf["id"].to_numpy().astype(str)
-        qids_all = q_pdf["query_id"].to_numpy()
-        parts = []
-        for start in range(0, len(qids_all), QUERY_CHUNK):
-            qids = qids_all[start:start + QUERY_CHUNK]
-            s = x @ q_all[start:start + QUERY_CHUNK].T
-            r = np.round(s, ROUND_DECIMALS)
-            mask = ids[:, None] == qids.astype(str)[None, :] if exclude_same_id else None
-            picks = select_top(r, ids, None, np.full(len(qids), k), mask=mask)
-            rows = np.concatenate(picks)
-            qi = np.concatenate([np.full(len(p), j, dtype=np.int64) for j, p in enumerate(picks)])
-            if len(rows):
-                parts.append(pd.DataFrame({"query_id": qids[qi], "id": ids[rows].tolist(), "score": s[rows, qi],
-                                           "_r": r[rows, qi]}))
-        if not parts:
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
-        return pd.concat(parts, ignore_index=True)
-
-    keys = ("_list", "_sub", "_qsub")
-    return (
-        rec.select(*keys, "id", "values")
-        .groupBy(*keys)
-        .cogroup(pq.select(*keys, "query_id", "qvec").groupBy(*keys))
-        .applyInPandas(score, schema)
-    )
-
-
-def _ranked(partial: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("_r").desc(), F.col("id").asc())
-    return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-
-def ivf_top_k(index: DataFrame, queries: DataFrame, k: int = 5, *, n_lists: int | None = None,
-              n_probe: int | None = None, complete: bool = True, qid: str = "query_id",
-              qvec: str = "qvec", exclude_same_id: bool = False, block_rows: int = 20_000) -> DataFrame:
-    """Best k per query through the IVF lists.
-
-    ``index``: (id STRING, values).  ``queries``: (qid, qvec).  With
-    ``exclude_same_id`` a query never matches the record whose id equals its
-    own id as text (self-similarity).  Output: query_id, rank, id, score.
-    """
-    n = index.count()
-    lists = n_lists or default_lists(n)
-    probe = n_probe or max(1, math.ceil(lists / 8))
-    listed, centroids, radius, _ = build_lists(index, lists)
-    sizes = listed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
-    qs = queries.select(F.col(qid).alias("query_id"), F.col(qvec).alias("qvec"))
-    first = _score_lists(listed, _probe(qs, centroids, radius, probe, None), qs, k,
-                         exclude_same_id, block_rows, sizes)
-    first = _ranked(first, k).checkpoint(eager=True)
-    if complete:
-        floor = first.groupBy("query_id").agg(
-            F.when(F.count(F.lit(1)) >= k, F.min("_r")).otherwise(F.lit(float("-inf"))).alias("_floor")
-        )
-        more = _score_lists(listed, _probe(qs, centroids, radius, probe, floor), qs, k,
-                            exclude_same_id, block_rows, sizes)
-        first = _ranked(first.drop("rank").unionByName(more), k)
-    return first.select("query_id", F.col("rank").cast("int"), "id", "score")
-
-
 def _near_lists(q: np.ndarray, centers: np.ndarray, longest: np.ndarray, threshold: float) -> np.ndarray:
     """Which lists may hold a vector scoring ``threshold`` (above 0) with each query, by direction.
 

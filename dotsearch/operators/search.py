@@ -22,7 +22,7 @@ Ranking: score rounded to 6 decimals descending, then id ascending as text.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -172,15 +172,16 @@ def top_k_matches(index: DataFrame, queries: DataFrame, k: int | str = 5, *,
                   index_id: str = "id", index_vec: str = "values", query_id: str = "query_id",
                   query_vec: str = "qvec", carry: Sequence[str] = (), dim: int = 384,
                   broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, best: Callable = best_rows) -> DataFrame:
     """The best k index rows per query by dot product.
 
     ``index``: id column (text) and a float vector column, all vectors valid and
     of length ``dim``.  ``queries``: a query id column and a float vector
     column, likewise valid.  ``k`` is an int or the name of an integer column of
     ``queries`` (rows with k <= 0 get no matches).  ``carry`` names index
-    columns copied onto each match (metadata).  Output: query_id, rank, id,
-    score, *carry.
+    columns copied onto each match (metadata).  ``best`` picks each query's best
+    rows of a block; an approximate one can take the place of ``best_rows``.
+    Output: query_id, rank, id, score, *carry.
     """
     spark = index.sparkSession
     k_expr = F.lit(int(k)) if isinstance(k, int) else F.col(k).cast("int")
@@ -199,14 +200,14 @@ def top_k_matches(index: DataFrame, queries: DataFrame, k: int | str = 5, *,
     if qt.num_rows == 0:
         return spark.createDataFrame([], schema).transform(lambda d: _finish(d, carry))
     if qt.num_rows <= max_rows:
-        partial = _broadcast_plan(idx, qt, schema, carry, dim)
+        partial = _broadcast_plan(idx, qt, schema, carry, dim, best)
     else:
-        partial = _blocked_plan(idx, q, schema, carry, dim, block_rows)
+        partial = _blocked_plan(idx, q, schema, carry, dim, block_rows, best)
     return _finish(partial, carry)
 
 
 def _broadcast_plan(idx: DataFrame, qt: pa.Table, schema: T.StructType, carry: Sequence[str],
-                    dim: int) -> DataFrame:
+                    dim: int, best: Callable) -> DataFrame:
     # The query block passed the size check: ship it to the executors once as a
     # broadcast variable and scan the index in place.
     qmat = _vectors(qt.column("qvec"), dim)
@@ -224,14 +225,13 @@ def _broadcast_plan(idx: DataFrame, qt: pa.Table, schema: T.StructType, carry: S
                 continue
             x = _vectors(batch.column(1), dim)
             id_col = batch.column(0)
-            rows, qidx, scores, rounded = best_rows(
+            rows, qidx, scores, rounded = best(
                 x, qmat_, ks_, None, lambda: np.asarray(id_col.to_pylist(), dtype=object).astype(str)
             )
+            # at most k rows per query are held between batches and leave the task
             pending.append(_emit(batch, id_col, qids_, ks_, rows, qidx, scores, rounded, carry))
-        # Reduce the per-batch winners of this partition once more before they
-        # leave the task, so at most k rows per query and partition are shuffled.
-        if pending:
-            yield from _reduce_partial(pa.Table.from_batches(pending), schema)
+            pending = list(_reduce_partial(pa.Table.from_batches(pending), schema))
+        yield from pending
 
     return idx.mapInArrow(score_partition, schema)
 
@@ -266,7 +266,7 @@ def _reduce_partial(table: pa.Table, schema: T.StructType) -> Iterator[pa.Record
 
 
 def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Sequence[str], dim: int,
-                  block_rows: int) -> DataFrame:
+                  block_rows: int, best: Callable) -> DataFrame:
     n_q = q.count()
     n_idx = idx.count()
     n_ib = max(1, math.ceil(n_idx / block_rows))
@@ -289,7 +289,7 @@ def _blocked_plan(idx: DataFrame, q: DataFrame, schema: T.StructType, carry: Seq
             raise ValueError(f"vector of the wrong dimension reached the scorer (expected {dim})")
         ids = index_pdf["id"].to_numpy().astype(str)
         ks = query_pdf["_k"].to_numpy()
-        rows, qidx, scores, rounded = best_rows(x, qm, ks, ids, None)
+        rows, qidx, scores, rounded = best(x, qm, ks, ids, None)
         data = {
             "query_id": query_pdf["query_id"].to_numpy()[qidx],
             "_k": ks[qidx].astype(np.int32),

@@ -8,7 +8,8 @@ import pytest
 import regex
 
 from spark_fixtures import data_dir
-from dotsearch.operators import ivf
+from dotsearch.operators import ivf, search
+from dotsearch.operators.shortlist import Shortlist, leading_axes
 from dotsearch.operators.similarity import pairs_above
 from dotsearch.plans.index_jobs import base_index
 from pyspark.sql import functions as F
@@ -122,6 +123,23 @@ def test_approx_similar_posts_recall(spark, sf):
     assert set(approx["post_id"]) == set(exact["post_id"])
 
 
+def test_short_lists_find_the_matches_of_a_large_block_and_of_equal_vectors():
+    rng = np.random.default_rng(3)
+    spread = np.exp(-np.arange(64) / 20)
+    x = rng.normal(size=(9_000, 64)) * spread
+    x[::3] = x[0]  # a third of the records are copies
+    queries = np.vstack([rng.normal(size=(40, 64)) * spread, x[0], np.zeros(64)])
+    ids = np.array([str(i) for i in rng.permutation(len(x))])
+    ks = np.full(len(queries), 5)
+    want = search.best_rows(x, queries, ks, ids, None)
+    got = Shortlist(leading_axes(x)).best_rows(x, queries, ks, ids, None)
+    pairs = [set(zip(found[1], found[0])) for found in (want, got)]
+    assert len(pairs[0] & pairs[1]) >= 0.9 * len(pairs[0]) and len(got[0]) == len(want[0])
+    for query in (40, 41):  # the copied vector, and one that scores 0 with everything
+        assert {p for p in pairs[0] if p[0] == query} == {p for p in pairs[1] if p[0] == query}
+    np.testing.assert_allclose(got[2], (x[got[0]] * queries[got[1]]).sum(axis=1), atol=1e-9)
+
+
 def test_top1_quantiles_within_rank_tolerance(spark):
     folder = data_dir(SF)
     got = analytics.approx_top1_score_quantiles(spark, folder).toPandas().sort_values("q")

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dotsearch.functions.vectors import INDEX_DIM
-from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, _vectors, query_blocks
+from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, _vectors, longest, may_reach, pair_scores, query_blocks
 
-#: Saved searches that a task holds at once; with their vectors about 30 MB.
-BLOCK_SEARCHES = 10_000
+#: Saved searches that a task holds at once; with their vectors about 60 MB.
+BLOCK_SEARCHES = 40_000
+#: Matches that leave a task at once.
+BATCH_MATCHES = 50_000
 
 
 def better_matches(messages: DataFrame, saved: DataFrame, block_searches: int = BLOCK_SEARCHES,
@@ -38,19 +40,29 @@ def better_matches(messages: DataFrame, saved: DataFrame, block_searches: int =
 
 def _block_matches(messages: DataFrame, saved: pa.Table, dim: int, schema: str) -> DataFrame:
     shared = messages.sparkSession.sparkContext.broadcast(
-        (saved["query_id"].to_numpy(), _vectors(saved["qvec"], dim), saved["bar"].to_numpy()))
+        (saved["query_id"].to_numpy(), _vectors(saved["qvec"], dim, None), saved["bar"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, searches, bars = shared.value
         for batch in batches:
-            vectors = _vectors(batch.column(3), dim)
+            vectors, about = _vectors(batch.column(3), dim, None), batch.select([0, 1, 2])
+            length = longest(vectors)
             for start in range(0, len(names), QUERY_CHUNK):
                 part = slice(start, start + QUERY_CHUNK)
-                scores = vectors @ searches[part].T
-                row, q = np.nonzero(np.round(scores, ROUND_DECIMALS) > bars[part])
-                about = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[part][q]), about.column(0), about.column(1), about.column(2), pa.array(scores[row, q])],
-                    names=["query_id", "update_id", "post_id", "meta_title", "score"])
+                found = may_reach(vectors, searches[part], bars[part], length)
+                if found is None:
+                    scores = vectors.astype(np.float64) @ searches[part].astype(np.float64).T
+                    row, q = np.nonzero(np.round(scores, ROUND_DECIMALS) > bars[part])
+                    scores = scores[row, q]
+                else:
+                    row, q = found
+                    scores = pair_scores(vectors, searches[part], row, q)
+                    better = np.round(scores, ROUND_DECIMALS) > bars[part][q]
+                    row, q, scores = row[better], q[better], scores[better]
+                for at in range(0, len(row), BATCH_MATCHES):
+                    now = slice(at, at + BATCH_MATCHES)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names[start + q[now]]), *about.take(pa.array(row[now])).columns, pa.array(scores[now])],
+                        names=["query_id", "update_id", "post_id", "meta_title", "score"])
 
     return messages.select("update_id", "post_id", "meta_title", "vec").mapInArrow(score, schema)

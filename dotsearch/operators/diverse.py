@@ -2,64 +2,91 @@
 
 A query's matches are chosen one after another.  After the first, a record's value is its
 score less its likeness to the closest match chosen so far.  Every choice is one scan of the
-index in place: a task multiplies its records with the queries and with the matches chosen so
-far and returns its best record per query, so no record is left out beforehand.
+index in place, and a task returns its best record per query, so no record is left out
+beforehand.  A value is at most what the first match alone leaves of it, which is one dot
+product, and only records that may beat the best so far by that are valued in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dotsearch.functions.vectors import INDEX_DIM
-from dotsearch.operators.search import QUERY_CHUNK, ROUND_DECIMALS, select_top
+from dotsearch.operators.search import (
+    QUERY_CHUNK,
+    ROUND_DECIMALS,
+    _finish,
+    _partial_schema,
+    _scan,
+    _vectors,
+    longest,
+    may_reach,
+    pair_scores,
+    select_top,
+)
 from dotsearch.sources.fs import checkpointed
 
 #: Share of the score in a record's value; the rest is the penalty for likeness.
 RELEVANCE = 0.7
-#: Queries that a task holds at once, with up to ``k`` vectors each.
-BLOCK_QUERIES = 4096
+#: Queries that a task holds at once, with up to ``k`` vectors each: about 150 MB.
+BLOCK_QUERIES = 16_384
 
 
-def _next_matches(index: DataFrame, queries: np.ndarray, chosen: list[np.ndarray], taken: list[set], dim: int) -> DataFrame:
-    """Per query number the best record not yet taken: q, best (rounded value, id, score, values)."""
-    shared = index.sparkSession.sparkContext.broadcast((queries, chosen, taken))
+def _best_values(shared: Broadcast):
+    """Picks each query's most valuable record for a scan, given the matches chosen so far and their ids."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, chosen, taken = shared.value
-        for batch in batches:
-            if not len(batch):
-                continue
-            ids = np.array(batch.column(0).to_pylist())
-            place = {i: at for at, i in enumerate(ids.tolist())}
-            records = batch.column(1).flatten().to_numpy().reshape(-1, dim).astype(np.float64)
-            for start in range(0, len(queries), QUERY_CHUNK):
-                part = slice(start, start + QUERY_CHUNK)
-                scores = records @ queries[part].T
-                value = scores
-                if chosen:
-                    alike = records @ chosen[0][part].T
-                    for one in chosen[1:]:
-                        np.maximum(alike, records @ one[part].T, out=alike)
-                    value = RELEVANCE * scores - (1 - RELEVANCE) * alike
+    def best(x, queries, ks, ids, ids_fn, bars):
+        chosen, taken = shared.value
+        ids = ids_fn()
+        place: dict[str, list[int]] = {}
+        for at, i in enumerate(ids.tolist()):
+            place.setdefault(i, []).append(at)
+        length, doubles, out = longest(x), None, []
+        for start in range(0, len(queries), QUERY_CHUNK):
+            part = slice(start, start + QUERY_CHUNK)
+            q, before = queries[part], [one[part] for one in chosen]
+            most = RELEVANCE * q - (1 - RELEVANCE) * before[0] if before else q
+            found = may_reach(x, most, bars[part], length)
+            if found is None:
+                doubles = x.astype(np.float64) if doubles is None else doubles
+                scores = doubles @ q.astype(np.float64).T
+                alike = None
+                for one in before:
+                    likeness = doubles @ one.astype(np.float64).T
+                    alike = likeness if alike is None else np.maximum(alike, likeness, out=alike)
+                value = np.round(_value(scores, alike), ROUND_DECIMALS)
                 gone = np.zeros(value.shape, bool)
-                for q, names in enumerate(taken[part]):
-                    gone[[place[i] for i in names if i in place], q] = True
-                rounded = np.round(value, ROUND_DECIMALS)
-                picks = select_top(rounded, ids, None, np.ones(value.shape[1], int), gone)
-                q = np.array([i for i, p in enumerate(picks) if len(p)], int)
+                for names in taken:
+                    for at, name in enumerate(names[part].tolist()):
+                        gone[place.get(name, []), at] = True
+                picks = select_top(value, ids, None, ks[part], gone)
+                at = np.repeat(np.arange(len(picks)), [len(p) for p in picks])
                 row = np.concatenate(picks)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(q + start, pa.int32()), pa.array(rounded[row, q]), pa.array(ids[row], pa.string()),
-                     pa.array(scores[row, q]), batch.column(1).take(pa.array(row))], names=["q", "value", "id", "score", "values"])
+                scores, value = scores[row, at], value[row, at]
+            else:
+                row, at = found
+                for names in taken:
+                    free = ids[row] != names[part][at]
+                    row, at = row[free], at[free]
+                scores = pair_scores(x, q, row, at)
+                alike = np.max([pair_scores(x, one, row, at) for one in before], axis=0) if before else None
+                value = np.round(_value(scores, alike), ROUND_DECIMALS)
+            keep = value >= bars[part][at]
+            out.append((row[keep], start + at[keep], scores[keep], value[keep]))
+        return tuple(np.concatenate(column) for column in zip(*out))
 
-    found = index.mapInArrow(choose, "q int, value double, id string, score double, values array<float>")
-    return found.groupBy("q").agg(F.min_by(F.struct("id", "score", "values"), F.struct(-F.col("value"), "id")).alias("best"))
+    return best
+
+
+def _value(scores: np.ndarray, alike: np.ndarray | None) -> np.ndarray:
+    return scores if alike is None else RELEVANCE * scores - (1 - RELEVANCE) * alike
 
 
 def diverse_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = INDEX_DIM,
@@ -71,25 +98,31 @@ def diverse_matches(index: DataFrame, queries: DataFrame, k: int = 5, dim: int =
     """
     spark = index.sparkSession
     records = index.select("id", "values")
+    schema = _partial_schema(T.LongType(), [records.schema["values"]])
     blocks = max(1, math.ceil(queries.count() / block_queries))
     out = spark.createDataFrame([], "query_id long, rank int, id string, score double")
     for block in range(blocks):
         asked = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).select("query_id", "qvec").toArrow()
         if not asked.num_rows:
             continue
-        ids = asked.column("query_id").to_pylist()
-        vectors = asked.column("qvec").combine_chunks().flatten().to_numpy().reshape(-1, dim).astype(np.float64)
-        chosen, taken, rows = [], [set() for _ in ids], []
+        names = asked["query_id"].combine_chunks()
+        # a scan names the queries by their place in the block
+        asked = pa.table({"query_id": np.arange(len(names)), "qvec": asked["qvec"], "_k": np.ones(len(names), np.int32)})
+        chosen, taken, rows = [], [], []
         for rank in range(1, k + 1):
-            best = _next_matches(records, vectors, chosen, taken, dim).collect()  # one row per query of the block
-            if not best:
+            shared = spark.sparkContext.broadcast((chosen, taken))
+            best = _finish(_scan(records, asked, schema, ["values"], dim, _best_values(shared)), ["values"]).toArrow()
+            shared.destroy()
+            if not best.num_rows:
                 break
-            latest = np.zeros_like(vectors)
-            for r in best:
-                rows.append((ids[r.q], rank, r.best.id, r.best.score))
-                taken[r.q].add(r.best.id)
-                latest[r.q] = r.best["values"]
-            chosen.append(latest)
+            at = best["query_id"].to_numpy()
+            rows.append(pa.table({"query_id": names.take(pa.array(at)), "rank": np.full(len(at), rank, np.int32),
+                                  "id": best["id"], "score": best["score"]}))
+            chosen.append(np.zeros((len(names), dim), np.float32))
+            chosen[-1][at] = _vectors(best["values"], dim, None)
+            ids = np.array(best["id"].to_pylist())
+            taken.append(np.zeros(len(names), ids.dtype))
+            taken[-1][at] = ids
         if rows:
-            out = out.unionByName(checkpointed(spark.createDataFrame(rows, out.schema)))
+            out = out.unionByName(checkpointed(spark.createDataFrame(pa.concat_tables(rows), out.schema)))
     return out

@@ -129,12 +129,20 @@ def token_windows(ids: list[int], most: int) -> list[list[int]]:
     return [[ids[0], *inner[at:at + step], ids[-1]] for at in range(0, len(inner), step)]
 
 
+#: Batches of texts that are tokenised at once.
+TOKENISED_BATCHES = 10
+
+
 def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int = 100, max_tokens: int = 256) -> list[np.ndarray]:
     """Encode texts with a loaded tokenizer and ONNX session, ``batch_size`` windows at a time.
 
     A text longer than the model takes is read in windows, whose token vectors are averaged
     as if it were one.  Null counts as empty.
     """
+    most = TOKENISED_BATCHES * batch_size
+    if len(texts) > most:
+        return [vector for start in range(0, len(texts), most)
+                for vector in encode_texts(texts[start:start + most], tokenizer, session, batch_size, max_tokens)]
     names = {i.name for i in session.get_inputs()}
     windows = [(row, w) for row, found in enumerate(tokenizer.encode_batch(["" if t is None else t for t in texts]))
                for w in token_windows([i for i, seen in zip(found.ids, found.attention_mask) if seen], max_tokens)]
@@ -171,6 +179,8 @@ def _loaded(files: Broadcast) -> tuple:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1  # Spark runs one task per core
+        # batches differ in length, and memory kept for every length seen would only grow
+        options.enable_cpu_mem_arena = options.enable_mem_pattern = False
         tok = Tokenizer.from_str(tokenizer)
         tok.no_truncation()
         tok.no_padding()

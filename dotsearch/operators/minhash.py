@@ -12,6 +12,7 @@ similarity 0.8 is found with probability 1 - (1 - 0.8^5)^20 > 0.999.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,6 @@ def _coefficients(n: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(hashes, n_hashes: int, seed: int, chunk_values: int = 200_000):
     """Min over each text's shingle hashes of n_hashes multiply-shift hash functions."""
-    import pyarrow as pa
-
     if isinstance(hashes, pa.ChunkedArray):
         hashes = hashes.combine_chunks()
     a, b = _coefficients(n_hashes, seed)
@@ -58,12 +57,19 @@ def _signatures(hashes, n_hashes: int, seed: int, chunk_values: int = 200_000):
     return pa.ListArray.from_arrays(offs, pa.array(out.reshape(-1)))
 
 
-def minhash_signature(hashes: Column, n_hashes: int, seed: int = 7) -> Column:
+def band_keys(hashes: Column, bands: int, rows: int, seed: int = 7) -> Column:
+    """One key per band of a text's signature; texts whose ``rows`` values of a band agree share its key."""
+    weights = _coefficients(rows, seed + 1)[0]
+
     @F.arrow_udf("array<bigint>")
-    def signature(h):
-        return _signatures(h, n_hashes, seed)
+    def keys(h):
+        values = _signatures(h, bands * rows, seed).values.to_numpy().astype(np.uint64).reshape(-1, rows)
+        with np.errstate(over="ignore"):
+            mixed = ((values ^ (values >> np.uint64(31))) * weights).sum(axis=1, dtype=np.uint64)
+        offsets = np.arange(0, len(mixed) + 1, bands, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(mixed.astype(np.int64)))
 
-    return signature(hashes)
+    return keys(hashes)
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 20, rows: int = 5,
@@ -84,16 +90,10 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 20, rows
     members = hashed.checkpoint(eager=True)
     # identical sets group on the (sorted) set itself, so unequal sets never merge
     reps = members.groupBy("h").agg(F.min("id").alias("rep"))
-    signed = reps.withColumn("_sig", minhash_signature(F.col("h"), bands * rows)).checkpoint(eager=True)
-    band_keys = signed.select(
-        "rep",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                        lambda i: F.xxhash64(F.slice("_sig", i * rows + 1, rows)))
-        ).alias("band", "key"),
-    )
-    left = band_keys.alias("l")
-    right = band_keys.alias("r")
+    signed = reps.withColumn("keys", band_keys(F.col("h"), bands, rows)).checkpoint(eager=True)
+    banded = signed.select("rep", F.posexplode("keys").alias("band", "key"))
+    left = banded.alias("l")
+    right = banded.alias("r")
     cand = (
         left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key")))
         .filter(F.col("l.rep") < F.col("r.rep"))

@@ -131,13 +131,16 @@ def token_windows(ids: list[int], most: int) -> list[list[int]]:
 
 #: Batches of texts that are tokenised at once.
 TOKENISED_BATCHES = 10
+#: Tokens per window for which a full batch has room; longer windows go in smaller batches.
+ROOM_PER_WINDOW = 64
 
 
 def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int = 100, max_tokens: int = 256) -> list[np.ndarray]:
     """Encode texts with a loaded tokenizer and ONNX session, ``batch_size`` windows at a time.
 
     A text longer than the model takes is read in windows, whose token vectors are averaged
-    as if it were one.  Null counts as empty.
+    as if it were one.  Null counts as empty.  Long windows go in smaller batches, as the
+    model's memory grows with a batch's tokens.
     """
     most = TOKENISED_BATCHES * batch_size
     if len(texts) > most:
@@ -148,9 +151,11 @@ def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int =
                for w in token_windows([i for i, seen in zip(found.ids, found.attention_mask) if seen], max_tokens)]
     windows.sort(key=lambda w: len(w[1]))  # windows of like length need little padding
     sums, counts = None, np.zeros(len(texts))
-    for start in range(0, len(windows), batch_size):
-        part = windows[start:start + batch_size]
-        ids = np.zeros((len(part), max(1, len(part[-1][1]))), np.int64)
+    while windows:
+        longest = max(1, len(windows[-1][1]))
+        size = max(1, min(batch_size, batch_size * ROOM_PER_WINDOW // longest))
+        part, windows = windows[-size:], windows[:-size]
+        ids = np.zeros((len(part), longest), np.int64)
         mask = np.zeros_like(ids)
         for i, (_, w) in enumerate(part):
             ids[i, :len(w)] = w
@@ -158,7 +163,8 @@ def encode_texts(texts: list[str | None], tokenizer, session, batch_size: int =
         feeds = {"input_ids": ids, "attention_mask": mask}
         if "token_type_ids" in names:
             feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = session.run(None, feeds)[0] * mask[..., None].astype(np.float32)
+        hidden = session.run(None, feeds)[0]
+        hidden *= mask[..., None].astype(np.float32)
         if sums is None:
             sums = np.zeros((len(texts), hidden.shape[-1]))
         rows = [row for row, _ in part]
@@ -218,12 +224,14 @@ class OnnxSentenceEncoder(Encoder):
 
     def column(self, text: Column | str) -> Column:
         files, batch_size, max_tokens = self._files, self.batch_size, self.max_tokens
+        most = TOKENISED_BATCHES * batch_size
 
         @F.pandas_udf("array<float>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             tokenizer, session = _loaded(files)
             for s in batches:
-                yield pd.Series(encode_texts(s.tolist(), tokenizer, session, batch_size, max_tokens), index=s.index)
+                for start in range(0, len(s), most):  # vectors are much larger than texts, so few are held
+                    yield pd.Series(encode_texts(s.iloc[start:start + most].tolist(), tokenizer, session, batch_size, max_tokens))
 
         return encode(F.col(text) if isinstance(text, str) else text)
 

@@ -16,6 +16,9 @@ from dotsearch.sources.index_store import VectorIndex
 #: The smoke query's id among those of the query log, which are not negative.
 SMOKE_ID = -1
 
+#: Queries that search the index at once.  The Python workers keep the encoder loaded, so they get smaller blocks.
+BLOCK_QUERIES = 10_000
+
 
 def stored_encoder(spark: SparkSession, folder: str) -> OnnxSentenceEncoder:
     return OnnxSentenceEncoder.from_table(tables.load(spark, folder, tables.ENCODER_FILES))
@@ -43,6 +46,7 @@ def search_model_encoder(spark: SparkSession, folder: str, k: int = DEFAULT_K) -
     asked = log.unionByName(spark.range(1).select(F.lit(SMOKE_ID).cast("long").alias("query_id"), F.lit(SMOKE_QUERY).alias("query_text")))
     texts = asked.groupBy("query_text").agg(F.min("query_id").alias("text_id"))
     vectors = embed_queries(texts, encoder, index.current().encoder, out="qvec")
-    found = top_k_matches(index.read(), vectors, k, query_id="text_id", carry=("meta_title",))
+    found = top_k_matches(index.read(), vectors, k, query_id="text_id", carry=("meta_title",),
+                          broadcast_limit_bytes=BLOCK_QUERIES * encoder.dim * 4, block_rows=BLOCK_QUERIES)
     return asked.join(texts, "query_text").join(found.withColumnRenamed("query_id", "text_id"), "text_id").select(
         "query_id", "query_text", "rank", "id", "score", "meta_title")

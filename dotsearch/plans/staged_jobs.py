@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dotsearch.functions.metadata import STATUS_OK, decode_title
 from dotsearch.operators.embed import Encoder, HashingEncoder
 from dotsearch.sources import staging, tables
-from dotsearch.sources.fs import new_run_dir
+from dotsearch.sources.fs import checkpointed, new_run_dir
 from dotsearch.sources.index_store import IndexInfo, VectorIndex, batches_for
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,12 @@ def decode_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_texts(staged: DataFrame, dialect: str = "python") -> tuple[DataFrame, DataFrame]:
-    """(rows with a decodable title as (id, text), rejected rows as (id, reason))."""
-    d = decoded(staged.select("id", "metadata"), dialect)
+    """(rows with a decodable title as (id, text), rejected rows as (id, reason)).
+
+    The decoded cells are stored first.  Each is decoded once, and an encoder that reads the texts
+    does not share its tasks, and their memory, with the decoder's Python workers.
+    """
+    d = checkpointed(decoded(staged.select("id", "metadata"), dialect).select("id", "_meta"))
     ok = d.filter(F.col("_meta.status") == F.lit(STATUS_OK)).select("id", F.col("_meta.title").alias("text"))
     bad = d.filter(F.col("_meta.status") != F.lit(STATUS_OK)).select(
         "id", F.concat_ws(": ", F.col("_meta.status"), F.col("_meta.error")).alias("reason")

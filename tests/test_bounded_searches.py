@@ -7,6 +7,9 @@ import pyarrow as pa
 import pytest
 
 from dotsearch.operators import diverse, embed, minhash, passages, search, similarity
+from dotsearch.plans import encoder_jobs
+from dotsearch.plans.staged_jobs import split_texts
+from tests.spark_fixtures import data_dir
 
 
 @pytest.fixture()
@@ -74,6 +77,35 @@ def test_texts_are_tokenised_a_few_batches_at_a_time():
     assert max(sizes) == 20 and sum(sizes) == 95
 
 
+def test_long_texts_go_through_the_model_in_smaller_batches():
+    shapes = []
+    tokenizer = SimpleNamespace(encode_batch=lambda texts: [SimpleNamespace(ids=[1] * len(t), attention_mask=[1] * len(t)) for t in texts])
+
+    def run(_, feeds):
+        shapes.append(feeds["input_ids"].shape)
+        return [np.ones((*shapes[-1], 3), np.float32)]
+
+    session = SimpleNamespace(get_inputs=lambda: [], run=run)
+    assert len(embed.encode_texts(["a" * 256] * 60 + ["a" * 20] * 140, tokenizer, session)) == 200
+    assert max(n * longest for n, longest in shapes) <= 6400 and (100, 20) in shapes and sum(n for n, _ in shapes) == 200
+
+
+def test_texts_are_decoded_before_an_encoder_reads_them(spark):
+    staged = spark.createDataFrame([("1", "{'title': 'a'}"), ("2", "{'title': str(2)}"), ("3", None)], "id string, metadata string")
+    texts, rejected = split_texts(staged)
+    assert "EvalPython" not in _plan(texts) + _plan(rejected)
+    assert [tuple(r) for r in texts.collect()] == [("1", "a")] and sorted(r.id for r in rejected.collect()) == ["2", "3"]
+
+
+def test_model_search_in_blocks_finds_the_same(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    found = []
+    for block in (encoder_jobs.BLOCK_QUERIES, 7):
+        monkeypatch.setattr(encoder_jobs, "BLOCK_QUERIES", block)
+        found.append(sorted((r.query_id, r.rank, r.id, r.meta_title) for r in encoder_jobs.search_model_encoder(spark, folder).collect()))
+    assert found[0] and found[0] == found[1]
+
+
 def test_texts_are_stored_with_one_key_per_band(spark):
     sets = spark.createDataFrame([([1, 2, 3],), ([1, 2, 3],), ([7, 8, 9],)], "h array<long>")
     a, b, other = (r[0] for r in sets.select(minhash.band_keys(sets.h, 20, 5)).collect())
@@ -82,6 +114,5 @@ def test_texts_are_stored_with_one_key_per_band(spark):
 
 def test_text_searches_read_stored_vectors(spark):
     from dotsearch.plans.search_jobs import batch_search_text_queries
-    from tests.spark_fixtures import data_dir
 
     assert any("corpus_index" in f for f in batch_search_text_queries(spark, data_dir("sf0.001")).inputFiles())
